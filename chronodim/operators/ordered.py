@@ -105,3 +105,48 @@ def running_max(chunked: DataFrame, key: str, value: str, name: str) -> DataFram
     return (local.join(carry, [key, CHUNK], "left")
             .withColumn(name, F.greatest("_local_max", "_carry"))
             .drop("_local_max", "_carry"))
+
+
+def prefix_sums(df: DataFrame, order: list[str], values: list[str],
+                partitions: int | None = None) -> DataFrame:
+    """Add ``_before_<v>``: the sum of ``v`` over all rows strictly earlier in ``order``.
+
+    ``order`` must be unique per row.  The rows are range-partitioned on
+    ``order`` (no single-task global window); each partition computes local
+    running sums, and the per-partition totals (one row per partition, so a
+    bounded broadcast) supply each partition's offset.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    before = (Window.partitionBy("_pid").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged
+    for v in values:
+        local = local.withColumn(f"_local_{v}", F.coalesce(F.sum(v).over(before), F.lit(0)))
+    totals = ranged.groupBy("_pid").agg(*[F.sum(v).alias(f"_total_{v}") for v in values])
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_total_{v}").over(earlier), F.lit(0))
+                                      .alias(f"_offset_{v}") for v in values])
+    out = local.join(F.broadcast(offsets), "_pid")
+    for v in values:
+        out = out.withColumn(f"_before_{v}", F.col(f"_local_{v}") + F.col(f"_offset_{v}"))
+    return out.drop("_pid", *[f"_local_{v}" for v in values], *[f"_offset_{v}" for v in values])
+
+
+def smallest_k(df: DataFrame, k: int, coarse: str, fine: list[str]) -> DataFrame:
+    """Exactly the ``k`` rows first in ``(coarse, *fine)`` order, without a global sort.
+
+    ``coarse`` must take a bounded number of values (its per-value counts are
+    broadcast).  Whole coarse groups before the cut pass unchanged; only the
+    one group holding the cut is ordered, within itself.
+    """
+    counts = df.groupBy(coarse).agg(F.count(F.lit(1)).alias("_count"))
+    earlier = Window.orderBy(coarse).rowsBetween(Window.unboundedPreceding, -1)
+    cum = counts.withColumn("_before", F.coalesce(F.sum("_count").over(earlier), F.lit(0)))
+    tagged = df.join(F.broadcast(cum), coarse)
+    whole = tagged.where(F.col("_before") + F.col("_count") <= F.lit(k))
+    cut = tagged.where((F.col("_before") < F.lit(k)) & (F.col("_before") + F.col("_count") > F.lit(k)))
+    within = Window.partitionBy(coarse).orderBy(*fine)
+    edge = (cut.withColumn("_rn", F.row_number().over(within))
+            .where(F.col("_rn") <= F.lit(k) - F.col("_before")).drop("_rn"))
+    return whole.unionByName(edge).drop("_count", "_before")
