@@ -28,9 +28,9 @@ NULL_KEY_SPREAD = 64
 
 
 def _spread(spec: Scd2Spec) -> F.Column:
-    return (F.when(F.col(spec.key).isNull(),
-                   F.pmod(F.xxhash64(*spec.update_columns), F.lit(NULL_KEY_SPREAD)))
-            .otherwise(F.lit(0)))
+    spread = F.when(F.col(spec.key).isNull(),
+                    F.pmod(F.xxhash64(*spec.update_columns), F.lit(NULL_KEY_SPREAD)))
+    return F.coalesce(spread, F.lit(0).cast("bigint"))
 
 
 def collapse_repeats(updates: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
