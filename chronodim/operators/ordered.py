@@ -108,8 +108,8 @@ def running_max(chunked: DataFrame, key: str, value: str, name: str) -> DataFram
 
 
 def prefix_sums(df: DataFrame, order: list[str], values: list[str],
-                partitions: int | None = None) -> DataFrame:
-    """Add ``_before_<v>``: the sum of ``v`` over all rows strictly earlier in ``order``.
+                partitions: int | None = None, combine=F.sum) -> DataFrame:
+    """Add ``_before_<v>``: ``combine`` (sum or max) of ``v`` over rows strictly earlier in ``order``.
 
     ``order`` must be unique per row.  The rows are range-partitioned on
     ``order`` (no single-task global window); each partition computes local
@@ -122,14 +122,18 @@ def prefix_sums(df: DataFrame, order: list[str], values: list[str],
               .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged
     for v in values:
-        local = local.withColumn(f"_local_{v}", F.coalesce(F.sum(v).over(before), F.lit(0)))
-    totals = ranged.groupBy("_pid").agg(*[F.sum(v).alias(f"_total_{v}") for v in values])
+        local = local.withColumn(f"_local_{v}", combine(v).over(before))
+    totals = ranged.groupBy("_pid").agg(*[combine(v).alias(f"_total_{v}") for v in values])
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_total_{v}").over(earlier), F.lit(0))
+    offsets = totals.select("_pid", *[combine(f"_total_{v}").over(earlier)
                                       .alias(f"_offset_{v}") for v in values])
     out = local.join(F.broadcast(offsets), "_pid")
     for v in values:
-        out = out.withColumn(f"_before_{v}", F.col(f"_local_{v}") + F.col(f"_offset_{v}"))
+        if combine is F.sum:
+            joined = F.coalesce(F.col(f"_local_{v}"), F.lit(0)) + F.coalesce(F.col(f"_offset_{v}"), F.lit(0))
+        else:
+            joined = combine_columns(combine, F.col(f"_local_{v}"), F.col(f"_offset_{v}"))
+        out = out.withColumn(f"_before_{v}", joined)
     return out.drop("_pid", *[f"_local_{v}" for v in values], *[f"_offset_{v}" for v in values])
 
 
@@ -150,3 +154,12 @@ def smallest_k(df: DataFrame, k: int, coarse: str, fine: list[str]) -> DataFrame
     edge = (cut.withColumn("_rn", F.row_number().over(within))
             .where(F.col("_rn") <= F.lit(k) - F.col("_before")).drop("_rn"))
     return whole.unionByName(edge).drop("_count", "_before")
+
+
+def combine_columns(combine, a: F.Column, b: F.Column) -> F.Column:
+    """Two partial results of ``combine`` merged, NULL meaning no rows."""
+    if combine is F.max:
+        return F.greatest(a, b)
+    if combine is F.min:
+        return F.least(a, b)
+    raise ValueError("only sum, max and min prefixes are supported")

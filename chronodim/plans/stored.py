@@ -32,7 +32,13 @@ WRITER_PARTITIONS = 10
 
 def write_table(ws: Workspace, df: DataFrame, final: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None, max_rows_per_file: int | None = None) -> str:
-    """Write ``df`` to a staging folder, then publish it as ``final``."""
+    """Write ``df`` to a staging folder, then publish it as ``final``.
+
+    A ``final`` that already exists was published by an earlier attempt of
+    the same deterministic step and is kept as it is.
+    """
+    if ws.files.exists(final):
+        return final
     staging = ws.new_staging(final.rsplit("/", 1)[-1])
     writer = df.write.mode(mode)
     if partition_by:
@@ -296,14 +302,17 @@ def scd1_candidates(current: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def latest_per_key(candidates: DataFrame) -> DataFrame:
-    """Per key, the candidates with the latest start, then highest rank (ties all kept)."""
+    """Per key, the candidates with the latest start, then highest rank (ties all kept).
+
+    Returns the product columns and ``_rank``.
+    """
     best = (candidates.groupBy("id")
             .agg(F.max(F.struct("effStartDate", "_rank")).alias("_best"))
             .select("id", F.col("_best.effStartDate").alias("_s"), F.col("_best._rank").alias("_r")))
     return (candidates.join(best, (candidates["id"] == best["id"])
                             & (candidates["effStartDate"] == best["_s"])
                             & (candidates["_rank"] == best["_r"]), "left_semi")
-            .select(*PRODUCT_COLUMNS))
+            .select(*PRODUCT_COLUMNS, "_rank"))
 
 
 CURRENT_UPSERT_SCD1_SQL = f"""
@@ -332,7 +341,7 @@ def current_upsert_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
                           ws.path("current", "v0"))
     accepted = (quarantine_updates(updates, products, PRODUCT_SPEC, row_bound(updates))
                 .where(F.col("status") == ACCEPTED))
-    upserted = latest_per_key(scd1_candidates(spark.read.parquet(current), accepted))
+    upserted = latest_per_key(scd1_candidates(spark.read.parquet(current), accepted)).drop("_rank")
     return spark.read.parquet(write_table(ws, upserted, ws.path("current", "v1")))
 
 

@@ -32,6 +32,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs(path).exists(self._path(path))
 
+    def is_directory(self, path: str) -> bool:
+        return self._fs(path).getFileStatus(self._path(path)).isDirectory()
+
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
