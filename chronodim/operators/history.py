@@ -260,3 +260,38 @@ def history_compaction(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
         F.col("_last.c").alias(c) if c == spec.current else F.col(c)
         for c in cols])
     return compacted.unionByName(untouched.select(*cols))
+
+
+def asof_versions(rows: DataFrame, history: DataFrame, at: str, spec: Scd2Spec = PRODUCT_SPEC,
+                  target_rows: int = ordered.TARGET_CHUNK_ROWS) -> DataFrame:
+    """Each row of ``rows`` paired with the versions of its key valid at its ``at`` time.
+
+    Versions carry the ``_v_`` prefix; a row with no valid version appears
+    once with NULL version columns.  Keys with very many versions are joined
+    map-side against a broadcast of their (few) rows, so a hot key's history
+    is never gathered into one task; other keys use an ordinary shuffled join.
+    ``rows`` must be distinct.
+    """
+    versions = history.where(F.col(spec.key).isNotNull() & F.col(spec.start).isNotNull()).select(
+        *[F.col(c).alias("_v_" + c) for c in spec.row_columns])
+    hot = F.broadcast(ordered.hot_keys(history.select(spec.key), spec.key, target_rows)
+                      .select(F.col(spec.key).alias("_hot")))
+    x = F.col(at)
+    valid = ((F.col(spec.key) == F.col("_v_" + spec.key)) & (F.col("_v_" + spec.start) <= x)
+             & (F.col("_v_" + spec.end).isNull() | (x < F.col("_v_" + spec.end))))
+    is_hot = F.col(spec.key) == F.col("_hot")
+    cold_rows = rows.join(hot, is_hot, "left_anti")
+    hot_rows = rows.join(hot, is_hot, "left_semi")
+    cold_versions = versions.join(hot, F.col("_v_" + spec.key) == F.col("_hot"), "left_anti")
+    hot_versions = versions.join(hot, F.col("_v_" + spec.key) == F.col("_hot"), "left_semi")
+    cold = cold_rows.join(cold_versions, valid, "left")
+    hot_bound = hot_rows.count()
+    probe = F.broadcast(hot_rows) if hot_bound <= 1_000_000 else hot_rows
+    hot_pairs = hot_versions.join(probe, valid, "inner").select(*cold.columns)
+    matched = hot_pairs.select(*rows.columns).distinct()
+    same = [F.col(c).eqNullSafe(F.col("_m_" + c)) for c in rows.columns]
+    unmatched = hot_rows.join(matched.select(*[F.col(c).alias("_m_" + c) for c in rows.columns]),
+                              reduce(lambda a, b: a & b, same), "left_anti")
+    for c in spec.row_columns:
+        unmatched = unmatched.withColumn("_v_" + c, F.lit(None).cast(history.schema[c].dataType))
+    return cold.unionByName(hot_pairs).unionByName(unmatched.select(*cold.columns))

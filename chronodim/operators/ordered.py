@@ -27,17 +27,28 @@ ORDER = "_us"
 CHUNK = "_chunk"
 
 
+def hot_keys(df: DataFrame, key: str, target_rows: int = TARGET_CHUNK_ROWS,
+             extra: list | None = None) -> DataFrame:
+    """Keys with more than ``max(target_rows, rows / MAX_HOT_KEYS)`` rows, with ``_n``.
+
+    At most ``MAX_HOT_KEYS`` keys can pass that threshold, so the result is
+    safe to broadcast.
+    """
+    total = df.count()
+    threshold = max(target_rows, -(-total // MAX_HOT_KEYS))
+    return (df.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n"), *(extra or []))
+            .where(F.col("_n") > threshold))
+
+
 def with_chunks(df: DataFrame, key: str, order: str, target_rows: int = TARGET_CHUNK_ROWS) -> DataFrame:
     """Add ``_us`` (order column in microseconds) and ``_chunk`` to non-NULL keyed rows.
 
     ``df`` must have non-NULL ``key`` and ``order`` (a timestamp column).
     """
     rows = df.withColumn(ORDER, F.unix_micros(F.col(order)))
-    total = rows.count()
-    threshold = max(target_rows, -(-total // MAX_HOT_KEYS))
-    hot = (rows.groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_n"), F.min(ORDER).alias("_lo"), F.max(ORDER).alias("_hi"))
-           .where(F.col("_n") > threshold))
+    hot = hot_keys(rows, key, target_rows,
+                   [F.min(ORDER).alias("_lo"), F.max(ORDER).alias("_hi")])
     width = F.greatest(F.lit(1).cast("bigint"),
                        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n"))
                        .cast("bigint"))

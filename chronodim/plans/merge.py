@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chronodim.operators import scd2
 from chronodim.operators.batches import accepted_updates
+from chronodim.operators.history import asof_versions
 from chronodim.plans.common import (PRODUCT_COLS_SQL, SQL_B, SQL_QUARANTINE, TRACKED, batch_rows,
                                     row_bound, smallest_batch, sql_changed, sql_names)
 from chronodim.sources.tables import read_products, read_updates
@@ -253,3 +254,23 @@ def merge_replay_check(spark: SparkSession, data_dir: str, batch_id: int | None
     second_batch = accepted_updates(raw, first, PRODUCT_SPEC, bound)
     second = scd2.scd2_merge(first, second_batch, PRODUCT_SPEC, bound)
     return scd2.multiset_difference(first, second, PRODUCT_COLUMNS)
+
+
+UPDATE_ASOF_ENRICH_SQL = f"""
+WITH {SQL_QUARANTINE}
+SELECT s.batch_id, s.id, s.effStartDate AS new_start, s.price AS new_price,
+  p.effStartDate AS old_start, p.price AS old_price,
+  CAST(s.price - p.price AS DECIMAL(11,2)) AS price_change
+FROM accepted s LEFT JOIN products p ON s.id = p.id AND p.effStartDate <= s.effStartDate
+  AND (p.effEndDate IS NULL OR s.effStartDate < p.effEndDate)"""
+
+
+def update_asof_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted update paired with the version valid at its start, and the price change."""
+    products, updates, bound = _all_batches(spark, data_dir)
+    accepted = scd2.accepted_all(updates, products, PRODUCT_SPEC, bound)
+    pairs = asof_versions(accepted, products, "effStartDate")
+    return pairs.select(
+        "batch_id", "id", F.col("effStartDate").alias("new_start"), F.col("price").alias("new_price"),
+        F.col("_v_effStartDate").alias("old_start"), F.col("_v_price").alias("old_price"),
+        (F.col("price") - F.col("_v_price")).cast("decimal(11,2)").alias("price_change"))
