@@ -345,22 +345,23 @@ def current_upsert_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_table(ws, upserted, ws.path("current", "v1")))
 
 
-def delete_superseded(spark: SparkSession, table: str, ws: Workspace) -> list[str]:
-    """Explicitly delete data files of ``table`` that no row of it references.
+def delete_superseded(listing: DataFrame, history: DataFrame, root: str, ws: Workspace) -> list[str]:
+    """Explicitly delete the superseded data files of a table inside ``ws``.
 
-    Only for tables inside ``ws``.  Live files are the files the table's rows
-    are read from; the listing is taken from the file system.
+    ``listing`` (path, size_bytes, modified_at) lists the table's storage
+    folder ``root``; a data file is superseded when no row's ``data_file``
+    names it.  Files outside the workspace are refused before anything is
+    deleted.
     """
-    if not ws.owns(table):
-        raise PermissionError(f"{table} was not created by this job")
-    live = {r[0].rsplit("/", 1)[-1] for r in
-            spark.read.parquet(table).select(F.input_file_name()).distinct().collect()}
-    removed = []
-    for path in ws.files.data_files(table):
-        if path.rsplit("/", 1)[-1] not in live:
-            ws.remove(path)
-            removed.append(path)
-    return removed
+    plain_root = root.split(":", 1)[1] if root.startswith("file:") else root
+    doomed = [r["path"] for r in
+              layout.superseded_files(listing, history, plain_root).select("path").collect()]
+    foreign = [p for p in doomed if not ws.owns(p)]
+    if foreign:
+        raise PermissionError(f"{len(foreign)} listed files were not created by this job")
+    for path in doomed:
+        ws.remove(path)
+    return doomed
 
 
 def vacuum_listing(spark: SparkSession, data_dir: str) -> DataFrame:
