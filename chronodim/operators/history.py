@@ -107,8 +107,8 @@ def interval_audit(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
     start, end, cur = F.col(spec.start), F.col(spec.end), F.col(spec.current)
     base = history.select(spec.key, spec.start, spec.end, spec.current)
     keyed = base.where(F.col(spec.key).isNotNull() & start.isNotNull())
-    chunked = ordered.with_chunks(keyed, spec.key, spec.start, target_rows)
-    with_next = ordered.next_greater(chunked, spec.key).select(
+    chunked, split = ordered.with_chunks(keyed, spec.key, spec.start, target_rows)
+    with_next = ordered.next_greater(chunked, spec.key, split=split).select(
         spec.key, spec.start, spec.end, spec.current,
         F.timestamp_micros(F.col("_next_us")).alias("_next"))
     other = base.where(F.col(spec.key).isNull() | start.isNull()).withColumn(
@@ -139,8 +139,8 @@ def rebuild_validity(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
     keyed = (history.where(F.col(spec.key).isNotNull() & start.isNotNull())
              .groupBy(spec.key, spec.start, *spec.tracked)
              .agg(F.lit(0).alias("_one")).drop("_one"))
-    chunked = ordered.with_chunks(keyed, spec.key, spec.start, target_rows)
-    rebuilt = ordered.next_greater(chunked, spec.key)
+    chunked, split = ordered.with_chunks(keyed, spec.key, spec.start, target_rows)
+    rebuilt = ordered.next_greater(chunked, spec.key, split=split)
     new_end = F.timestamp_micros(F.col("_next_us"))
     fixed = rebuilt.select(*[
         new_end.alias(c) if c == spec.end else
@@ -163,8 +163,9 @@ def version_pairs(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
     Rows equal in all version columns count once.
     """
     rows = _distinct_keyed(history, spec)
-    chunked = ordered.with_chunks(rows, spec.key, spec.start, target_rows)
-    with_prev = ordered.previous_smaller(chunked, spec.key).where(F.col("_prev_us").isNotNull())
+    chunked, split = ordered.with_chunks(rows, spec.key, spec.start, target_rows)
+    with_prev = ordered.previous_smaller(chunked, spec.key, split=split).where(
+        F.col("_prev_us").isNotNull())
     prev = rows.select(*[F.col(c).alias("_p_" + c) for c in spec.row_columns]).withColumn(
         "_p_us", F.unix_micros(F.col("_p_" + spec.start)))
     return with_prev.join(prev, (F.col(spec.key) == F.col("_p_" + spec.key))
@@ -240,15 +241,15 @@ def history_compaction(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
     untouched = (rows.where(F.col(spec.key).isNull())
                  .unionByName(rows.join(bad_keys, spec.key, "left_semi")))
     clean = rows.where(F.col(spec.key).isNotNull()).join(bad_keys, spec.key, "left_anti")
-    chunked = ordered.with_chunks(clean, spec.key, spec.start, target_rows)
+    chunked, split = ordered.with_chunks(clean, spec.key, spec.start, target_rows)
     carried = [*tracked, spec.end]
-    with_prev = ordered.previous_row(chunked, spec.key, carried)
+    with_prev = ordered.previous_row(chunked, spec.key, carried, split=split)
     same = reduce(lambda a, b: a & b,
                   [F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in tracked])
     joins = F.col("_has_prev") & same & F.coalesce(
         F.col(spec.start) == F.col(f"_prev_{spec.end}"), F.lit(False))
     marked = with_prev.withColumn("_run_us", F.when(~joins, F.col(ordered.ORDER)))
-    runs = ordered.running_max(marked, spec.key, "_run_us", "_run")
+    runs = ordered.running_max(marked, spec.key, "_run_us", "_run", split=split)
     last = F.max_by(F.struct(F.col(spec.end).alias("e"), F.col(spec.current).alias("c")),
                     F.col(ordered.ORDER))
     merged = runs.groupBy(spec.key, "_run").agg(
@@ -274,11 +275,13 @@ def asof_versions(rows: DataFrame, history: DataFrame, at: str, spec: Scd2Spec =
     """
     versions = history.where(F.col(spec.key).isNotNull() & F.col(spec.start).isNotNull()).select(
         *[F.col(c).alias("_v_" + c) for c in spec.row_columns])
-    hot = F.broadcast(ordered.hot_keys(history.select(spec.key), spec.key, target_rows)
-                      .select(F.col(spec.key).alias("_hot")))
+    hot_table = ordered.hot_keys(history.select(spec.key), spec.key, target_rows)
     x = F.col(at)
     valid = ((F.col(spec.key) == F.col("_v_" + spec.key)) & (F.col("_v_" + spec.start) <= x)
              & (F.col("_v_" + spec.end).isNull() | (x < F.col("_v_" + spec.end))))
+    if hot_table.isEmpty():
+        return rows.join(versions, valid, "left")
+    hot = F.broadcast(hot_table.select(F.col(spec.key).alias("_hot")))
     is_hot = F.col(spec.key) == F.col("_hot")
     cold_rows = rows.join(hot, is_hot, "left_anti")
     hot_rows = rows.join(hot, is_hot, "left_semi")

@@ -32,36 +32,52 @@ def hot_keys(df: DataFrame, key: str, target_rows: int = TARGET_CHUNK_ROWS,
     """Keys with more than ``max(target_rows, rows / MAX_HOT_KEYS)`` rows, with ``_n``.
 
     At most ``MAX_HOT_KEYS`` keys can pass that threshold, so the result is
-    safe to broadcast.
+    small enough to collect or broadcast.  The result is a local DataFrame:
+    it is computed once, here.
     """
-    total = df.count()
-    threshold = max(target_rows, -(-total // MAX_HOT_KEYS))
-    return (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_n"), *(extra or []))
-            .where(F.col("_n") > threshold))
-
-
-def with_chunks(df: DataFrame, key: str, order: str, target_rows: int = TARGET_CHUNK_ROWS) -> DataFrame:
+    per_key = (df.where(F.col(key).isNotNull()).groupBy(key)
+               .agg(F.count(F.lit(1)).alias("_n"), *(extra or [])))
+    total = per_key.agg(F.sum("_n").alias("_total"))
+    threshold = F.greatest(F.lit(target_rows).cast("bigint"),
+                           F.ceil(F.col("_total") / F.lit(MAX_HOT_KEYS)).cast("bigint"))
+    hot = per_key.crossJoin(total).where(F.col("_n") > threshold).drop("_total")
+    rows = hot.collect()
+    return df.sparkSession.createDataFrame(rows, hot.schema)
+
+
+def with_chunks(df: DataFrame, key: str, order: str,
+                target_rows: int = TARGET_CHUNK_ROWS) -> tuple[DataFrame, bool]:
     """Add ``_us`` (order column in microseconds) and ``_chunk`` to non-NULL keyed rows.
 
     ``df`` must have non-NULL ``key`` and ``order`` (a timestamp column).
+    Returns the rows and whether any key was split.  When none was, every
+    chunk number is 0 and the helpers below, given ``split=False``, reduce to
+    plain per-key windows without carrying values between chunks.
     """
     rows = df.withColumn(ORDER, F.unix_micros(F.col(order)))
     hot = hot_keys(rows, key, target_rows,
                    [F.min(ORDER).alias("_lo"), F.max(ORDER).alias("_hi")])
+    if hot.isEmpty():
+        return rows.withColumn(CHUNK, F.lit(0).cast("bigint")), False
     width = F.greatest(F.lit(1).cast("bigint"),
                        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n"))
                        .cast("bigint"))
     hot = hot.select(key, "_lo", width.alias("_width"))
     chunk = F.coalesce(F.floor((F.col(ORDER) - F.col("_lo")) / F.col("_width")), F.lit(0))
-    return (rows.join(F.broadcast(hot), key, "left")
-            .withColumn(CHUNK, chunk.cast("bigint")).drop("_lo", "_width"))
+    chunked = (rows.join(F.broadcast(hot), key, "left")
+             .withColumn(CHUNK, chunk.cast("bigint")).drop("_lo", "_width"))
+    return chunked, True
 
 
-def next_greater(chunked: DataFrame, key: str, name: str = "_next_us") -> DataFrame:
+def next_greater(chunked: DataFrame, key: str, name: str = "_next_us", split: bool = True) -> DataFrame:
     """Add ``name``: the smallest ``_us`` of the same key strictly greater than the row's."""
-    inside = Window.partitionBy(key, CHUNK).orderBy(ORDER).rangeBetween(1, Window.unboundedFollowing)
+    # A growing frame over descending order: Spark updates it incrementally,
+    # where a frame running to the end of the group is recomputed per row.
+    inside = (Window.partitionBy(key, CHUNK).orderBy(F.col(ORDER).desc())
+              .rangeBetween(Window.unboundedPreceding, -1))
     local = chunked.withColumn("_local_next", F.min(ORDER).over(inside))
+    if not split:
+        return local.withColumnRenamed("_local_next", name)
     firsts = chunked.groupBy(key, CHUNK).agg(F.min(ORDER).alias("_first"))
     per_key = Window.partitionBy(key).orderBy(CHUNK)
     carry = firsts.select(key, CHUNK, F.lead("_first").over(per_key).alias("_carry"))
@@ -70,10 +86,12 @@ def next_greater(chunked: DataFrame, key: str, name: str = "_next_us") -> DataFr
             .drop("_local_next", "_carry"))
 
 
-def previous_smaller(chunked: DataFrame, key: str, name: str = "_prev_us") -> DataFrame:
+def previous_smaller(chunked: DataFrame, key: str, name: str = "_prev_us", split: bool = True) -> DataFrame:
     """Add ``name``: the greatest ``_us`` of the same key strictly smaller than the row's."""
     inside = Window.partitionBy(key, CHUNK).orderBy(ORDER).rangeBetween(Window.unboundedPreceding, -1)
     local = chunked.withColumn("_local_prev", F.max(ORDER).over(inside))
+    if not split:
+        return local.withColumnRenamed("_local_prev", name)
     lasts = chunked.groupBy(key, CHUNK).agg(F.max(ORDER).alias("_last"))
     per_key = Window.partitionBy(key).orderBy(CHUNK)
     carry = lasts.select(key, CHUNK, F.lag("_last").over(per_key).alias("_carry"))
@@ -82,7 +100,7 @@ def previous_smaller(chunked: DataFrame, key: str, name: str = "_prev_us") -> Da
             .drop("_local_prev", "_carry"))
 
 
-def previous_row(chunked: DataFrame, key: str, carried: list[str]) -> DataFrame:
+def previous_row(chunked: DataFrame, key: str, carried: list[str], split: bool = True) -> DataFrame:
     """Add ``_prev_<c>`` for each carried column, taken from the previous row by ``_us``.
 
     Assumes ``_us`` is unique per key.  The first row of a chunk takes the
@@ -92,6 +110,8 @@ def previous_row(chunked: DataFrame, key: str, carried: list[str]) -> DataFrame:
     local = chunked.withColumn("_has_prev", F.lag(F.lit(True)).over(inside))
     for c in carried:
         local = local.withColumn(f"_prev_{c}", F.lag(c).over(inside))
+    if not split:
+        return local.withColumn("_has_prev", F.coalesce(F.col("_has_prev"), F.lit(False)))
     lasts = chunked.groupBy(key, CHUNK).agg(
         F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(ORDER)).alias("_last"))
     per_key = Window.partitionBy(key).orderBy(CHUNK)
@@ -104,11 +124,13 @@ def previous_row(chunked: DataFrame, key: str, carried: list[str]) -> DataFrame:
     return out.drop("_carry")
 
 
-def running_max(chunked: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def running_max(chunked: DataFrame, key: str, value: str, name: str, split: bool = True) -> DataFrame:
     """Add ``name``: the maximum of ``value`` over rows of the key up to this row's ``_us``."""
     inside = (Window.partitionBy(key, CHUNK).orderBy(ORDER)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = chunked.withColumn("_local_max", F.max(value).over(inside))
+    if not split:
+        return local.withColumnRenamed("_local_max", name)
     per_chunk = chunked.groupBy(key, CHUNK).agg(F.max(value).alias("_chunk_max"))
     before = (Window.partitionBy(key).orderBy(CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))

@@ -63,6 +63,8 @@ def check_repeated_keys(batch: DataFrame, target: DataFrame, spec: Scd2Spec = PR
     """Raise when a key repeats in the batch and also exists in the dimension."""
     repeated = (batch.where(F.col(spec.key).isNotNull()).groupBy(spec.key)
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2))
+    if repeated.isEmpty():
+        return
     clash = keys_in_table(target, repeated, spec.key, bound).limit(1).collect()
     if clash:
         raise BatchRejected(f"key {clash[0][0]!r} repeats in the batch and exists in the table")
@@ -143,7 +145,8 @@ def scd2_changes(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_S
 
 
 def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
-               bound: int | None = None, validate: bool = True) -> DataFrame:
+               bound: int | None = None, validate: bool = True,
+               action_column: str | None = None) -> DataFrame:
     """The dimension after applying ``batch`` as a type 2 change.
 
     ``target`` and ``batch`` need the spec's version columns (others are
@@ -151,6 +154,8 @@ def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPE
     produced, if a start time is NULL or a repeated key exists in the target.
     ``bound`` is an upper bound on batch rows; below the broadcast limit the
     batch is broadcast.  An empty batch returns the target unchanged.
+    ``action_column`` adds a column telling each row's fate: ``keep``,
+    ``close``, ``insert_version`` or ``insert_new`` (for counting while writing).
     """
     cols = spec.row_columns
     target = target.select(*cols)
@@ -158,18 +163,28 @@ def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPE
     end_micros = batch_time_micros(batch, spec)
     if validate:
         check_repeated_keys(batch, target, spec, bound)
+    tag = (lambda df, value: df.withColumn(action_column, value)) if action_column else \
+        (lambda df, value: df)
     if end_micros is None:
-        return target
+        return tag(target, F.lit("keep"))
     end_time = F.timestamp_micros(F.lit(end_micros))
     joined = change_join(target, batch, spec, bound, how="left")
     matched = F.col(NEW + spec.key).isNotNull()
-    versions = F.filter(F.array(_closed_struct(spec, matched, end_time),
-                                F.when(matched, _new_struct(spec))),
-                        lambda r: r.isNotNull())
-    touched = joined.select(F.explode(versions).alias("r")).select("r.*")
-    return (frozen_versions(target, spec)
+    closed = _closed_struct(spec, matched, end_time)
+    inserted = F.when(matched, _new_struct(spec))
+    if action_column:
+        closed = F.struct(closed.alias("row"),
+                          F.when(matched, F.lit("close")).otherwise(F.lit("keep")).alias("action"))
+        inserted = F.when(matched, F.struct(inserted.alias("row"), F.lit("insert_version").alias("action")))
+    versions = F.filter(F.array(closed, inserted), lambda r: r.isNotNull())
+    touched = joined.select(F.explode(versions).alias("r"))
+    if action_column:
+        touched = touched.select("r.row.*", F.col("r.action").alias(action_column))
+    else:
+        touched = touched.select("r.*")
+    return (tag(frozen_versions(target, spec), F.lit("keep"))
             .unionByName(touched)
-            .unionByName(new_rows(target, batch, spec, bound)))
+            .unionByName(tag(new_rows(target, batch, spec, bound), F.lit("insert_new"))))
 
 
 def changed_rows(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,

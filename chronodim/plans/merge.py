@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronodim.config import checkpoint_root
 from chronodim.operators import scd2
 from chronodim.operators.batches import accepted_updates
 from chronodim.operators.history import asof_versions
@@ -26,7 +27,10 @@ def load_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None):
         batch_id = smallest_batch(updates)
     raw = batch_rows(updates, batch_id)
     bound = row_bound(raw)
-    accepted = accepted_updates(raw, products, PRODUCT_SPEC, bound)
+    # The accepted batch feeds several steps (batch time, key checks, joins):
+    # materialize it once in the shared checkpoint folder.
+    checkpoint_root(spark)
+    accepted = accepted_updates(raw, products, PRODUCT_SPEC, bound).checkpoint(eager=True)
     return products, accepted, batch_id, bound
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chronodim.functions.time import ts_lit
@@ -109,13 +109,19 @@ def merge_step(ws: Workspace, dimension: DataFrame, updates: DataFrame, batch_id
     write_table(ws, status.where(F.col("status") != ACCEPTED),
                 ws.path("quarantine", f"batch={batch_id}"))
     accepted = status.where(F.col("status") == ACCEPTED).select(*PRODUCT_COLUMNS)
-    changes = scd2.scd2_changes(dimension, accepted, PRODUCT_SPEC, bound)
-    write_table(ws, changes, ws.path("changes", f"batch={batch_id}"))
-    stored_changes = spark.read.parquet(ws.path("changes", f"batch={batch_id}"))
-    merged = scd2.scd2_merge(dimension, accepted, PRODUCT_SPEC, bound, validate=False)
-    write_table(ws, merged, final)
-    counts = {r["action"]: r["n"] for r in
-              stored_changes.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
+    merged = scd2.scd2_merge(dimension, accepted, PRODUCT_SPEC, bound, action_column="_action")
+    if ws.files.exists(final):
+        # Published by an earlier attempt that stopped before recording it.
+        changes = scd2.scd2_changes(dimension, accepted, PRODUCT_SPEC, bound)
+        counts = {r["action"]: r["n"] for r in
+                  changes.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
+    else:
+        # Counted while the new dimension is written, in the same pass.
+        seen = Observation(f"merge-{batch_id}")
+        observed = merged.observe(seen, *[F.count_if(F.col("_action") == a).alias(a)
+                                          for a in ("close", "insert_version", "insert_new")])
+        write_table(ws, observed.drop("_action"), final)
+        counts = seen.get
     report = {"batch_id": batch_id, "batch_rows": bound,
               "changed": counts.get("insert_version", 0), "new": counts.get("insert_new", 0),
               "closed": counts.get("close", 0), "location": final}

@@ -47,9 +47,14 @@ def test_chunked_next_start_matches_plain_window(spark):
     rows = [("hot", base + timedelta(hours=i // 2)) for i in range(400)]
     rows += [(f"k{i}", base + timedelta(days=i)) for i in range(30)]
     df = spark.createDataFrame(rows, "id string, effStartDate timestamp")
-    chunked = ordered.with_chunks(df, "id", "effStartDate", target_rows=17)
+    chunked, split = ordered.with_chunks(df, "id", "effStartDate", target_rows=17)
+    assert split
     assert chunked.where(F.col("id") == "hot").select("_chunk").distinct().count() > 5
     got = sorted((r["id"], r["_us"], r["_next_us"]) for r in ordered.next_greater(chunked, "id").collect())
+    plain, split = ordered.with_chunks(df, "id", "effStartDate", target_rows=10_000)
+    assert not split
+    assert got == sorted((r["id"], r["_us"], r["_next_us"])
+                         for r in ordered.next_greater(plain, "id", split=False).collect())
     times = {}
     for key, ts in rows:
         us = int((ts - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() * 1_000_000)
