@@ -56,17 +56,23 @@ def fit_and_score(features: DataFrame, labels: DataFrame, spec: Scd2Spec = PRODU
                                                for c in FEATURES])
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_raw").transform(logged)
     scaler = StandardScaler(inputCol="_raw", outputCol="features").fit(assembled)
-    vectors = scaler.transform(assembled)
-    train = vectors.where(in_training(F.col(spec.key)))
-    held_out = vectors.where(~in_training(F.col(spec.key)))
+    train = scaler.transform(assembled).where(in_training(F.col(spec.key)))
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
+    # Score with the fitted coefficients as column expressions: no model object
+    # travels to the executors, and the scores stay inside whole-stage codegen.
+    weights = [float(w) for w in model.coefficients.toArray()]
+    scales = [float(d) if d > 0 else 1.0 for d in scaler.std.toArray()]
+    margin = F.lit(float(model.intercept))
+    # The scaler divides by the standard deviation only (no centring).
+    for c, w, sd in zip(FEATURES, weights, scales):
+        margin = margin + F.lit(w / sd) * F.col(c)
+    scores = logged.select(spec.key, "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("propensity"))
+    held_out = scores.where(~in_training(F.col(spec.key)))
     auc = None
     if held_out.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(held_out))
-    from pyspark.ml.functions import vector_to_array
-    scores = model.transform(vectors).select(
-        spec.key, vector_to_array("probability").getItem(1).alias("propensity"))
-    scored = (data.join(scores, spec.key)
+        auc = BinaryClassificationEvaluator(rawPredictionCol="propensity", metricName="areaUnderROC") \
+            .evaluate(held_out)
+    scored = (data.join(scores.drop("label"), spec.key)
               .select(spec.key, "propensity", "label", *FEATURES,
                       (~in_training(F.col(spec.key))).alias("held_out")))
     return scored, auc

@@ -123,3 +123,23 @@ def test_delete_superseded_only_removes_unused_files(spark):
     assert sorted(removed) == sorted(old)
     assert ws.files.data_files(table + "/old") == []
     assert sorted(ws.files.data_files(table + "/live")) == sorted(live)
+
+
+def test_replay_check_matches_full_merges(spark):
+    from collections import Counter
+
+    from chronodim.plans import merge as merge_jobs
+
+    folder = data_dir("sf0.001")
+    products = read_products(spark, folder).select(*PRODUCT_COLUMNS)
+    updates = read_updates(spark, folder)
+    first_batch = updates.where(F.col("batch_id") == updates.agg(F.min("batch_id")).first()[0])
+    first = scd2.scd2_merge(products, accepted_updates(first_batch, products, PRODUCT_SPEC), PRODUCT_SPEC)
+    first = spark.createDataFrame(first.collect(), first.schema)
+    second = scd2.scd2_merge(first, accepted_updates(first_batch, first, PRODUCT_SPEC), PRODUCT_SPEC)
+    a, b = Counter(spark_rows(first)), Counter(spark_rows(second))
+    expected = Counter({("only_first",) + k: v for k, v in (a - b).items()})
+    expected.update({("only_second",) + k: v for k, v in (b - a).items()})
+    got = Counter(spark_rows(merge_jobs.merge_replay_check(spark, folder)))
+    assert got == expected
+    assert all(k[0] == "only_second" for k in got)
