@@ -184,8 +184,14 @@ def compaction_plan(listing: DataFrame, history: DataFrame, small_bytes: int = 1
     file metadata Spark's file index keeps for the table -- in one group;
     no table rows take part.
     """
+    import sys
+
     import pandas as pd
+    from pyspark import cloudpickle
 
+    # Ship the packing code with the task, so executors need not have this
+    # package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     flagged = classify_listing(listing, history, root, spec)
     small = (flagged.where(F.col("is_live") & (F.col("size_bytes") < small_bytes))
              .select("path", "size_bytes", F.lit(0).alias("_all")))
