@@ -11,11 +11,12 @@ Semantics (one batch, batch time ``t`` = earliest start in the batch):
   included) is inserted as given.  Other batch rows vanish: equal to the
   current version, or keyed to a product with only closed versions.
 
-Plan shape.  Closed versions and rows with a NULL key can never change, so
-they stream from the scan to the output with no shuffle.  Only current keyed
-rows meet the batch, in one left join whose output is expanded into the kept or
-closed version plus the new version.  When a bound on the batch size is known
-and small, the batch is broadcast and the dimension is never shuffled.
+Plan shape.  When a bound on the batch size is known and small, the batch is
+broadcast and the whole dimension passes once through a map-side left join
+whose output is expanded into the kept or closed version plus the new
+version: one scan, no shuffle.  Otherwise closed versions and rows with a NULL
+key, which can never change, stream from the scan to the output unshuffled,
+and only current keyed rows are shuffled to meet the batch.
 """
 
 from __future__ import annotations
@@ -83,16 +84,24 @@ def _change_condition(spec: Scd2Spec) -> F.Column:
 
 
 def change_join(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
-                bound: int | None = None, how: str = "left") -> DataFrame:
-    """Current keyed versions joined to the batch rows that change them.
-
-    Batch columns carry the ``_s_`` prefix.  With ``how="left"`` every current
-    version appears, matched or not; a version meets at most one batch row as
-    long as no repeated batch key exists in the dimension.
+                bound: int | None = None, how: str = "left", whole: bool = False) -> DataFrame:
+    """Versions joined to the batch rows that change them.
+
+    Batch columns carry the ``_s_`` prefix.  Only current keyed versions take
+    part, unless ``whole``: then every version of the target is on the left
+    and the current-flag test moves into the join condition (used with a
+    broadcast batch, where one scan of the target needs no shuffle).  With
+    ``how="left"`` every version appears, matched or not; a version meets at
+    most one batch row as long as no repeated batch key exists in the
+    dimension.
     """
-    live = live_versions(target.select(*spec.row_columns), spec)
-    return live.join(_batch_side(batch.select(*spec.row_columns), spec, bound),
-                     _change_condition(spec), how)
+    rows = target.select(*spec.row_columns)
+    cond = _change_condition(spec)
+    if whole:
+        cond = cond & _current(spec)
+    else:
+        rows = live_versions(rows, spec)
+    return rows.join(_batch_side(batch.select(*spec.row_columns), spec, bound), cond, how)
 
 
 def _closed_struct(spec: Scd2Spec, matched: F.Column, end_time: F.Column) -> F.Column:
@@ -168,7 +177,10 @@ def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPE
     if end_micros is None:
         return tag(target, F.lit("keep"))
     end_time = F.timestamp_micros(F.lit(end_micros))
-    joined = change_join(target, batch, spec, bound, how="left")
+    # Broadcast batch: one pass over the whole target, no shuffle.  Otherwise
+    # only current keyed versions are shuffled; the rest pass straight through.
+    whole = fits_broadcast(bound)
+    joined = change_join(target, batch, spec, bound, how="left", whole=whole)
     matched = F.col(NEW + spec.key).isNotNull()
     closed = _closed_struct(spec, matched, end_time)
     inserted = F.when(matched, _new_struct(spec))
@@ -182,9 +194,8 @@ def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPE
         touched = touched.select("r.row.*", F.col("r.action").alias(action_column))
     else:
         touched = touched.select("r.*")
-    return (tag(frozen_versions(target, spec), F.lit("keep"))
-            .unionByName(touched)
-            .unionByName(tag(new_rows(target, batch, spec, bound), F.lit("insert_new"))))
+    kept = touched if whole else tag(frozen_versions(target, spec), F.lit("keep")).unionByName(touched)
+    return kept.unionByName(tag(new_rows(target, batch, spec, bound), F.lit("insert_new")))
 
 
 def changed_rows(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
