@@ -253,8 +253,11 @@ def merge_replay_check(spark: SparkSession, data_dir: str, batch_id: int | None
     keys = raw.select("id").where(F.col("id").isNotNull()).distinct()
     keyed = products.join(F.broadcast(keys) if bound <= 1_000_000 else keys, "id", "left_semi")
     touched = keyed.unionByName(products.where(F.col("id").isNull()))
-    first_batch = accepted_updates(raw, touched, PRODUCT_SPEC, bound)
-    first = scd2.scd2_merge(touched, first_batch, PRODUCT_SPEC, bound)
+    checkpoint_root(spark)
+    # Both slices are batch-sized and each is read several times: materialize them.
+    touched = touched.checkpoint(eager=True)
+    first_batch = accepted_updates(raw, touched, PRODUCT_SPEC, bound).checkpoint(eager=True)
+    first = scd2.scd2_merge(touched, first_batch, PRODUCT_SPEC, bound).checkpoint(eager=True)
     second_batch = accepted_updates(raw, first, PRODUCT_SPEC, bound)
     second = scd2.scd2_merge(first, second_batch, PRODUCT_SPEC, bound)
     return scd2.multiset_difference(first, second, PRODUCT_COLUMNS)
