@@ -94,8 +94,8 @@ def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.compaction_plan(read_storage(spark, data_dir), read_products(spark, data_dir))
 
 
-# Parameters of the file-targeted batch: the reference workload's update
-# count for the statistics, and a small test-sized batch for the generator.
+# Parameters of the file-targeted batch jobs: a full-size update count for the
+# statistics report, and a small default batch for the generator.
 STATS_UPDATES = 750_000
 STATS_PERCENTS = [5, 25, 30, 100]
 TARGET_PERCENT = 30

@@ -1,4 +1,4 @@
-"""The merge's contract, one case at a time, on hand-built rows.
+"""The merge's rules, one case at a time, on hand-built rows.
 
 Rows are ``(id, brand, weight, isCurrent, start, end)`` with brand and
 weight tracked.  T0 < T1 < T2.
