@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chronodim.functions.draws import product_rows_sql
-from chronodim.functions.time import sql_ts, ts_lit
+from chronodim.functions.time import sql_ts
 from chronodim.operators import generate, layout
 from chronodim.sources.tables import read_products, read_storage
 
@@ -152,6 +152,8 @@ SELECT {product_rows_sql('n', sql_ts(BATCH_TIME), TARGETED_SEED)} FROM nums"""
 
 
 def generate_targeted_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A batch updating products from 30 percent of the storage files, plus 100 new products."""
-    return generate.targeted_batch(read_products(spark, data_dir), TARGET_START_ID, TARGET_PERCENT,
-                                   TARGET_UPDATES, TARGET_INSERTS, ts_lit(BATCH_TIME), TARGETED_SEED)
+    """A stored batch updating products from 30 percent of the files, plus 100 new products."""
+    from chronodim.plans.generated import targeted_batch_job
+
+    return targeted_batch_job(spark, data_dir, TARGET_START_ID, TARGET_PERCENT, TARGET_UPDATES,
+                              TARGET_INSERTS, BATCH_TIME, TARGETED_SEED)
