@@ -250,7 +250,7 @@ def accepted_all(updates: DataFrame, target: DataFrame, spec: Scd2Spec = PRODUCT
             .where(F.col("status") == ACCEPTED).select(*spec.update_columns))
 
 
-def _pairs(accepted: DataFrame, target: DataFrame, spec: Scd2Spec, bound: int | None,
+def accepted_pairs(accepted: DataFrame, target: DataFrame, spec: Scd2Spec, bound: int | None,
            only_changed: bool) -> DataFrame:
     """Accepted rows (all update columns, ``_s_`` prefixed) joined to current versions."""
     live = live_versions(target.select(*spec.row_columns, *(
@@ -280,7 +280,7 @@ def merge_summary(updates: DataFrame, target: DataFrame, spec: Scd2Spec = PRODUC
         F.count_if(F.col("current_rows") > 0).alias("_with_current"),
         F.count_if((F.col("versions") > 0) & (F.col("current_rows") == 0)).alias("closed_only"),
         F.count_if(F.col("versions").isNull()).alias("new_rows")))
-    hits = _pairs(accepted, target, spec, bound, only_changed=True)
+    hits = accepted_pairs(accepted, target, spec, bound, only_changed=True)
     changers = (hits.select(*[NEW + c for c in spec.update_columns]).distinct()
                 .groupBy(NEW + spec.batch).agg(F.count(F.lit(1)).alias("_changers"))
                 .withColumnRenamed(NEW + spec.batch, spec.batch))
@@ -310,7 +310,7 @@ def ignored_null_changes(updates: DataFrame, target: DataFrame, spec: Scd2Spec =
                          bound: int | None = None) -> DataFrame:
     """Accepted rows differing from a current version only to or from NULL."""
     accepted = accepted_all(updates, target, spec, bound)
-    pairs = _pairs(accepted, target, spec, bound, only_changed=False)
+    pairs = accepted_pairs(accepted, target, spec, bound, only_changed=False)
     new, old = side(NEW, spec.row_columns), side("", spec.row_columns)
     tracked = list(spec.tracked)
     return (pairs.where(~changed(new, old, tracked))
@@ -350,7 +350,7 @@ def file_update_locality(updates: DataFrame, target: DataFrame, spec: Scd2Spec =
     key_files = key_files_base.select(spec.key, spec.file).distinct()
     touched = (batch_keys.join(key_files, spec.key).groupBy(spec.batch)
                .agg(F.count_distinct(spec.file).alias("key_files")))
-    hits = _pairs(accepted, target, spec, bound, only_changed=True)
+    hits = accepted_pairs(accepted, target, spec, bound, only_changed=True)
     rewritten = (hits.groupBy(F.col(NEW + spec.batch).alias(spec.batch))
                  .agg(F.count_distinct(spec.file).alias("changed_files")))
     total = target.agg(F.count_distinct(spec.file).alias("total_files"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.operators.batches import ACCEPTED, quarantine_updates
-from chronodim.operators.scd2 import NEW, _pairs
+from chronodim.operators.scd2 import NEW, accepted_pairs
 from chronodim.spec import PRODUCT_SPEC, Scd2Spec
 
 # HyperLogLog precision: 2**14 registers, about 0.8% standard error.
@@ -143,7 +143,7 @@ def approx_change_rate(updates: DataFrame, history: DataFrame, spec: Scd2Spec =
     u = (F.pmod(F.xxhash64(*spec.update_columns), F.lit(1_000_003)) / F.lit(1_000_003.0))
     sampled = accepted.where(u < fraction)
     sample_bound = sum(min(n, int(SAMPLE_PER_BATCH * 1.2) + 1000) for n in sizes.values())
-    hits = _pairs(sampled, history, spec, sample_bound, only_changed=True)
+    hits = accepted_pairs(sampled, history, spec, sample_bound, only_changed=True)
     changers = (hits.select(*[NEW + c for c in spec.update_columns]).distinct()
                 .groupBy(F.col(NEW + spec.batch).alias(spec.batch))
                 .agg(F.count(F.lit(1)).alias("_changers")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chronodim.functions.time import sql_ts, ts_lit
 from chronodim.operators import history as ops
