@@ -72,3 +72,21 @@ def require_schema(df: DataFrame, expected: T.StructType, what: str) -> None:
 
 PRODUCT_TYPES = type_names(PRODUCT_SCHEMA)
 UPDATE_TYPES = type_names(UPDATE_SCHEMA)
+
+
+def with_data_file(df: DataFrame, column: str = "data_file") -> DataFrame:
+    """Tag each row with the base name of the file it was read from.
+
+    Uses the scan's ``_metadata.file_path``, so it works for any file-based
+    table, including ones written without a ``data_file`` column.
+    """
+    from pyspark.sql import functions as F
+
+    return df.withColumn(column, F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+
+
+def register_views(spark: SparkSession, data_dir: str,
+                   names: tuple[str, ...] = (PRODUCTS, UPDATES, STORAGE)) -> None:
+    """Expose the tables of ``data_dir`` to SQL callers as temporary views."""
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
