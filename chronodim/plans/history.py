@@ -59,9 +59,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str, first: str = DIFF_FROM,
 
 ROLLBACK_TO_TIME_SQL = f"""
 SELECT id, {_TRACKED_SQL},
-  CASE WHEN effEndDate > {sql_ts(ROLLBACK_TO)} THEN true ELSE isCurrent END AS isCurrent,
+  CASE WHEN effStartDate IS NOT NULL AND effEndDate > {sql_ts(ROLLBACK_TO)} THEN true
+       ELSE isCurrent END AS isCurrent,
   effStartDate,
-  CASE WHEN effEndDate > {sql_ts(ROLLBACK_TO)} THEN NULL ELSE effEndDate END AS effEndDate
+  CASE WHEN effStartDate IS NOT NULL AND effEndDate > {sql_ts(ROLLBACK_TO)} THEN NULL
+       ELSE effEndDate END AS effEndDate
 FROM products WHERE effStartDate IS NULL OR effStartDate <= {sql_ts(ROLLBACK_TO)}"""
 
 
