@@ -36,6 +36,15 @@ class BatchRejected(ValueError):
     """The batch cannot be merged as a whole; nothing was written."""
 
 
+def _scan_tasks(df: DataFrame) -> int:
+    """Number of partitions the plan of ``df`` starts with (planning only, no data read)."""
+    return df.rdd.getNumPartitions()
+
+
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def _current(spec: Scd2Spec) -> F.Column:
     return F.coalesce(F.col(spec.current), F.lit(False))
 
@@ -177,9 +186,12 @@ def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPE
     if end_micros is None:
         return tag(target, F.lit("keep"))
     end_time = F.timestamp_micros(F.lit(end_micros))
-    # Broadcast batch: one pass over the whole target, no shuffle.  Otherwise
-    # only current keyed versions are shuffled; the rest pass straight through.
-    whole = fits_broadcast(bound)
+    # Broadcast batch over a target spread across enough scan tasks: one pass
+    # over the whole target, no shuffle.  Otherwise closed and keyless rows
+    # pass straight through while current keyed rows meet the batch (shuffled
+    # when the batch is large), which also runs as two concurrent scans when
+    # the target has few scan partitions.
+    whole = fits_broadcast(bound) and _scan_tasks(target) >= _cores(target)
     joined = change_join(target, batch, spec, bound, how="left", whole=whole)
     matched = F.col(NEW + spec.key).isNotNull()
     closed = _closed_struct(spec, matched, end_time)
