@@ -132,10 +132,10 @@ def _new_struct(spec: Scd2Spec) -> F.Column:
 def new_rows(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
              bound: int | None = None) -> DataFrame:
     """Batch rows whose key is NULL or matches no version of the dimension."""
-    known = keys_in_table(target, batch, spec.key, bound)
+    seen = keys_in_table(target, batch, spec.key, bound)
     if fits_broadcast(bound):
-        known = F.broadcast(known)
-    return batch.select(*spec.row_columns).join(known, spec.key, "left_anti")
+        seen = F.broadcast(seen)
+    return batch.select(*spec.row_columns).join(seen, spec.key, "left_anti")
 
 
 def scd2_changes(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
@@ -164,7 +164,7 @@ def scd2_changes(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_S
 
 def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
                bound: int | None = None, validate: bool = True,
-               action_column: str | None = None) -> DataFrame:
+               action_column: str | None = None, known: DataFrame | None = None) -> DataFrame:
     """The dimension after applying ``batch`` as a type 2 change.
 
     ``target`` and ``batch`` need the spec's version columns (others are
@@ -174,13 +174,16 @@ def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPE
     batch is broadcast.  An empty batch returns the target unchanged.
     ``action_column`` adds a column telling each row's fate: ``keep``,
     ``close``, ``insert_version`` or ``insert_new`` (for counting while writing).
+    ``known`` (a DataFrame with the key column) lists every key of the whole
+    dimension when ``target`` holds only part of it, such as its current rows.
     """
     cols = spec.row_columns
     target = target.select(*cols)
     batch = batch.select(*cols)
+    keys = target if known is None else known
     end_micros = batch_time_micros(batch, spec)
     if validate:
-        check_repeated_keys(batch, target, spec, bound)
+        check_repeated_keys(batch, keys, spec, bound)
     tag = (lambda df, value: df.withColumn(action_column, value)) if action_column else \
         (lambda df, value: df)
     if end_micros is None:
@@ -207,7 +210,7 @@ def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPE
     else:
         touched = touched.select("r.*")
     kept = touched if whole else tag(frozen_versions(target, spec), F.lit("keep")).unionByName(touched)
-    return kept.unionByName(tag(new_rows(target, batch, spec, bound), F.lit("insert_new")))
+    return kept.unionByName(tag(new_rows(keys, batch, spec, bound), F.lit("insert_new")))
 
 
 def changed_rows(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,

@@ -166,29 +166,75 @@ def apply_batches(spark: SparkSession, dimension_path: str, updates_path: str, w
                   stop_after: int | None = None) -> DataFrame:
     """Apply every waiting batch in ``batch_id`` order, each exactly once.
 
-    After each batch the dimension is stored and the batch recorded.  A run
-    that stopped resumes from the last recorded dimension with the next batch.
-    ``stop_after`` ends the run after that many newly applied batches.
+    A merge changes only current keyed versions, so the dimension is kept as
+    an append-only part (the starting table's closed and keyless rows, plus
+    the rows each batch closes) and a live slice of current rows.  Each batch
+    rewrites only the live slice; the history is never rewritten.  After each
+    batch its outputs are stored and the batch recorded; a run that stopped
+    resumes with the next unrecorded batch.  ``stop_after`` ends the run
+    after that many newly applied batches.
     """
+    base = spark.read.parquet(dimension_path).select(*PRODUCT_COLUMNS)
     updates = spark.read.parquet(updates_path)
     batch_ids = [r[0] for r in updates.select("batch_id").distinct().orderBy("batch_id").collect()]
+    base_keys = write_table(ws, base.select("id").where(F.col("id").isNotNull()).distinct(),
+                            ws.path("base_keys"))
     done = ws.recorded()
-    current = dimension_path
+    live_path, closed_paths = None, []
     applied = 0
     for b in batch_ids:
         entry = done.get(f"batch-{b}")
-        if entry is not None:
-            current = entry["location"]
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        final = ws.path("dimension", f"after-batch={b}")
-        dimension = spark.read.parquet(current).select(*PRODUCT_COLUMNS)
-        entry = merge_step(ws, dimension, updates, b, final)
-        ws.record(f"batch-{b}", entry)
-        current = final
-        applied += 1
-    return spark.read.parquet(current).select(*PRODUCT_COLUMNS)
+        if entry is None:
+            if stop_after is not None and applied >= stop_after:
+                break
+            live = (spark.read.parquet(live_path) if live_path else
+                    scd2.live_versions(base, PRODUCT_SPEC))
+            grown = [spark.read.parquet(p).select("id") for p in [*closed_paths, *([live_path] if live_path else [])]]
+            known = spark.read.parquet(base_keys)
+            for part in grown:
+                known = known.unionByName(part)
+            entry = live_step(ws, live, known, updates, b)
+            ws.record(f"batch-{b}", entry)
+            applied += 1
+        live_path = entry["live"]
+        closed_paths.append(entry["closed"])
+    parts = scd2.frozen_versions(base, PRODUCT_SPEC)
+    for path in closed_paths:
+        parts = parts.unionByName(spark.read.parquet(path).select(*PRODUCT_COLUMNS))
+    live = spark.read.parquet(live_path) if live_path else scd2.live_versions(base, PRODUCT_SPEC)
+    return parts.unionByName(live.select(*PRODUCT_COLUMNS))
+
+
+def live_step(ws: Workspace, live: DataFrame, known: DataFrame, updates: DataFrame, batch_id: int) -> dict:
+    """Merge one batch into the live slice; store the new live slice and the rows it closes."""
+    spark = live.sparkSession
+    raw = batch_rows(updates, batch_id)
+    bound = row_bound(raw)
+    status_path = write_table(ws, quarantine_updates(raw, known, PRODUCT_SPEC, bound),
+                              ws.path("status", f"batch={batch_id}"))
+    status = spark.read.parquet(status_path)
+    write_table(ws, status.where(F.col("status") != ACCEPTED), ws.path("quarantine", f"batch={batch_id}"))
+    accepted = status.where(F.col("status") == ACCEPTED).select(*PRODUCT_COLUMNS)
+    merged = scd2.scd2_merge(live, accepted, PRODUCT_SPEC, bound, action_column="_action", known=known)
+    is_live = F.coalesce(F.col("isCurrent"), F.lit(False)) & F.col("id").isNotNull()
+    step = ws.path("step", f"batch={batch_id}")
+    counts = {}
+    if not ws.files.exists(step):
+        # One pass writes both slices and counts the merge's actions.
+        seen = Observation(f"live-{batch_id}")
+        observed = merged.observe(seen, *[F.count_if(F.col("_action") == a).alias(a)
+                                          for a in ("close", "insert_version", "insert_new")])
+        write_table(ws, observed.withColumn("slice", F.when(is_live, "live").otherwise("closed"))
+                    .drop("_action"), step, partition_by=["slice"])
+        counts = seen.get
+    for part in ("live", "closed"):
+        if not ws.files.exists(f"{step}/slice={part}"):
+            write_table(ws, spark.createDataFrame([], PRODUCT_SCHEMA), f"{step}/slice={part}")
+    entry = {"batch_id": batch_id, "batch_rows": bound, "changed": counts.get("insert_version"),
+             "new": counts.get("insert_new"), "closed_count": counts.get("close"),
+             "live": f"{step}/slice=live", "closed": f"{step}/slice=closed"}
+    log.info("applied batch %s: %s", batch_id, entry)
+    return entry
 
 
 def scd2_apply_batches(spark: SparkSession, data_dir: str) -> DataFrame:
