@@ -162,47 +162,82 @@ def scd2_merge_stored(spark: SparkSession, data_dir: str, batch_id: int | None =
     return result
 
 
+class LiveDimension:
+    """A dimension kept as an append-only part plus a live slice of current rows.
+
+    A merge changes only current keyed versions, so the starting table's
+    closed and keyless rows, and every row a batch closes, never change
+    again.  Each batch rewrites only the live slice.  Applied batches are
+    recorded in the workspace log with their position, so a new instance on
+    the same workspace resumes where the last run stopped.
+    """
+
+    def __init__(self, spark: SparkSession, dimension_path: str, ws: Workspace):
+        self.spark, self.ws = spark, ws
+        self.base = spark.read.parquet(dimension_path).select(*PRODUCT_COLUMNS)
+        self.base_keys = write_table(ws, self.base.select("id").where(F.col("id").isNotNull()).distinct(),
+                                     ws.path("base_keys"))
+
+    def entries(self) -> list[dict]:
+        """Recorded batches in the order they were applied."""
+        done = [v for k, v in self.ws.recorded().items() if k.startswith("batch-")]
+        return sorted(done, key=lambda v: v["position"])
+
+    def applied(self) -> set[int]:
+        return {e["batch_id"] for e in self.entries()}
+
+    def live(self) -> DataFrame:
+        entries = self.entries()
+        if not entries:
+            return scd2.live_versions(self.base, PRODUCT_SPEC)
+        return self.spark.read.parquet(entries[-1]["live"]).select(*PRODUCT_COLUMNS)
+
+    def known(self) -> DataFrame:
+        """Every key of the dimension as it stands."""
+        keys = self.spark.read.parquet(self.base_keys)
+        for e in self.entries():
+            keys = keys.unionByName(self.spark.read.parquet(e["closed"]).select("id"))
+        return keys.unionByName(self.live().select("id"))
+
+    def apply(self, rows: DataFrame, batch_id: int) -> dict:
+        """Merge batch ``batch_id`` of ``rows`` and record it."""
+        position = len(self.entries()) + 1
+        entry = live_step(self.ws, self.live(), self.known(), rows, batch_id)
+        entry["position"] = position
+        self.ws.record(f"batch-{batch_id}", entry)
+        return entry
+
+    def table(self) -> DataFrame:
+        """The whole dimension: append-only rows plus the live slice."""
+        parts = scd2.frozen_versions(self.base, PRODUCT_SPEC)
+        for e in self.entries():
+            parts = parts.unionByName(self.spark.read.parquet(e["closed"]).select(*PRODUCT_COLUMNS))
+        return parts.unionByName(self.live())
+
+
 def apply_batches(spark: SparkSession, dimension_path: str, updates_path: str, ws: Workspace,
                   stop_after: int | None = None) -> DataFrame:
     """Apply every waiting batch in ``batch_id`` order, each exactly once.
 
-    A merge changes only current keyed versions, so the dimension is kept as
-    an append-only part (the starting table's closed and keyless rows, plus
-    the rows each batch closes) and a live slice of current rows.  Each batch
-    rewrites only the live slice; the history is never rewritten.  After each
-    batch its outputs are stored and the batch recorded; a run that stopped
-    resumes with the next unrecorded batch.  ``stop_after`` ends the run
-    after that many newly applied batches.
+    Each batch rewrites only the live slice of current rows (``LiveDimension``);
+    the history is never rewritten.  After each batch its outputs are stored
+    and the batch recorded; a run that stopped resumes with the next
+    unrecorded batch.  ``stop_after`` ends the run after that many newly
+    applied batches.
     """
-    base = spark.read.parquet(dimension_path).select(*PRODUCT_COLUMNS)
+    dimension = LiveDimension(spark, dimension_path, ws)
     updates = spark.read.parquet(updates_path)
     batch_ids = [r[0] for r in updates.select("batch_id").distinct().orderBy("batch_id").collect()]
-    base_keys = write_table(ws, base.select("id").where(F.col("id").isNotNull()).distinct(),
-                            ws.path("base_keys"))
-    done = ws.recorded()
-    live_path, closed_paths = None, []
+    done = dimension.applied()
     applied = 0
     for b in batch_ids:
-        entry = done.get(f"batch-{b}")
-        if entry is None:
-            if stop_after is not None and applied >= stop_after:
-                break
-            live = (spark.read.parquet(live_path) if live_path else
-                    scd2.live_versions(base, PRODUCT_SPEC))
-            grown = [spark.read.parquet(p).select("id") for p in [*closed_paths, *([live_path] if live_path else [])]]
-            known = spark.read.parquet(base_keys)
-            for part in grown:
-                known = known.unionByName(part)
-            entry = live_step(ws, live, known, updates, b)
-            ws.record(f"batch-{b}", entry)
-            applied += 1
-        live_path = entry["live"]
-        closed_paths.append(entry["closed"])
-    parts = scd2.frozen_versions(base, PRODUCT_SPEC)
-    for path in closed_paths:
-        parts = parts.unionByName(spark.read.parquet(path).select(*PRODUCT_COLUMNS))
-    live = spark.read.parquet(live_path) if live_path else scd2.live_versions(base, PRODUCT_SPEC)
-    return parts.unionByName(live.select(*PRODUCT_COLUMNS))
+        if b in done:
+            continue
+        if stop_after is not None and applied >= stop_after:
+            break
+        dimension.apply(updates, b)
+        applied += 1
+    return dimension.table()
 
 
 def live_step(ws: Workspace, live: DataFrame, known: DataFrame, updates: DataFrame, batch_id: int) -> dict:
