@@ -141,3 +141,27 @@ def test_change_set_applies_to_the_merge(spark):
     applied = kept.unionByName(closes).unionByName(inserts)
     merged = scd2.scd2_merge(target, batch, SPEC, bound=3)
     assert sorted(spark_rows(applied), key=repr) == sorted(spark_rows(merged), key=repr)
+
+
+def test_result_does_not_depend_on_partitioning(spark):
+    from chronodim.operators.batches import accepted_updates
+    from chronodim.sources.tables import read_products, read_updates
+    from chronodim.spec import PRODUCT_COLUMNS, PRODUCT_SPEC
+    from tests.support import data_dir
+
+    folder = data_dir("odd")
+    products = read_products(spark, folder).select(*PRODUCT_COLUMNS)
+    batch = read_updates(spark, folder).where(F.col("batch_id") == 1)
+    results = []
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, splits in ((3, 1), (17, 5)):
+            spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+            target = products.repartition(splits)
+            accepted = accepted_updates(batch.repartition(splits), target, PRODUCT_SPEC)
+            for bound in (None, 10_000):
+                merged = scd2.scd2_merge(target, accepted, PRODUCT_SPEC, bound=bound)
+                results.append(sorted(spark_rows(merged), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert all(r == results[0] for r in results[1:])
