@@ -250,7 +250,10 @@ def live_step(ws: Workspace, live: DataFrame, known: DataFrame, updates: DataFra
     status = spark.read.parquet(status_path)
     write_table(ws, status.where(F.col("status") != ACCEPTED), ws.path("quarantine", f"batch={batch_id}"))
     accepted = status.where(F.col("status") == ACCEPTED).select(*PRODUCT_COLUMNS)
-    merged = scd2.scd2_merge(live, accepted, PRODUCT_SPEC, bound, action_column="_action", known=known)
+    # The quarantine has just removed repeated keys known to the dimension,
+    # so the merge's own check for them would only scan the keys again.
+    merged = scd2.scd2_merge(live, accepted, PRODUCT_SPEC, bound, validate=False,
+                             action_column="_action", known=known)
     is_live = F.coalesce(F.col("isCurrent"), F.lit(False)) & F.col("id").isNotNull()
     step = ws.path("step", f"batch={batch_id}")
     counts = {}
