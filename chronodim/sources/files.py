@@ -80,6 +80,14 @@ class Files:
         self._fs(path).delete(self._path(path), True)
 
 
+def _plain(path: str) -> str:
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 class Workspace:
     """A folder this run creates for a stored job, and the only place it may delete.
 
@@ -91,24 +99,32 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str, root: str | None = None):
         self.files = Files(spark)
         self.resumed = root is not None
+        self._made: list[str] = []
         if root is None:
             root = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
             self.files.mkdirs(root)
+            self._made.append(root.rstrip("/"))
         self.root = root.rstrip("/")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
     def new_staging(self, name: str) -> str:
-        return self.path(f"_staging-{name}-{uuid.uuid4().hex}")
+        staging = self.path(f"_staging-{name}-{uuid.uuid4().hex}")
+        self._made.append(staging)
+        return staging
+
+    def made(self, path: str) -> None:
+        """Note a folder this run created, so its contents may be removed later."""
+        self._made.append(path.rstrip("/"))
 
     def owns(self, path: str) -> bool:
-        plain = path.replace("file://", "").replace("file:", "")
-        root = self.root.replace("file://", "").replace("file:", "")
-        return plain.rstrip("/").startswith(root + "/")
+        """True when ``path`` lies in a folder this run created."""
+        plain = _plain(path).rstrip("/")
+        return any(plain == _plain(m) or plain.startswith(_plain(m) + "/") for m in self._made)
 
     def remove(self, path: str) -> None:
-        """Delete a file or folder inside this workspace; refuses anything else."""
+        """Delete a file or folder this run created; refuses anything else."""
         if not self.owns(path):
             raise PermissionError(f"{path} was not created by this job")
         self.files._delete(path)
