@@ -204,3 +204,26 @@ def compaction_plan(listing: DataFrame, history: DataFrame, small_bytes: int = 1
 
     return small.groupBy("_all").applyInPandas(
         pack, "path string, size_bytes bigint, group_no int")
+
+
+def rewrite_cost(changed_files: DataFrame, batches: DataFrame, listing: DataFrame, history: DataFrame,
+                 root: str = TABLE_ROOT, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
+    """Per batch: live files and bytes a file-rewriting merge must rewrite, and their share.
+
+    ``changed_files`` has ``batch_id`` and the ``data_file`` of every version
+    the batch changes; ``batches`` lists every batch id (those changing
+    nothing report zero).  Sizes come from the storage listing's live data files.
+    """
+    flagged = classify_listing(listing, history, root, spec).where(F.col("is_live"))
+    sizes = flagged.select(F.element_at(F.split(F.regexp_replace("path", "/+$", ""), "/"), -1)
+                           .alias(spec.file), "size_bytes")
+    live_bytes = sizes.agg(F.sum("size_bytes").alias("live_bytes"))
+    per_batch = (changed_files.select("batch_id", spec.file).distinct()
+                 .join(sizes, spec.file)
+                 .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rewrite_files"),
+                                          F.sum("size_bytes").alias("rewrite_bytes")))
+    zero = F.lit(0).cast("bigint")
+    return (batches.select("batch_id").distinct().join(per_batch, "batch_id", "left").crossJoin(live_bytes)
+            .select("batch_id", F.coalesce("rewrite_files", zero).alias("rewrite_files"),
+                    F.coalesce("rewrite_bytes", zero).alias("rewrite_bytes"), "live_bytes",
+                    (F.coalesce("rewrite_bytes", zero) / F.col("live_bytes")).alias("rewrite_share")))

@@ -281,3 +281,33 @@ def update_asof_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_id", "id", F.col("effStartDate").alias("new_start"), F.col("price").alias("new_price"),
         F.col("_v_effStartDate").alias("old_start"), F.col("_v_price").alias("old_price"),
         (F.col("price") - F.col("_v_price")).cast("decimal(11,2)").alias("price_change"))
+
+
+MERGE_REWRITE_BYTES_SQL = f"""
+WITH {SQL_QUARANTINE},
+f AS (SELECT *, regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.-]*:/*', '/') AS plain FROM storage_files),
+g AS (SELECT *, string_split(substr(plain, length('/warehouse/products/') + 1), '/') AS segs FROM f),
+live AS (SELECT segs[-1] AS data_file, size_bytes FROM g
+         WHERE starts_with(plain, '/warehouse/products/') AND ends_with(segs[-1], '.parquet')
+           AND NOT list_bool_or(list_transform(segs, lambda s: starts_with(s, '_') OR starts_with(s, '.')))
+           AND segs[-1] IN (SELECT data_file FROM products)),
+cf AS (SELECT DISTINCT a.batch_id, p.data_file FROM accepted a JOIN products p
+       ON a.id = p.id AND p.isCurrent AND {sql_changed('a', 'p')}),
+per AS (SELECT batch_id, count(*) AS rewrite_files, CAST(sum(size_bytes) AS BIGINT) AS rewrite_bytes
+        FROM cf JOIN live USING (data_file) GROUP BY batch_id)
+SELECT b.batch_id, coalesce(rewrite_files, 0) AS rewrite_files, coalesce(rewrite_bytes, 0) AS rewrite_bytes,
+  (SELECT CAST(sum(size_bytes) AS BIGINT) FROM live) AS live_bytes,
+  coalesce(rewrite_bytes, 0) / (SELECT sum(size_bytes) FROM live) AS rewrite_share
+FROM (SELECT DISTINCT batch_id FROM product_updates) b LEFT JOIN per USING (batch_id)"""
+
+
+def merge_rewrite_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the live storage files and bytes a file-rewriting merge would rewrite."""
+    from chronodim.operators.layout import rewrite_cost
+    from chronodim.sources.tables import read_storage
+
+    products, updates, bound = _all_batches(spark, data_dir)
+    accepted = scd2.accepted_all(updates, products, PRODUCT_SPEC, bound)
+    hits = scd2.accepted_pairs(accepted, products, PRODUCT_SPEC, bound, only_changed=True)
+    changed = hits.select(F.col("_s_batch_id").alias("batch_id"), "data_file")
+    return rewrite_cost(changed, updates, read_storage(spark, data_dir), products)
