@@ -232,3 +232,20 @@ SELECT * FROM r WHERE id IS NULL OR id IN (SELECT id FROM bad)"""
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with consecutive identical versions merged into one."""
     return ops.history_compaction(read_products(spark, data_dir))
+
+
+INTERVAL_REPAIR_PLAN_SQL = f"""
+WITH rebuilt AS ({REBUILD_VALIDITY_SQL}),
+current_rows AS (SELECT {PRODUCT_COLS_SQL} FROM products)
+SELECT 'only_first' AS side, * FROM (SELECT * FROM current_rows EXCEPT ALL SELECT * FROM rebuilt)
+UNION ALL
+SELECT 'only_second', * FROM (SELECT * FROM rebuilt EXCEPT ALL SELECT * FROM current_rows)"""
+
+
+def interval_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows rebuild_validity would replace (``only_first``) and their replacements (``only_second``)."""
+    from chronodim.operators.scd2 import multiset_difference
+    from chronodim.spec import PRODUCT_COLUMNS
+
+    products = read_products(spark, data_dir).select(*PRODUCT_COLUMNS)
+    return multiset_difference(products, ops.rebuild_validity(products), PRODUCT_COLUMNS)
