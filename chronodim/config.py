@@ -8,9 +8,7 @@ session names none, which is the case for ad-hoc local runs.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,20 +44,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="chronodim-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a ``file:`` URI or bare path."""
-    if path.startswith("file://"):
-        return path[len("file://"):] if not path.startswith("file:///") else path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

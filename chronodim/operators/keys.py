@@ -28,16 +28,3 @@ def keys_in_table(table: DataFrame, probe: DataFrame, key: str,
         return table.select(key).join(F.broadcast(wanted), key, "left_semi").distinct()
     return (table.select(key).where(F.col(key).isNotNull()).distinct()
             .join(wanted, key, "left_semi"))
-
-
-def restrict_to_keys(table: DataFrame, probe: DataFrame, key: str,
-                     bound: int | None = None) -> DataFrame:
-    """Rows of ``table`` whose key occurs in ``probe``; all versions kept.
-
-    With a bounded probe the filter runs map-side.  Otherwise it is a shuffled
-    semi join, which adaptive execution splits when one key is hot.
-    """
-    wanted = probe.select(key).where(F.col(key).isNotNull()).distinct()
-    if fits_broadcast(bound):
-        wanted = F.broadcast(wanted)
-    return table.join(wanted, key, "left_semi")

@@ -20,7 +20,7 @@ from chronodim.plans.common import (PRODUCT_COLS_SQL, SQL_B, SQL_QUARANTINE, bat
                                     row_bound, smallest_batch)
 from chronodim.plans.history import ROLLBACK_TO
 from chronodim.sources.files import Workspace
-from chronodim.sources.tables import (read_products, read_storage, read_updates, require_schema,
+from chronodim.sources.tables import (read_products, read_updates, require_schema,
                                       schema_mismatches)
 from chronodim.spec import PRODUCT_COLUMNS, PRODUCT_SCHEMA, PRODUCT_SPEC, UPDATE_SCHEMA
 
@@ -452,8 +452,3 @@ def delete_superseded(listing: DataFrame, history: DataFrame, root: str, ws: Wor
     for path in doomed:
         ws.remove(path)
     return doomed
-
-
-def vacuum_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The superseded data files of the listed storage directory (listing only)."""
-    return layout.superseded_files(read_storage(spark, data_dir), read_products(spark, data_dir))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from chronodim.spec import PRODUCT_SCHEMA, UPDATE_SCHEMA
 
 PRODUCTS = "products"
 UPDATES = "product_updates"
@@ -70,9 +69,6 @@ def require_schema(df: DataFrame, expected: T.StructType, what: str) -> None:
         raise ValueError(f"{what} does not match the expected schema: " + "; ".join(problems))
 
 
-PRODUCT_TYPES = type_names(PRODUCT_SCHEMA)
-UPDATE_TYPES = type_names(UPDATE_SCHEMA)
-
 
 def with_data_file(df: DataFrame, column: str = "data_file") -> DataFrame:
     """Tag each row with the base name of the file it was read from.

@@ -69,5 +69,3 @@ UPDATE_SCHEMA = T.StructType(
 )
 
 UPDATE_COLUMNS = [f.name for f in UPDATE_SCHEMA.fields]
-
-STORED_SCHEMA = T.StructType(list(PRODUCT_SCHEMA.fields) + [T.StructField("data_file", T.StringType())])
