@@ -37,12 +37,22 @@ class BatchRejected(ValueError):
 
 
 def _scan_tasks(df: DataFrame) -> int:
-    """Number of partitions the plan of ``df`` starts with (planning only, no data read)."""
-    return df.rdd.getNumPartitions()
+    """Number of partitions the plan of ``df`` starts with (planning only, no data read).
+
+    0 when the session cannot tell (then the merge uses its split plan, which
+    is correct for any input).
+    """
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 0
 
 
 def _cores(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return 1
 
 
 def _current(spec: Scd2Spec) -> F.Column:
