@@ -96,18 +96,22 @@ def approx_hot_keys(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC, min_share
     bounded); their exact counts come from one map-side filtered pass.  Keys
     reported hold at least ``report_share``.
     """
-    keyed = history.where(F.col(spec.key).isNotNull()).select(spec.key)
+    # A hash of each row's contents draws the sample, so the same rows are
+    # drawn at any partitioning.
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in history.columns]), F.lit(1_000_003))
+    keyed = history.where(F.col(spec.key).isNotNull()).select(
+        spec.key, (draw / F.lit(1_000_003.0)).alias("_u"))
     total = keyed.count()
     if total == 0:
         return keyed.select(spec.key, F.lit(0).cast("bigint").alias("rows"),
                             F.lit(0.0).alias("share")).limit(0)
     fraction = min(1.0, HOT_SAMPLE_ROWS / total)
-    sample = keyed.where(F.rand(seed) < F.lit(fraction))
+    sample = keyed.where(F.col("_u") < F.lit(fraction))
     sampled = sample.count()
     cut = max(1, int(sampled * HOT_CANDIDATE_SHARE))
     candidates = (sample.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_n"))
                   .where(F.col("_n") >= cut).select(spec.key))
-    counts = (keyed.join(F.broadcast(candidates), spec.key, "left_semi")
+    counts = (keyed.select(spec.key).join(F.broadcast(candidates), spec.key, "left_semi")
               .groupBy(spec.key).agg(F.count(F.lit(1)).alias("rows")))
     return (counts.withColumn("share", F.col("rows") / F.lit(float(total)))
             .where(F.col("share") >= F.lit(report_share)))
