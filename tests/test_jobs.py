@@ -143,3 +143,17 @@ def test_replay_check_matches_full_merges(spark):
     got = Counter(spark_rows(merge_jobs.merge_replay_check(spark, folder)))
     assert got == expected
     assert all(k[0] == "only_second" for k in got)
+
+
+def test_resumed_workspace_cannot_remove_earlier_files(spark):
+    first = Workspace(spark, "test-resume-owner")
+    earlier = first.path("t")
+    read_products(spark, data_dir("sf0.001")).limit(3).write.parquet(earlier)
+    resumed = Workspace(spark, "test-resume-owner", root=first.root)
+    with pytest.raises(PermissionError):
+        resumed.remove(earlier)
+    staging = resumed.new_staging("x")
+    resumed.files.mkdirs(staging)
+    resumed.remove(staging)
+    assert not resumed.files.exists(staging)
+    assert first.files.exists(earlier)
