@@ -186,33 +186,36 @@ class LiveDimension:
     def applied(self) -> set[int]:
         return {e["batch_id"] for e in self.entries()}
 
-    def live(self) -> DataFrame:
-        entries = self.entries()
+    def live(self, entries: list[dict] | None = None) -> DataFrame:
+        entries = self.entries() if entries is None else entries
         if not entries:
             return scd2.live_versions(self.base, PRODUCT_SPEC)
         return self.spark.read.parquet(entries[-1]["live"]).select(*PRODUCT_COLUMNS)
 
-    def known(self) -> DataFrame:
+    def known(self, entries: list[dict] | None = None) -> DataFrame:
         """Every key of the dimension as it stands."""
+        entries = self.entries() if entries is None else entries
         keys = self.spark.read.parquet(self.base_keys)
-        for e in self.entries():
+        for e in entries:
             keys = keys.unionByName(self.spark.read.parquet(e["closed"]).select("id"))
-        return keys.unionByName(self.live().select("id"))
+        return keys.unionByName(self.live(entries).select("id"))
 
     def apply(self, rows: DataFrame, batch_id: int) -> dict:
         """Merge batch ``batch_id`` of ``rows`` and record it."""
-        position = len(self.entries()) + 1
-        entry = live_step(self.ws, self.live(), self.known(), rows, batch_id)
+        entries = self.entries()
+        position = len(entries) + 1
+        entry = live_step(self.ws, self.live(entries), self.known(entries), rows, batch_id)
         entry["position"] = position
         self.ws.record(f"batch-{batch_id}", entry)
         return entry
 
     def table(self) -> DataFrame:
         """The whole dimension: append-only rows plus the live slice."""
+        entries = self.entries()
         parts = scd2.frozen_versions(self.base, PRODUCT_SPEC)
-        for e in self.entries():
+        for e in entries:
             parts = parts.unionByName(self.spark.read.parquet(e["closed"]).select(*PRODUCT_COLUMNS))
-        return parts.unionByName(self.live())
+        return parts.unionByName(self.live(entries))
 
 
 def apply_batches(spark: SparkSession, dimension_path: str, updates_path: str, ws: Workspace,
