@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.llm.mixing import word_count
-from chronodim.llm.staging import stored
 
 BACKOFF = 0.4
 # Words of a block of documents, and n-grams that a slice of the tables receives, about.
@@ -82,15 +81,15 @@ def _sum_slice(rows: pd.DataFrame) -> pd.DataFrame:
     grams = [np.frombuffer(g, np.uint32) for g in rows["grams"]]
     times = np.concatenate([np.frombuffer(t, np.uint32) for t in rows["times"]])
     distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(place, times, len(distinct)).astype(np.uint64)[place]
+    totals = np.bincount(place, times, len(distinct)).astype(np.float32)[place]
     parts = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
     return pd.DataFrame({"block": rows["block"], "size": rows["size"], "slice": rows["slice"],
-                         "totals": [p.astype(np.uint64).tobytes() for p in parts]})
+                         "totals": [p.tobytes() for p in parts]})
 
 
 def _others(counted: Counted, answers: pd.DataFrame, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence: the n-gram's count in the whole corpus, and in its own document."""
-    totals = np.concatenate([np.frombuffer(t, np.uint64) for t in answers.sort_values("slice")["totals"]] or [np.zeros(0)])
+    totals = np.concatenate([np.frombuffer(t, np.float32) for t in answers.sort_values("slice")["totals"]] or [np.zeros(0)])
     key = owner * max(1, len(counted.distinct)) + counted.place
     _, place, own = np.unique(key, return_inverse=True, return_counts=True)
     return totals[counted.place].astype(np.float64), own[place].astype(np.float64)
@@ -132,8 +131,8 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                              "known_pairs": np.where(lengths > 1, hits / np.maximum(lengths - 1, 1), np.nan)})
 
     asked = dealt.groupBy("block").applyInPandas(ask, "block long, size int, slice int, grams binary, times binary")
-    answers = stored(asked.groupBy("size", "slice").applyInPandas(_sum_slice, "block long, size int, slice int, totals binary"),
-                     "ngram-totals")
+    # Both uses of the dealt documents lie in one query, so Spark shuffles their texts once.
+    answers = asked.groupBy("size", "slice").applyInPandas(_sum_slice, "block long, size int, slice int, totals binary")
     scored = (dealt.groupBy("block").cogroup(answers.groupBy("block"))
               .applyInPandas(answer, f"doc_id {id_type}, words long, log_score double, score double, known_pairs double"))
     return scored.select("doc_id", "words", *[F.when(~F.isnan(c), F.col(c)).alias(c)
