@@ -60,21 +60,23 @@ def edit_budget(size: int) -> int:
     return min(int(size * EDIT_SHARE), (size - Q) // Q)
 
 
-def align(passage: np.ndarray, region: np.ndarray, width: int) -> tuple[int, int]:
+def align(passage: np.ndarray, region: np.ndarray, width: int, slack: int | None = None) -> tuple[int, int]:
     """Fewest edits that turn ``passage`` into a part of ``region``, and where that part ends.
 
     The alignment may start at any of the first ``width`` positions of the
-    region and stays on as many diagonals.
+    region and stays on as many diagonals.  With ``slack`` it starts at the very
+    first position and may fall behind by as many bytes.
     """
-    steps = np.arange(width)
+    steps, ahead = np.arange(width), slack or 0
+    region = np.concatenate([np.full(ahead, -1, np.int16), region])
     padded = np.concatenate([region.astype(np.int16), np.full(max(0, len(passage) + width - len(region)), -1, np.int16)])
-    cost = np.zeros(width, np.int64)
+    cost = np.zeros(width, np.int64) if slack is None else np.where(steps < ahead, len(passage) + width, steps - ahead)
     for i, byte in enumerate(passage):
         change = cost + (padded[i:i + width] != byte)
         change[:-1] = np.minimum(change[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(change - steps) + steps
     best = int(np.argmin(cost))
-    return int(cost[best]), min(best + len(passage), len(region))
+    return int(cost[best]), min(best + len(passage), len(region)) - ahead
 
 
 @dataclass
@@ -142,7 +144,7 @@ class Passages:
             edits, end = align(passage, region, width)
             if edits > budget:
                 continue
-            _, length = align(passage[::-1], region[:end][::-1], 2 * budget + 1)
+            _, length = align(passage[::-1], region[:end][::-1], 2 * budget + 1, slack=budget)
             span = (begin + end - length, begin + end)
             near = next((k for k in found if k[0] == item and found[k][1] < span[1] and span[0] < found[k][2]), None)
             if near is None or edits < found[near][3]:

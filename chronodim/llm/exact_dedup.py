@@ -97,7 +97,8 @@ def keep_first(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     kept = decisions.where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_digest"))
     same_id = F.col("doc_id").eqNullSafe(F.col("_kept_id"))
     if unclear.isEmpty():
-        return docs.join(kept, same_id, "left_semi")
+        # The same plan at every size: how many ids stay has no bound that would allow a broadcast.
+        return docs.join(kept.hint("merge"), same_id, "left_semi")
     return (docs.withColumn("_digest", digest(F.col("text")))
             .join(kept, same_id & (F.col("_digest") == F.col("_kept_digest")), "left_semi")
             .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))

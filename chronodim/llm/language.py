@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronodim.llm.labels import labelled_sample
+from chronodim.llm.labels import collected, even_sample
 
 BITS = 15
 SIZE = 1 << BITS
@@ -173,7 +173,7 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageM
     """Learn from ``labelled`` (``text``, ``label``); rows missing either are ignored."""
     rated = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull())
     frequencies, rows = document_frequencies(rated)
-    sample, _ = labelled_sample(rated, documents)
+    sample = collected(even_sample(rated, documents, "text")[0])
     return fit(sample["text"].tolist(), sample["label"].tolist(), frequencies, rows)
 
 

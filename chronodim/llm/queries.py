@@ -53,7 +53,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """Learnt from the rated documents outside the held-out fold."""
     rated = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("label"))
-    return toxicity.train(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(rated, "doc_id"))
+    return toxicity.train(docs, rated.where(~held_out(F.col("doc_id"))))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronodim.llm.labels import labelled_sample
+from chronodim.llm.labels import collected, even_sample
 
 WINDOW = 64
 STRIDE = 56
@@ -350,12 +350,15 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, base_rate: float) -> tuple
     return float(max(coef[0], 1e-3)), float(coef[1])
 
 
-def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit on at most about ``documents`` rows of ``labelled`` (``text``, ``label`` 0 or 1)."""
-    sample, counts = labelled_sample(labelled, documents)
-    total = sum(counts.values())
-    rate = counts.get(1, 0) / total if total else 0.0
-    return fit(sample["text"].tolist(), sample["label"].to_numpy(), rate)
+def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Fit on about ``documents`` rows of ``docs`` (``doc_id``, ``text``) at most.
+
+    ``labels`` has a ``label`` (0 or 1) for some of the ids.  The sample is drawn
+    from the labels alone and sent to the documents, whose texts stay in place.
+    """
+    sample, counts = even_sample(labels.select("doc_id", "label"), documents, "doc_id")
+    rows = collected(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    return fit(rows["text"].tolist(), rows["label"].to_numpy(), counts.get(1, 0) / max(1, sum(counts.values())))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:

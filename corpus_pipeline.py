@@ -36,7 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the first document of each near-duplicate group, and documents without an id."""
     groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.FINGERPRINT_BITS)
     dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
