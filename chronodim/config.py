@@ -2,8 +2,8 @@
 
 Work that must survive executor loss (cut lineage, staged outputs of stored
 jobs) is written under the cluster's shared checkpoint folder, read from the
-session's ``spark.checkpoint.dir``.  A fresh local folder is used only when the
-session names none, which is the case for ad-hoc local runs.
+session's ``spark.checkpoint.dir``.  Only a session that runs in one process may
+leave it out; it then gets a fresh local folder.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="chronodim-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

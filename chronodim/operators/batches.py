@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronodim.functions.time import MICROS_PER_HOUR
 from chronodim.operators.keys import keys_in_table
 from chronodim.spec import PRODUCT_SPEC, Scd2Spec
 
@@ -124,7 +125,7 @@ def validate_updates(updates: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataF
     tracked_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.tracked])
     variant = _text_variant(F.col("brand")) | _text_variant(F.col("category")) \
         if {"brand", "category"} <= set(spec.tracked) else F.lit(False)
-    day = F.expr("INTERVAL 1 DAY")
+    day = F.lit(24 * MICROS_PER_HOUR)
     raw_counts = raw.groupBy(spec.batch).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(spec.key).isNull()).alias("null_id"),
@@ -133,7 +134,7 @@ def validate_updates(updates: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataF
         F.count_if(F.coalesce(~F.col(spec.current), F.lit(False)) | F.col(spec.end).isNotNull())
         .alias("arrived_closed"),
         F.count_if(start.isNotNull() & (start != F.col("nominal_time"))).alias("off_time_start"),
-        F.count_if(start < F.col("nominal_time") - day).alias("late_start"),
+        F.count_if(F.unix_micros(start) < F.unix_micros("nominal_time") - day).alias("late_start"),
         F.count_if(tracked_null).alias("null_tracked"),
         F.count_if(variant).alias("text_variant"),
     )

@@ -6,9 +6,10 @@ storage listing; no query compares every file with every other file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chronodim.config import checkpoint_root
 from chronodim.operators.ordered import prefix_sums
 from chronodim.spec import PRODUCT_SPEC, Scd2Spec
 
@@ -135,54 +136,34 @@ def storage_usage(listing: DataFrame, history: DataFrame, root: str = TABLE_ROOT
                     F.coalesce("bytes", zero).alias("bytes"), "newest"))
 
 
-def _first_fit_decreasing(sizes, capacity):
-    """Group numbers for items packed first-fit in decreasing size order.
+# Small files that one task packs, about.
+FILES_PER_PART = 100_000
 
-    A max segment tree over the bins' free space finds the first bin that
-    fits in logarithmic time.  First fit never leaves two bins whose contents
-    would fit together: the first item of the later bin did not fit the
-    earlier one.
+
+def fill_groups(sizes, small_bytes: int, target_bytes: int) -> tuple[list[int], int | None]:
+    """Group numbers of files taken in order, and the number of the group left open.
+
+    A group is full once a further small file might not fit.  Only the last one
+    can fall short of that.
     """
-    import numpy as np
-
-    order = np.argsort(-np.asarray(sizes, dtype=np.int64), kind="stable")
-    n = len(sizes)
-    width = 1
-    while width < max(n, 1):
-        width *= 2
-    tree = np.full(2 * width, -1, dtype=np.int64)
-    used = 0
-    groups = np.empty(n, dtype=np.int64)
-    for i in order:
-        s = int(sizes[i])
-        if used and tree[1] >= s:
-            node = 1
-            while node < width:
-                node = 2 * node if tree[2 * node] >= s else 2 * node + 1
-            b = node - width
-        else:
-            b = used
-            used += 1
-            node = b + width
-            tree[node] = capacity
-        groups[i] = b
-        node = b + width
-        tree[node] -= s
-        node //= 2
-        while node:
-            tree[node] = max(tree[2 * node], tree[2 * node + 1])
-            node //= 2
-    return groups
+    numbers, group, used = [], 0, 0
+    for size in sizes:
+        if used + size > target_bytes:
+            group, used = group + 1, 0
+        numbers.append(group)
+        used += size
+    return numbers, group if numbers and used <= target_bytes - small_bytes else None
 
 
 def compaction_plan(listing: DataFrame, history: DataFrame, small_bytes: int = 1_000_000,
                     target_bytes: int = 4_000_000, root: str = TABLE_ROOT,
-                    spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
+                    spec: Scd2Spec = PRODUCT_SPEC, files_per_part: int = FILES_PER_PART) -> DataFrame:
     """Groups of small live data files to rewrite together, each within ``target_bytes``.
 
-    The packing sees only (path, size) pairs of small live files -- the same
-    file metadata Spark's file index keeps for the table -- in one group;
-    no table rows take part.
+    Files are dealt into parts that are packed side by side.  Each part leaves
+    at most one group open; the files of the open groups are packed again.  The
+    one group that may still be open joins the group with the most room if it
+    fits there, so no two groups could be joined.
     """
     import sys
 
@@ -192,18 +173,36 @@ def compaction_plan(listing: DataFrame, history: DataFrame, small_bytes: int = 1
     # Ship the packing code with the task, so executors need not have this
     # package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    checkpoint_root(listing.sparkSession)
     flagged = classify_listing(listing, history, root, spec)
     small = (flagged.where(F.col("is_live") & (F.col("size_bytes") < small_bytes))
-             .select("path", "size_bytes", F.lit(0).alias("_all")))
-
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("path", kind="stable").reset_index(drop=True)
-        groups = _first_fit_decreasing(pdf["size_bytes"].to_numpy(), target_bytes)
-        return pd.DataFrame({"path": pdf["path"], "size_bytes": pdf["size_bytes"],
-                             "group_no": groups.astype("int32")})
-
-    return small.groupBy("_all").applyInPandas(
-        pack, "path string, size_bytes bigint, group_no int")
+             .select("path", "size_bytes").checkpoint())
+    parts = 1 + small.count() // files_per_part
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("path", ignore_index=True)
+        numbers, left_open = fill_groups(rows["size_bytes"].tolist(), small_bytes, target_bytes)
+        return rows.assign(_group=numbers, _open=[n == left_open for n in numbers])
+
+    schema = "path string, size_bytes bigint, _part int, _group bigint, _open boolean"
+    packed = (small.withColumn("_part", F.pmod(F.xxhash64("path"), F.lit(parts)).cast("int"))
+              .groupBy("_part").applyInPandas(pack, schema).checkpoint())
+    again = (packed.where("_open").select("path", "size_bytes", F.lit(parts).cast("int").alias("_part"))
+             .groupBy("_part").applyInPandas(pack, schema))
+    packed = packed.where("not _open").unionByName(again).checkpoint()
+
+    groups = packed.groupBy("_part", "_group", "_open").agg(F.sum("size_bytes").alias("_bytes"))
+    rest = groups.where("_open").first()
+    roomiest = groups.where("not _open").orderBy("_bytes", "_part", "_group").first()
+    if rest and roomiest and rest["_bytes"] + roomiest["_bytes"] <= target_bytes:
+        packed = packed.select("path", "size_bytes", *[F.when(F.col("_open"), roomiest[c]).otherwise(F.col(c)).alias(c)
+                                                       for c in ("_part", "_group")])
+    # Groups are numbered without gaps in each part; one row for each part gives the offsets.
+    counts = packed.groupBy("_part").agg((F.max("_group") + 1).alias("_groups"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_groups").over(earlier), F.lit(0)).alias("_offset"))
+    return (packed.join(F.broadcast(offsets), "_part")
+            .select("path", "size_bytes", (F.col("_offset") + F.col("_group")).cast("int").alias("group_no")))
 
 
 def rewrite_cost(changed_files: DataFrame, batches: DataFrame, listing: DataFrame, history: DataFrame,

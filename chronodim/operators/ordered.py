@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronodim.config import checkpoint_root
+
 # Rows one task handles comfortably in a single sorted window group.
 TARGET_CHUNK_ROWS = 1_000_000
 # Largest hot-key table that is broadcast.
@@ -147,10 +149,13 @@ def prefix_sums(df: DataFrame, order: list[str], values: list[str],
     ``order`` must be unique per row.  The rows are range-partitioned on
     ``order`` (no single-task global window); each partition computes local
     running sums, and the per-partition totals (one row per partition, so a
-    bounded broadcast) supply each partition's offset.
+    bounded broadcast) supply each partition's offset.  The partitioned rows are
+    checkpointed: sums and totals must see the same partition boundaries, and
+    Spark chooses them anew each time it computes the rows.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     before = (Window.partitionBy("_pid").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged

@@ -80,40 +80,27 @@ def approx_price_quantiles(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC, pr
                     F.col("_p.v").cast("decimal(10,2)").alias("price_q"), "n"))
 
 
-# Expected sample size for hot-key candidates, and the sampled share that
-# makes a key a candidate.  A key holding 1% of the rows shows up about 2,000
-# times in a 200,000-row sample; a quarter of that is a safe cut.
-HOT_SAMPLE_ROWS = 200_000
-HOT_CANDIDATE_SHARE = 0.0025
+# Distinct keys the candidate summary keeps counters for; it misses no key whose
+# share of the rows is well above the inverse of this number.
+TRACKED_KEYS = 10_000
 
 
 def approx_hot_keys(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC, min_share: float = 0.01,
-                    report_share: float = 0.005, seed: int = 7) -> DataFrame:
+                    report_share: float = 0.005) -> DataFrame:
     """Keys holding at least ``min_share`` of the keyed rows, with exact counts.
 
-    Candidates come from a row sample of bounded size (at most 1 /
-    ``HOT_CANDIDATE_SHARE`` keys can pass the cut, so the candidate list is
-    bounded); their exact counts come from one map-side filtered pass.  Keys
-    reported hold at least ``report_share``.
+    Candidates come from a frequent-items summary of all rows, merged from
+    the tasks' own summaries; their exact counts come from a second pass over
+    the key column.  Keys down to ``report_share`` that the summary finds are
+    reported too.
     """
-    # A hash of each row's contents draws the sample, so the same rows are
-    # drawn at any partitioning.
-    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in history.columns]), F.lit(1_000_003))
-    keyed = history.where(F.col(spec.key).isNotNull()).select(
-        spec.key, (draw / F.lit(1_000_003.0)).alias("_u"))
-    total = keyed.count()
-    if total == 0:
-        return keyed.select(spec.key, F.lit(0).cast("bigint").alias("rows"),
-                            F.lit(0.0).alias("share")).limit(0)
-    fraction = min(1.0, HOT_SAMPLE_ROWS / total)
-    sample = keyed.where(F.col("_u") < F.lit(fraction))
-    sampled = sample.count()
-    cut = max(1, int(sampled * HOT_CANDIDATE_SHARE))
-    candidates = (sample.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") >= cut).select(spec.key))
-    counts = (keyed.select(spec.key).join(F.broadcast(candidates), spec.key, "left_semi")
+    keyed = history.where(F.col(spec.key).isNotNull()).select(spec.key)
+    most = 2 * int(1 / min(min_share, report_share))
+    total, top = keyed.agg(F.count(F.lit(1)), F.expr(f"approx_top_k(`{spec.key}`, {most}, {TRACKED_KEYS})")).first()
+    candidates = [r["item"] for r in top or []]
+    counts = (keyed.where(F.col(spec.key).isin(candidates))
               .groupBy(spec.key).agg(F.count(F.lit(1)).alias("rows")))
-    return (counts.withColumn("share", F.col("rows") / F.lit(float(total)))
+    return (counts.withColumn("share", F.col("rows") / F.lit(float(total or 1)))
             .where(F.col("share") >= F.lit(report_share)))
 
 
@@ -135,8 +122,9 @@ def approx_change_rate(updates: DataFrame, history: DataFrame, spec: Scd2Spec =
     accepted = status.where(F.col("status") == ACCEPTED).select(*spec.update_columns)
     # One row per batch; the sampling fractions become a literal map, so the
     # sample needs no join back to the batch sizes.
+    # Batches without an accepted row count zero.
     sizes = {r[spec.batch]: r["n"] for r in
-             accepted.groupBy(spec.batch).agg(F.count(F.lit(1)).alias("n")).collect()}
+             status.groupBy(spec.batch).agg(F.count_if(F.col("status") == ACCEPTED).alias("n")).collect()}
     spark = updates.sparkSession
     if not sizes:
         return spark.createDataFrame([], f"{spec.batch} bigint, n bigint, rate_estimate double")

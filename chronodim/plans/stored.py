@@ -34,10 +34,10 @@ def write_table(ws: Workspace, df: DataFrame, final: str, mode: str = "overwrite
                 partition_by: list[str] | None = None, max_rows_per_file: int | None = None) -> str:
     """Write ``df`` to a staging folder, then publish it as ``final``.
 
-    A ``final`` that already exists was published by an earlier attempt of
-    the same deterministic step and is kept as it is.
+    A complete ``final`` was published by an earlier attempt of the same
+    deterministic step and is kept as it is.
     """
-    if ws.files.exists(final):
+    if ws.complete(final):
         return final
     staging = ws.new_staging(final.rsplit("/", 1)[-1])
     writer = df.write.mode(mode)
@@ -87,9 +87,7 @@ def append_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None
     updates = read_updates(spark, data_dir)
     if batch_id is None:
         batch_id = smallest_batch(updates)
-    rows = batch_rows(updates, batch_id).select(*PRODUCT_COLUMNS)
-    rows = rows.withColumn("price", F.col("price").cast("decimal(10,2)"))
-    append_rows(ws, rows, table)
+    append_rows(ws, batch_rows(updates, batch_id).select(*PRODUCT_COLUMNS), table)
     return spark.read.parquet(table)
 
 
@@ -110,7 +108,7 @@ def merge_step(ws: Workspace, dimension: DataFrame, updates: DataFrame, batch_id
                 ws.path("quarantine", f"batch={batch_id}"))
     accepted = status.where(F.col("status") == ACCEPTED).select(*PRODUCT_COLUMNS)
     merged = scd2.scd2_merge(dimension, accepted, PRODUCT_SPEC, bound, action_column="_action")
-    if ws.files.exists(final):
+    if ws.complete(final):
         # Published by an earlier attempt that stopped before recording it.
         changes = scd2.scd2_changes(dimension, accepted, PRODUCT_SPEC, bound)
         counts = {r["action"]: r["n"] for r in

@@ -130,9 +130,22 @@ class Workspace:
         self.files._delete(path)
 
     def commit(self, staging: str, final: str) -> None:
-        """Publish a fully written staging folder under its final name."""
+        """Publish a fully written staging folder under its final name.
+
+        The parent folder is created first: without it some file systems refuse
+        the rename and others copy file by file, which a crash can cut short.
+        A folder left incomplete under the final name is set aside.
+        """
+        parent, _, name = final.rstrip("/").rpartition("/")
+        self.files.mkdirs(parent)
+        if self.files.exists(final):
+            self.files.rename(final, f"{parent}/_incomplete-{name}-{uuid.uuid4().hex}")
         self.files.rename(staging, final)
 
+    def complete(self, path: str) -> bool:
+        """True for a folder whose writer finished, by the marker Spark writes last."""
+        return self.files.exists(f"{path.rstrip('/')}/_SUCCESS")
+
     def record(self, name: str, payload: dict) -> None:
         """Durably record a finished step as a small JSON marker (written last)."""
         marker = self.path("_log", f"{name}.json")

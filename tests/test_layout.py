@@ -61,18 +61,23 @@ def test_compaction_plan_laws(spark):
     assert len(sizes) < 2 or sizes[0] + sizes[1] > 4_000_000
 
 
-def test_first_fit_never_leaves_two_joinable_groups():
+def test_packing_in_many_parts_leaves_no_joinable_groups(spark):
     import random
     rng = random.Random(5)
-    for _ in range(20):
-        sizes = [rng.randint(1, 99) for _ in range(rng.randint(1, 200))]
-        groups = layout._first_fit_decreasing(sizes, 100)
+    for count in (0, 1, 7, 300):
+        # Made-up listings of small files, all of them live.
+        sizes = [rng.randint(1, 99) for _ in range(count)]
+        listing = spark.createDataFrame([(f"file:/warehouse/products/{i}.parquet", s) for i, s in enumerate(sizes)],
+                                        "path string, size_bytes bigint").withColumn("modified_at", F.current_timestamp())
+        rows = spark.range(count).select(F.concat(F.col("id").cast("string"), F.lit(".parquet")).alias("data_file"))
+        plan = layout.compaction_plan(listing, rows, 100, 400, files_per_part=40).collect()
         totals = {}
-        for s, g in zip(sizes, groups):
-            totals[g] = totals.get(g, 0) + s
-        assert all(v <= 100 for v in totals.values())
-        ordered_totals = sorted(totals.values())
-        assert len(ordered_totals) < 2 or ordered_totals[0] + ordered_totals[1] > 100
+        for r in plan:
+            totals[r["group_no"]] = totals.get(r["group_no"], 0) + r["size_bytes"]
+        assert len(plan) == count and sum(totals.values()) == sum(sizes)
+        assert sorted(totals) == list(range(len(totals))) and all(v <= 400 for v in totals.values())
+        least = sorted(totals.values())[:2]
+        assert len(least) < 2 or sum(least) > 400
 
 
 def test_listing_classification(spark):

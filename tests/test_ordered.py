@@ -93,3 +93,10 @@ def test_compaction_keeps_every_instant(spark):
         a = history.snapshot_as_of(products.dropDuplicates(), ts_lit(at)).select(*tracked).distinct()
         b = history.snapshot_as_of(compacted, ts_lit(at)).select(*tracked).distinct()
         assert sorted(spark_rows(a), key=repr) == sorted(spark_rows(b), key=repr)
+
+
+def test_prefix_sums_with_further_columns(spark):
+    df = spark.range(2_000_000).select((F.xxhash64("id")).alias("k"), F.lit(1).alias("v"), F.col("id").cast("string").alias("more"))
+    out = ordered.prefix_sums(df, ["k"], ["v"], partitions=13)
+    assert out.agg(F.sum("_before_v"), F.max("_before_v"), F.count_distinct("_before_v")).first()[:] == (
+        2_000_000 * 1_999_999 // 2, 1_999_999, 2_000_000)

@@ -31,3 +31,18 @@ def test_schema_checks(spark):
     assert schema_mismatches(renamed.schema, PRODUCT_SCHEMA)
     with pytest.raises(ValueError):
         require_schema(products.withColumn("price", F.col("price").cast("double")), PRODUCT_SCHEMA, "x")
+
+
+def test_incomplete_folder_is_written_anew(spark):
+    from chronodim.plans.stored import write_table
+    from chronodim.sources.files import Workspace
+    ws = Workspace(spark, "test-publish")
+    final = ws.path("deep", "down", "table")
+    spark.range(3).write.parquet(ws.path("other"))
+    ws.files.mkdirs(ws.path("deep", "down"))
+    ws.files.mkdirs(final)
+    ws.files.rename(ws.files.data_files(ws.path("other"))[0], final + "/part-0.parquet")
+    write_table(ws, spark.range(10), final)
+    assert spark.read.parquet(final).count() == 10
+    write_table(ws, spark.range(99), final)
+    assert spark.read.parquet(final).count() == 10

@@ -89,3 +89,10 @@ def test_propensity_ranks_frequent_changers_higher(spark):
     scored, auc = propensity.fit_and_score(features, spark.createDataFrame(labels, "id string, label double"))
     assert auc is not None and auc > 0.75
     assert scored.count() == 400
+
+
+def test_hot_key_of_identical_rows_is_found(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 20 == 0, "hot").otherwise(F.col("id").cast("string")).alias("id"))
+    found = stats.approx_hot_keys(rows).collect()
+    assert [(r["id"], r["rows"]) for r in found] == [("hot", 2000)]
+    assert stats.approx_hot_keys(rows.limit(0)).count() == 0
