@@ -155,11 +155,16 @@ def fit(texts: list[str], labels: list[str], frequencies: np.ndarray, documents:
     languages = sorted(set(labels))
     importance = np.log((1 + documents) / (1 + frequencies)) + 1.0
     model = LanguageModel(languages, importance, np.zeros((SIZE + 1, max(1, len(languages)))))
-    known = [(c, languages.index(y)) for t, y in zip(texts, labels) if (c := ngram_counts(t)) is not None]
-    if not known:
+    rows, truth = [], []
+    for text, label in zip(texts, labels):
+        counts = ngram_counts(text)
+        if counts is not None:
+            at, values = model.features(counts)
+            rows.append((at.astype(np.int32), values.astype(np.float32)))
+            truth.append(languages.index(label))
+    if not rows:
         return LanguageModel([], importance, model.weights)
-    rows = [model.features(counts) for counts, _ in known]
-    truth = np.array([y for _, y in known])
+    truth = np.array(truth)
     aside = np.arange(len(rows)) % 5 == 4
     fitted = np.flatnonzero(~aside)
     model.weights = follow_the_leader([rows[i] for i in fitted], truth[fitted], len(languages))
