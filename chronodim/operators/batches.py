@@ -11,39 +11,34 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronodim.functions.time import MICROS_PER_HOUR
-from chronodim.operators.keys import keys_in_table
+from chronodim.operators.keys import fits_broadcast, keys_in_table
 from chronodim.spec import PRODUCT_SPEC, Scd2Spec
 
 ACCEPTED = "accepted"
 NULL_START = "null_start"
 REPEATED_KEY = "repeated_key"
 
-# Rows with a NULL key are spread over this many hash buckets so that a batch
-# full of keyless rows never lands in one task.
-NULL_KEY_SPREAD = 64
 
-
-def _spread(spec: Scd2Spec) -> F.Column:
-    spread = F.when(F.col(spec.key).isNull(),
-                    F.pmod(F.xxhash64(*spec.update_columns), F.lit(NULL_KEY_SPREAD)))
-    return F.coalesce(spread, F.lit(0).cast("bigint"))
+def collapse_repeats(updates: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
+    """One row per distinct raw update row (NULL equal to NULL)."""
+    return updates.select(*spec.update_columns).dropDuplicates()
 
 
-def collapse_repeats(updates: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
-    """One row per distinct raw update row (NULL equal to NULL), with ``_spread``.
+def versions_per_key(distinct: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
+    """Distinct rows of each batch and key, as ``versions``.
 
-    The rows are hash-partitioned once by (batch, key, spread); the distinct and
-    every later per-key step reuse that partitioning without another shuffle.
+    Counted inside the tasks first, so a key that fills a batch is never gathered.
     """
-    cols = spec.update_columns
-    return (updates.select(*cols).withColumn("_spread", _spread(spec))
-            .repartition(spec.batch, spec.key, "_spread")
-            .dropDuplicates())
+    return distinct.groupBy(spec.batch, spec.key).agg(F.count(F.lit(1)).alias("versions"))
+
+
+def _repeated(distinct: DataFrame, spec: Scd2Spec) -> DataFrame:
+    return versions_per_key(distinct.where(F.col(spec.key).isNotNull()), spec).where(F.col("versions") >= 2)
 
 
 def dedupe_updates(updates: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
@@ -58,17 +53,14 @@ def quarantine_updates(updates: DataFrame, target: DataFrame, spec: Scd2Spec = P
 
     ``null_start``: no start time.  ``repeated_key``: the key occurs in two or
     more distinct rows of the batch and in the dimension.  Otherwise
-    ``accepted`` with a NULL reason.  ``bound`` is an upper bound on the number
-    of update rows, used to decide whether the key lookup can be broadcast.
+    ``accepted`` with a NULL reason.  ``bound`` is an upper bound on the size
+    of the update rows in bytes, used to decide whether keys can be broadcast.
     """
     rows = collapse_repeats(updates, spec)
-    per_key = Window.partitionBy(spec.batch, spec.key, "_spread")
-    counted = rows.withColumn("_with_key", F.count(F.lit(1)).over(per_key))
-    repeated = counted.where(F.col(spec.key).isNotNull() & (F.col("_with_key") >= 2))
-    blocked = (repeated.select(spec.batch, spec.key, "_spread").distinct()
-               .join(keys_in_table(target, repeated, spec.key, bound), spec.key, "left_semi")
+    repeated = _repeated(rows, spec).select(spec.batch, spec.key)
+    blocked = (repeated.join(keys_in_table(target, repeated, spec.key, bound), spec.key, "left_semi")
                .withColumn("_blocked", F.lit(True)))
-    joined = counted.join(blocked, [spec.batch, spec.key, "_spread"], "left")
+    joined = rows.join(F.broadcast(blocked) if fits_broadcast(bound) else blocked, [spec.batch, spec.key], "left")
     status = (F.when(F.col(spec.start).isNull(), F.lit(NULL_START))
               .when(F.col("_blocked"), F.lit(REPEATED_KEY))
               .otherwise(F.lit(ACCEPTED)))
@@ -120,8 +112,8 @@ def _text_variant(c: F.Column) -> F.Column:
 def validate_updates(updates: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
     """One row per batch and rule with the number of raw rows breaking it."""
     start = F.col(spec.start)
-    nominal = nominal_times(updates, spec)
-    raw = updates.join(nominal, spec.batch, "left")
+    # One row per batch.
+    raw = updates.join(F.broadcast(nominal_times(updates, spec)), spec.batch, "left")
     tracked_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.tracked])
     variant = _text_variant(F.col("brand")) | _text_variant(F.col("category")) \
         if {"brand", "category"} <= set(spec.tracked) else F.lit(False)
@@ -138,13 +130,10 @@ def validate_updates(updates: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataF
         F.count_if(tracked_null).alias("null_tracked"),
         F.count_if(variant).alias("text_variant"),
     )
-    distinct = collapse_repeats(updates, spec)
-    per_key = Window.partitionBy(spec.batch, spec.key, "_spread")
-    distinct_counts = (distinct.withColumn("_with_key", F.count(F.lit(1)).over(per_key))
-                       .groupBy(spec.batch).agg(
-                           F.count(F.lit(1)).alias("_distinct"),
-                           F.count_if(F.col(spec.key).isNotNull() & (F.col("_with_key") >= 2))
-                           .alias("repeated_key")))
+    repeats = F.col(spec.key).isNotNull() & (F.col("versions") >= 2)
+    distinct_counts = versions_per_key(collapse_repeats(updates, spec), spec).groupBy(spec.batch).agg(
+        F.sum("versions").alias("_distinct"),
+        F.sum(F.when(repeats, F.col("versions")).otherwise(0)).alias("repeated_key"))
     wide = (raw_counts.join(distinct_counts, spec.batch)
             .withColumn("repeated_rows", F.col("rows") - F.col("_distinct")))
     pairs = ", ".join(f"'{r}', `{r}`" for r in RULES)
@@ -155,9 +144,7 @@ def validate_updates(updates: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataF
 def repeated_batch_keys(updates: DataFrame, target: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
                         bound: int | None = None) -> DataFrame:
     """Keys in two or more distinct rows of one batch, and whether the dimension has them."""
-    rows = collapse_repeats(updates, spec).where(F.col(spec.key).isNotNull())
-    repeated = (rows.groupBy(spec.batch, spec.key).agg(F.count(F.lit(1)).alias("versions"))
-                .where(F.col("versions") >= 2))
+    repeated = _repeated(collapse_repeats(updates, spec), spec)
     known = keys_in_table(target, repeated, spec.key, bound).withColumn("in_target", F.lit(True))
     return (repeated.join(known, spec.key, "left")
             .select(spec.batch, spec.key, "versions",

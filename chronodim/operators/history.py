@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chronodim.functions.compare import distinct_columns, side
 from chronodim.functions.time import utc_month
 from chronodim.operators import ordered
+from chronodim.operators.keys import BROADCAST_BYTES, fits_broadcast, table_size
 from chronodim.spec import PRODUCT_SPEC, Scd2Spec
 
 
@@ -264,15 +265,21 @@ def history_compaction(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
 
 
 def asof_versions(rows: DataFrame, history: DataFrame, at: str, spec: Scd2Spec = PRODUCT_SPEC,
-                  target_rows: int = ordered.TARGET_CHUNK_ROWS) -> DataFrame:
+                  target_rows: int = ordered.TARGET_CHUNK_ROWS, bound: int | None = None,
+                  block_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Each row of ``rows`` paired with the versions of its key valid at its ``at`` time.
 
     Versions carry the ``_v_`` prefix; a row with no valid version appears
     once with NULL version columns.  Keys with very many versions are joined
-    map-side against a broadcast of their (few) rows, so a hot key's history
-    is never gathered into one task; other keys use an ordinary shuffled join.
-    ``rows`` must be distinct.
+    map-side against their rows, broadcast in blocks of ``block_bytes``, so a hot
+    key's history is never gathered into one task; other keys use an ordinary
+    shuffled join.  ``rows`` must be distinct.  When ``bound``, the most bytes
+    they take, permits a broadcast, versions of other keys are left out before
+    any shuffle.
     """
+    if fits_broadcast(bound):
+        wanted = rows.select(spec.key).where(F.col(spec.key).isNotNull()).distinct()
+        history = history.join(F.broadcast(wanted), spec.key, "left_semi")
     versions = history.where(F.col(spec.key).isNotNull() & F.col(spec.start).isNotNull()).select(
         *[F.col(c).alias("_v_" + c) for c in spec.row_columns])
     hot_table = ordered.hot_keys(history.select(spec.key), spec.key, target_rows)
@@ -288,9 +295,11 @@ def asof_versions(rows: DataFrame, history: DataFrame, at: str, spec: Scd2Spec =
     cold_versions = versions.join(hot, F.col("_v_" + spec.key) == F.col("_hot"), "left_anti")
     hot_versions = versions.join(hot, F.col("_v_" + spec.key) == F.col("_hot"), "left_semi")
     cold = cold_rows.join(cold_versions, valid, "left")
-    hot_bound = hot_rows.count()
-    probe = F.broadcast(hot_rows) if hot_bound <= 1_000_000 else hot_rows
-    hot_pairs = hot_versions.join(probe, valid, "inner").select(*cold.columns)
+    blocks = max(1, -(-table_size(hot_rows)[1] // block_bytes))
+    block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks))
+    hot_pairs = reduce(DataFrame.unionByName, [
+        hot_versions.join(F.broadcast(hot_rows.where(block == b)), valid, "inner").select(*cold.columns)
+        for b in range(blocks)])
     matched = hot_pairs.select(*rows.columns).distinct()
     same = [F.col(c).eqNullSafe(F.col("_m_" + c)) for c in rows.columns]
     unmatched = hot_rows.join(matched.select(*[F.col(c).alias("_m_" + c) for c in rows.columns]),

@@ -1,22 +1,38 @@
 """Key lookups against the (large) dimension, sized before broadcasting.
 
-Every lookup has two plans.  When the caller knows the probe side holds at most
-``BROADCAST_KEYS`` keys, the keys are broadcast and the dimension is scanned
-once, map-side, with no shuffle.  Otherwise the dimension's keys are first
+Every lookup has two plans.  When the caller knows that the probe side takes at
+most ``BROADCAST_BYTES`` in memory, the keys are broadcast and the dimension is
+scanned once, map-side, with no shuffle.  Otherwise the dimension's keys are first
 reduced with a partial aggregation (so a hot key collapses to one row per
 task) and joined by shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Largest table that is broadcast, in bytes of memory it takes on each executor.
+BROADCAST_BYTES = 256 * 1024 * 1024
+# What a broadcast row takes besides its columns, and a column besides its text.
+ROW_BYTES, COLUMN_BYTES = 64, 16
+
 
-# Largest key set broadcast to every executor (about 50 MB of short strings).
-BROADCAST_KEYS = 1_000_000
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df``, and the bytes they take at most when broadcast; one pass."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)).cast("bigint") for f in df.schema.fields
+             if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    each = reduce(add, texts, F.lit(ROW_BYTES + COLUMN_BYTES * len(df.columns)).cast("bigint"))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(each)).first()
+    return rows, size or 0
 
 
-def fits_broadcast(bound: int | None, limit: int = BROADCAST_KEYS) -> bool:
+def fits_broadcast(bound: int | None, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether a table of at most ``bound`` bytes may be broadcast; never when its size is unknown."""
     return bound is not None and bound <= limit
 
 

@@ -4,8 +4,8 @@ A window partitioned by key sends every row of a key to one task; in a
 dimension where one product holds a large share of all versions that task
 would carry that whole share.  Here each key is cut into *chunks* of
 consecutive start times.  Ordinary keys form one chunk.  Hot keys (more than
-``target_rows`` rows) are cut into roughly ``rows / target_rows`` equal-width
-time slices.  Windows run per (key, chunk); a small per-chunk summary, ordered
+``target_rows`` rows) are cut where range partitioning cuts them, into chunks of
+about ``target_rows`` rows however their times are spread.  Windows run per (key, chunk); a small per-chunk summary, ordered
 per key, carries values across chunk boundaries.
 
 The hot-key table is broadcast only with a proven bound: at most
@@ -29,8 +29,7 @@ ORDER = "_us"
 CHUNK = "_chunk"
 
 
-def hot_keys(df: DataFrame, key: str, target_rows: int = TARGET_CHUNK_ROWS,
-             extra: list | None = None) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, target_rows: int = TARGET_CHUNK_ROWS) -> DataFrame:
     """Keys with more than ``max(target_rows, rows / MAX_HOT_KEYS)`` rows, with ``_n``.
 
     At most ``MAX_HOT_KEYS`` keys can pass that threshold, so the result is
@@ -38,7 +37,7 @@ def hot_keys(df: DataFrame, key: str, target_rows: int = TARGET_CHUNK_ROWS,
     it is computed once, here.
     """
     per_key = (df.where(F.col(key).isNotNull()).groupBy(key)
-               .agg(F.count(F.lit(1)).alias("_n"), *(extra or [])))
+               .agg(F.count(F.lit(1)).alias("_n")))
     total = per_key.agg(F.sum("_n").alias("_total"))
     threshold = F.greatest(F.lit(target_rows).cast("bigint"),
                            F.ceil(F.col("_total") / F.lit(MAX_HOT_KEYS)).cast("bigint"))
@@ -54,21 +53,20 @@ def with_chunks(df: DataFrame, key: str, order: str,
     ``df`` must have non-NULL ``key`` and ``order`` (a timestamp column).
     Returns the rows and whether any key was split.  When none was, every
     chunk number is 0 and the helpers below, given ``split=False``, reduce to
-    plain per-key windows without carrying values between chunks.
+    plain per-key windows without carrying values between chunks.  Rows of hot
+    keys are checkpointed, so that every step sees the same chunks.
     """
     rows = df.withColumn(ORDER, F.unix_micros(F.col(order)))
-    hot = hot_keys(rows, key, target_rows,
-                   [F.min(ORDER).alias("_lo"), F.max(ORDER).alias("_hi")])
-    if hot.isEmpty():
-        return rows.withColumn(CHUNK, F.lit(0).cast("bigint")), False
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n"))
-                       .cast("bigint"))
-    hot = hot.select(key, "_lo", width.alias("_width"))
-    chunk = F.coalesce(F.floor((F.col(ORDER) - F.col("_lo")) / F.col("_width")), F.lit(0))
-    chunked = (rows.join(F.broadcast(hot), key, "left")
-             .withColumn(CHUNK, chunk.cast("bigint")).drop("_lo", "_width"))
-    return chunked, True
+    whole = rows.withColumn(CHUNK, F.lit(0).cast("bigint"))
+    hot = hot_keys(rows.select(key), key, target_rows)
+    held = hot.agg(F.sum("_n")).first()[0]
+    if not held:
+        return whole, False
+    checkpoint_root(df.sparkSession)
+    hot = F.broadcast(hot.select(key))
+    cut = (rows.join(hot, key, "left_semi").repartitionByRange(-(-held // target_rows), key, ORDER)
+           .withColumn(CHUNK, F.spark_partition_id().cast("bigint")).checkpoint())
+    return whole.join(hot, key, "left_anti").unionByName(cut), True
 
 
 def next_greater(chunked: DataFrame, key: str, name: str = "_next_us", split: bool = True) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronodim.config import checkpoint_root
 from chronodim.functions.compare import changed, changed_columns, null_columns, side
 from chronodim.operators.batches import ACCEPTED, quarantine_updates
 from chronodim.operators.keys import fits_broadcast, keys_in_table
@@ -36,25 +37,6 @@ class BatchRejected(ValueError):
     """The batch cannot be merged as a whole; nothing was written."""
 
 
-def _scan_tasks(df: DataFrame) -> int:
-    """Number of partitions the plan of ``df`` starts with (planning only, no data read).
-
-    0 when the session cannot tell (then the merge uses its split plan, which
-    is correct for any input).
-    """
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return 0
-
-
-def _cores(df: DataFrame) -> int:
-    try:
-        return df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return 1
-
-
 def _current(spec: Scd2Spec) -> F.Column:
     return F.coalesce(F.col(spec.current), F.lit(False))
 
@@ -180,8 +162,8 @@ def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPE
     ``target`` and ``batch`` need the spec's version columns (others are
     dropped).  With ``validate`` the batch is rejected, before anything is
     produced, if a start time is NULL or a repeated key exists in the target.
-    ``bound`` is an upper bound on batch rows; below the broadcast limit the
-    batch is broadcast.  An empty batch returns the target unchanged.
+    ``bound`` is an upper bound on the batch's size in bytes; below the
+    broadcast limit the batch is broadcast.  An empty batch returns the target unchanged.
     ``action_column`` adds a column telling each row's fate: ``keep``,
     ``close``, ``insert_version`` or ``insert_new`` (for counting while writing).
     ``known`` (a DataFrame with the key column) lists every key of the whole
@@ -199,12 +181,10 @@ def scd2_merge(target: DataFrame, batch: DataFrame, spec: Scd2Spec = PRODUCT_SPE
     if end_micros is None:
         return tag(target, F.lit("keep"))
     end_time = F.timestamp_micros(F.lit(end_micros))
-    # Broadcast batch over a target spread across enough scan tasks: one pass
-    # over the whole target, no shuffle.  Otherwise closed and keyless rows
-    # pass straight through while current keyed rows meet the batch (shuffled
-    # when the batch is large), which also runs as two concurrent scans when
-    # the target has few scan partitions.
-    whole = fits_broadcast(bound) and _scan_tasks(target) >= _cores(target)
+    # With a broadcast batch, one pass over the whole target without a shuffle.
+    # Otherwise closed and keyless rows pass straight through while current
+    # keyed rows are shuffled to meet the batch.
+    whole = fits_broadcast(bound)
     joined = change_join(target, batch, spec, bound, how="left", whole=whole)
     matched = F.col(NEW + spec.key).isNotNull()
     closed = _closed_struct(spec, matched, end_time)
@@ -268,10 +248,17 @@ def key_profile(target: DataFrame, probe: DataFrame | None, spec: Scd2Spec = PRO
         F.max(F.when(current, F.col(spec.start))).alias("current_start"))
 
 
+def judged_updates(updates: DataFrame, target: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
+                   bound: int | None = None) -> DataFrame:
+    """``quarantine_updates`` computed once and kept in the checkpoint folder, for use in several steps."""
+    checkpoint_root(updates.sparkSession)
+    return quarantine_updates(updates, target, spec, bound).checkpoint()
+
+
 def accepted_all(updates: DataFrame, target: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
                  bound: int | None = None) -> DataFrame:
     """Accepted rows of every batch, each batch judged against ``target``."""
-    return (quarantine_updates(updates, target, spec, bound)
+    return (judged_updates(updates, target, spec, bound)
             .where(F.col("status") == ACCEPTED).select(*spec.update_columns))
 
 
@@ -294,7 +281,7 @@ def accepted_pairs(accepted: DataFrame, target: DataFrame, spec: Scd2Spec, bound
 def merge_summary(updates: DataFrame, target: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
                   bound: int | None = None) -> DataFrame:
     """Per batch, how a merge into ``target`` would classify the batch's rows."""
-    status = quarantine_updates(updates, target, spec, bound)
+    status = judged_updates(updates, target, spec, bound)
     accepted = status.where(F.col("status") == ACCEPTED).select(*spec.update_columns)
     raw = updates.groupBy(spec.batch).agg(F.count(F.lit(1)).alias("batch_rows"))
     statuses = status.groupBy(spec.batch).agg(

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronodim.operators.batches import ACCEPTED, quarantine_updates
-from chronodim.operators.scd2 import NEW, accepted_pairs
+from chronodim.operators.batches import ACCEPTED
+from chronodim.operators.keys import fits_broadcast, table_size
+from chronodim.operators.scd2 import NEW, accepted_pairs, judged_updates
 from chronodim.spec import PRODUCT_SPEC, Scd2Spec
 
 # HyperLogLog precision: 2**14 registers, about 0.8% standard error.
@@ -118,7 +119,7 @@ def approx_change_rate(updates: DataFrame, history: DataFrame, spec: Scd2Spec =
     The sampled rows are few, so they are broadcast into the join with the
     current versions and the dimension is never shuffled.
     """
-    status = quarantine_updates(updates, history, spec, bound)
+    status = judged_updates(updates, history, spec, bound)
     accepted = status.where(F.col("status") == ACCEPTED).select(*spec.update_columns)
     # One row per batch; the sampling fractions become a literal map, so the
     # sample needs no join back to the batch sizes.
@@ -134,7 +135,7 @@ def approx_change_rate(updates: DataFrame, history: DataFrame, spec: Scd2Spec =
                                            for x in (F.lit(b), F.lit(f))]), F.col(spec.batch))
     u = (F.pmod(F.xxhash64(*spec.update_columns), F.lit(1_000_003)) / F.lit(1_000_003.0))
     sampled = accepted.where(u < fraction)
-    sample_bound = sum(min(n, int(SAMPLE_PER_BATCH * 1.2) + 1000) for n in sizes.values())
+    sample_bound = bound if fits_broadcast(bound) else table_size(sampled)[1]
     hits = accepted_pairs(sampled, history, spec, sample_bound, only_changed=True)
     changers = (hits.select(*[NEW + c for c in spec.update_columns]).distinct()
                 .groupBy(F.col(NEW + spec.batch).alias(spec.batch))

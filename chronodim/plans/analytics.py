@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronodim.functions.draws import BRANDS, CATEGORIES
 from chronodim.operators import clustering, propensity, scd2, stats
-from chronodim.plans.common import SQL_QUARANTINE, row_bound, sql_changed
+from chronodim.plans.common import SQL_QUARANTINE, broadcast_size, sql_changed
 from chronodim.plans.merge import load_batch
 from chronodim.sources.files import Workspace
 from chronodim.sources.tables import read_products, read_updates
@@ -113,7 +113,7 @@ def approx_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, the share of accepted rows that would change a current version."""
     updates = read_updates(spark, data_dir)
     return stats.approx_change_rate(updates, read_products(spark, data_dir), PRODUCT_SPEC,
-                                    row_bound(updates))
+                                    broadcast_size(updates))
 
 
 def change_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:

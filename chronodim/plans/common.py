@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronodim.operators.keys import table_size
 from chronodim.spec import PRODUCT_COLUMNS, PRODUCT_SPEC, UPDATE_COLUMNS
 
 PRODUCT_COLS_SQL = ", ".join(PRODUCT_COLUMNS)
@@ -23,9 +24,9 @@ def batch_rows(updates: DataFrame, batch_id: int | None = None) -> DataFrame:
     return updates.where(F.col(PRODUCT_SPEC.batch) == F.lit(batch_id))
 
 
-def row_bound(df: DataFrame) -> int:
-    """Exact row count of a (cheap) input, used as a size bound for broadcasting."""
-    return df.select(F.lit(1)).count()
+def broadcast_size(df: DataFrame) -> int:
+    """Bytes that ``df`` takes at most when broadcast."""
+    return table_size(df)[1]
 
 
 def sql_changed(new: str, old: str) -> str:

@@ -13,20 +13,21 @@ from chronodim.config import checkpoint_root
 from chronodim.operators import scd2
 from chronodim.operators.batches import accepted_updates
 from chronodim.operators.history import asof_versions
+from chronodim.operators.keys import fits_broadcast
 from chronodim.plans.common import (PRODUCT_COLS_SQL, SQL_B, SQL_QUARANTINE, TRACKED, batch_rows,
-                                    row_bound, smallest_batch, sql_changed, sql_names)
+                                    broadcast_size, smallest_batch, sql_changed, sql_names)
 from chronodim.sources.tables import read_products, read_updates
 from chronodim.spec import PRODUCT_COLUMNS, PRODUCT_SPEC
 
 
 def load_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None):
-    """(products, accepted rows of batch B, B, raw row count of B)."""
+    """(products, accepted rows of batch B, B, size of its raw rows in bytes)."""
     products = read_products(spark, data_dir)
     updates = read_updates(spark, data_dir)
     if batch_id is None:
         batch_id = smallest_batch(updates)
     raw = batch_rows(updates, batch_id)
-    bound = row_bound(raw)
+    bound = broadcast_size(raw)
     # The accepted batch feeds several steps (batch time, key checks, joins):
     # materialize it once in the shared checkpoint folder.
     checkpoint_root(spark)
@@ -106,7 +107,7 @@ def scd2_new_keys(spark: SparkSession, data_dir: str, batch_id: int | None = Non
 def _all_batches(spark: SparkSession, data_dir: str):
     products = read_products(spark, data_dir)
     updates = read_updates(spark, data_dir)
-    return products, updates, row_bound(updates)
+    return products, updates, broadcast_size(updates)
 
 
 SCD2_MERGE_SUMMARY_SQL = f"""
@@ -249,9 +250,9 @@ def merge_replay_check(spark: SparkSession, data_dir: str, batch_id: int | None
     if batch_id is None:
         batch_id = smallest_batch(updates)
     raw = batch_rows(updates, batch_id)
-    bound = row_bound(raw)
+    bound = broadcast_size(raw)
     keys = raw.select("id").where(F.col("id").isNotNull()).distinct()
-    keyed = products.join(F.broadcast(keys) if bound <= 1_000_000 else keys, "id", "left_semi")
+    keyed = products.join(F.broadcast(keys) if fits_broadcast(bound) else keys, "id", "left_semi")
     touched = keyed.unionByName(products.where(F.col("id").isNull()))
     checkpoint_root(spark)
     # Both slices are batch-sized and each is read several times: materialize them.
@@ -276,7 +277,7 @@ def update_asof_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted update paired with the version valid at its start, and the price change."""
     products, updates, bound = _all_batches(spark, data_dir)
     accepted = scd2.accepted_all(updates, products, PRODUCT_SPEC, bound)
-    pairs = asof_versions(accepted, products, "effStartDate")
+    pairs = asof_versions(accepted, products, "effStartDate", bound=bound)
     return pairs.select(
         "batch_id", "id", F.col("effStartDate").alias("new_start"), F.col("price").alias("new_price"),
         F.col("_v_effStartDate").alias("old_start"), F.col("_v_price").alias("old_price"),

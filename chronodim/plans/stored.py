@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from chronodim.functions.time import ts_lit
 from chronodim.operators import history, layout, scd2
 from chronodim.operators.batches import ACCEPTED, quarantine_updates
+from chronodim.operators.keys import table_size
 from chronodim.plans.common import (PRODUCT_COLS_SQL, SQL_B, SQL_QUARANTINE, batch_rows,
-                                    row_bound, smallest_batch)
+                                    broadcast_size, smallest_batch)
 from chronodim.plans.history import ROLLBACK_TO
 from chronodim.sources.files import Workspace
 from chronodim.sources.tables import (read_products, read_updates, require_schema,
@@ -100,7 +101,7 @@ def merge_step(ws: Workspace, dimension: DataFrame, updates: DataFrame, batch_id
     """Quarantine batch ``batch_id`` against ``dimension``, merge it, store both results."""
     spark = dimension.sparkSession
     raw = batch_rows(updates, batch_id)
-    bound = row_bound(raw)
+    batch_count, bound = table_size(raw)
     status_path = write_table(ws, quarantine_updates(raw, dimension, PRODUCT_SPEC, bound),
                               ws.path("status", f"batch={batch_id}"))
     status = spark.read.parquet(status_path)
@@ -120,7 +121,7 @@ def merge_step(ws: Workspace, dimension: DataFrame, updates: DataFrame, batch_id
                                           for a in ("close", "insert_version", "insert_new")])
         write_table(ws, observed.drop("_action"), final)
         counts = seen.get
-    report = {"batch_id": batch_id, "batch_rows": bound,
+    report = {"batch_id": batch_id, "batch_rows": batch_count,
               "changed": counts.get("insert_version", 0), "new": counts.get("insert_new", 0),
               "closed": counts.get("close", 0), "location": final}
     log.info("merged batch %s: %s", batch_id, report)
@@ -152,9 +153,14 @@ def merge_job(spark: SparkSession, dimension_path: str, updates_path: str, batch
     return spark.read.parquet(done["location"]), done
 
 
-def scd2_merge_stored(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Merge batch B as a job: validate, quarantine, merge, store, record; read the result back."""
-    ws = Workspace(spark, "merge")
+def scd2_merge_stored(spark: SparkSession, data_dir: str, batch_id: int | None = None,
+                      output: str | None = None) -> DataFrame:
+    """Merge batch B as a job: validate, quarantine, merge, store, record; read the result back.
+
+    Results, quarantined rows and the step log go to ``output``, by default a
+    new folder.  A rerun with the same ``output`` completes what is missing.
+    """
+    ws = Workspace(spark, "merge", output)
     result, _ = merge_job(spark, f"{data_dir.rstrip('/')}/products.parquet",
                           f"{data_dir.rstrip('/')}/product_updates.parquet", batch_id, ws)
     return result
@@ -194,9 +200,13 @@ class LiveDimension:
         """Every key of the dimension as it stands."""
         entries = self.entries() if entries is None else entries
         keys = self.spark.read.parquet(self.base_keys)
-        for e in entries:
-            keys = keys.unionByName(self.spark.read.parquet(e["closed"]).select("id"))
-        return keys.unionByName(self.live(entries).select("id"))
+        return keys.unionByName(self.closed(entries).select("id")).unionByName(self.live(entries).select("id"))
+
+    def closed(self, entries: list[dict]) -> DataFrame:
+        """Rows closed by the applied batches: one scan, however many there are."""
+        if not entries:
+            return self.spark.createDataFrame([], PRODUCT_SCHEMA)
+        return self.spark.read.schema(PRODUCT_SCHEMA).parquet(*[e["closed"] for e in entries])
 
     def apply(self, rows: DataFrame, batch_id: int) -> dict:
         """Merge batch ``batch_id`` of ``rows`` and record it."""
@@ -210,10 +220,8 @@ class LiveDimension:
     def table(self) -> DataFrame:
         """The whole dimension: append-only rows plus the live slice."""
         entries = self.entries()
-        parts = scd2.frozen_versions(self.base, PRODUCT_SPEC)
-        for e in entries:
-            parts = parts.unionByName(self.spark.read.parquet(e["closed"]).select(*PRODUCT_COLUMNS))
-        return parts.unionByName(self.live(entries))
+        return (scd2.frozen_versions(self.base, PRODUCT_SPEC)
+                .unionByName(self.closed(entries)).unionByName(self.live(entries)))
 
 
 def apply_batches(spark: SparkSession, dimension_path: str, updates_path: str, ws: Workspace,
@@ -245,7 +253,7 @@ def live_step(ws: Workspace, live: DataFrame, known: DataFrame, updates: DataFra
     """Merge one batch into the live slice; store the new live slice and the rows it closes."""
     spark = live.sparkSession
     raw = batch_rows(updates, batch_id)
-    bound = row_bound(raw)
+    batch_count, bound = table_size(raw)
     status_path = write_table(ws, quarantine_updates(raw, known, PRODUCT_SPEC, bound),
                               ws.path("status", f"batch={batch_id}"))
     status = spark.read.parquet(status_path)
@@ -257,8 +265,10 @@ def live_step(ws: Workspace, live: DataFrame, known: DataFrame, updates: DataFra
                              action_column="_action", known=known)
     is_live = F.coalesce(F.col("isCurrent"), F.lit(False)) & F.col("id").isNotNull()
     step = ws.path("step", f"batch={batch_id}")
-    counts = {}
-    if not ws.files.exists(step):
+    if ws.complete(step):
+        # Published by an earlier attempt that stopped before recording it.
+        counts = {r["_action"]: r["count"] for r in merged.groupBy("_action").count().collect()}
+    else:
         # One pass writes both slices and counts the merge's actions.
         seen = Observation(f"live-{batch_id}")
         observed = merged.observe(seen, *[F.count_if(F.col("_action") == a).alias(a)
@@ -269,22 +279,27 @@ def live_step(ws: Workspace, live: DataFrame, known: DataFrame, updates: DataFra
     for part in ("live", "closed"):
         if not ws.files.exists(f"{step}/slice={part}"):
             write_table(ws, spark.createDataFrame([], PRODUCT_SCHEMA), f"{step}/slice={part}")
-    entry = {"batch_id": batch_id, "batch_rows": bound, "changed": counts.get("insert_version"),
-             "new": counts.get("insert_new"), "closed_count": counts.get("close"),
+    entry = {"batch_id": batch_id, "batch_rows": batch_count, "changed": counts.get("insert_version", 0),
+             "new": counts.get("insert_new", 0), "closed_count": counts.get("close", 0),
              "live": f"{step}/slice=live", "closed": f"{step}/slice=closed"}
     log.info("applied batch %s: %s", batch_id, entry)
     return entry
 
 
-def scd2_apply_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension after applying every waiting batch in batch_id order."""
-    ws = Workspace(spark, "apply")
+def scd2_apply_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The dimension after applying every waiting batch in batch_id order.
+
+    A rerun with the same ``output`` folder resumes with the next unapplied batch.
+    """
+    ws = Workspace(spark, "apply", output)
     return apply_batches(spark, f"{data_dir.rstrip('/')}/products.parquet",
                          f"{data_dir.rstrip('/')}/product_updates.parquet", ws)
 
 
-# Partitions of the key-partitioned layout used by partition-scoped merges.
+# Partitions of the key-partitioned layout used by partition-scoped merges,
+# and the tasks that write each of them, so that a hot key is written by several.
 KEY_PARTITIONS = 16
+PARTITION_WRITERS = 16
 
 
 def key_partition(key: F.Column, partitions: int = KEY_PARTITIONS) -> F.Column:
@@ -301,7 +316,7 @@ def merge_partition_scoped(spark: SparkSession, table: str, updates: DataFrame,
     of every other partition stay as they are.
     """
     raw = batch_rows(updates, batch_id)
-    bound = row_bound(raw)
+    bound = broadcast_size(raw)
     stored = spark.read.parquet(table)
     dimension = stored.select(*PRODUCT_COLUMNS)
     accepted = (quarantine_updates(raw, dimension, PRODUCT_SPEC, bound)
@@ -332,7 +347,9 @@ def scd2_merge_partition_scoped(spark: SparkSession, data_dir: str,
     table = ws.path("products")
     products = read_products(spark, data_dir).select(*PRODUCT_COLUMNS)
     (products.withColumn("key_part", key_partition(F.col("id")))
-     .repartition("key_part").write.partitionBy("key_part").parquet(table))
+     .repartition(KEY_PARTITIONS * PARTITION_WRITERS, "key_part",
+                  F.pmod(F.xxhash64("id", "effStartDate"), F.lit(PARTITION_WRITERS)))
+     .write.partitionBy("key_part").parquet(table))
     updates = read_updates(spark, data_dir)
     if batch_id is None:
         batch_id = smallest_batch(updates)
@@ -343,38 +360,41 @@ def scd2_merge_partition_scoped(spark: SparkSession, data_dir: str,
 # Optimize, rollback, upsert, vacuum
 # ---------------------------------------------------------------------------
 
-def optimize_in_place(spark: SparkSession, table: str, ws: Workspace, key: str = "id",
-                      order: str = "effStartDate", max_rows_per_file: int = 2_000_000) -> None:
-    """Cluster ``table`` by key into files of at most ``max_rows_per_file`` rows.
+def clustered(rows: DataFrame, max_rows_per_file: int, key: str = "id", order: str = "effStartDate") -> DataFrame:
+    """``rows`` laid out by key for files of about ``max_rows_per_file`` rows.
 
     Range partitioning on (key, start) keeps file key ranges disjoint except
     at a shared boundary key, and lets a hot key spread over several files
-    instead of one task.  The superseded files are removed afterwards
-    (retention zero); ``table`` must belong to ``ws``.
+    instead of one task.
+    """
+    parts = max(1, -(-rows.count() // max_rows_per_file))
+    return rows.repartitionByRange(parts, key, order).sortWithinPartitions(key, order)
+
+
+def optimize_in_place(spark: SparkSession, table: str, ws: Workspace, max_rows_per_file: int = 2_000_000) -> None:
+    """Cluster ``table`` by key into files of at most ``max_rows_per_file`` rows.
+
+    The new files are written to a folder of their own, which then takes the
+    table's place as a whole, so no reader or rerun ever sees a row twice.  The
+    superseded files are removed afterwards (retention zero); ``table`` must
+    belong to ``ws``.
     """
     if not ws.owns(table):
         raise PermissionError(f"{table} was not created by this job")
-    old_files = ws.files.data_files(table)
-    rows = spark.read.parquet(table)
-    total = rows.count()
-    parts = max(1, -(-total // max_rows_per_file))
     staging = ws.new_staging("optimize")
-    (rows.repartitionByRange(parts, key, order).sortWithinPartitions(key, order)
+    (clustered(spark.read.parquet(table), max_rows_per_file)
      .write.option("maxRecordsPerFile", max_rows_per_file).parquet(staging))
-    for path in ws.files.data_files(staging):
-        ws.files.rename(path, f"{table}/optimized-{path.rsplit('/', 1)[-1]}")
-    for path in old_files:
-        ws.remove(path)
-    ws.remove(staging)
+    ws.remove(ws.commit(staging, table))
+    # Other readers of this session may still remember the old files.
+    spark.catalog.refreshByPath(table)
 
 
-def optimize_table(spark: SparkSession, data_dir: str, max_rows_per_file: int = 20_000) -> DataFrame:
-    """Cluster a stored copy of the dimension by id into capped files, then drop superseded files."""
-    ws = Workspace(spark, "optimize")
-    table = ws.path("products")
-    read_products(spark, data_dir).select(*PRODUCT_COLUMNS).write.parquet(table)
-    optimize_in_place(spark, table, ws, max_rows_per_file=max_rows_per_file)
-    return spark.read.parquet(table)
+def optimize_table(spark: SparkSession, data_dir: str, max_rows_per_file: int = 20_000,
+                   output: str | None = None) -> DataFrame:
+    """Write the dimension clustered by id into capped files under ``output``; the source stays as it is."""
+    ws = Workspace(spark, "optimize", output)
+    rows = clustered(read_products(spark, data_dir).select(*PRODUCT_COLUMNS), max_rows_per_file)
+    return spark.read.parquet(write_table(ws, rows, ws.path("products"), max_rows_per_file=max_rows_per_file))
 
 
 def rollback_to_time(spark: SparkSession, data_dir: str, at: str = ROLLBACK_TO) -> DataFrame:
@@ -430,7 +450,7 @@ def current_upsert_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_updates(spark, data_dir)
     current = write_table(ws, products.where(F.col("isCurrent")).select(*PRODUCT_COLUMNS),
                           ws.path("current", "v0"))
-    accepted = (quarantine_updates(updates, products, PRODUCT_SPEC, row_bound(updates))
+    accepted = (quarantine_updates(updates, products, PRODUCT_SPEC, broadcast_size(updates))
                 .where(F.col("status") == ACCEPTED))
     upserted = latest_per_key(scd1_candidates(spark.read.parquet(current), accepted)).drop("_rank")
     return spark.read.parquet(write_table(ws, upserted, ws.path("current", "v1")))

@@ -92,8 +92,8 @@ class Workspace:
     """A folder this run creates for a stored job, and the only place it may delete.
 
     By default the folder is new and unique under the session's checkpoint
-    folder, which on a cluster is shared storage.  ``root`` names an existing
-    workspace to resume; files there count as made by the job that owns it.
+    folder, which on a cluster is shared storage.  ``root`` names a folder of the
+    caller's instead, such as a workspace to resume; files there count as made by the job that owns it.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, root: str | None = None):
@@ -129,18 +129,24 @@ class Workspace:
             raise PermissionError(f"{path} was not created by this job")
         self.files._delete(path)
 
-    def commit(self, staging: str, final: str) -> None:
+    def commit(self, staging: str, final: str) -> str | None:
         """Publish a fully written staging folder under its final name.
 
         The parent folder is created first: without it some file systems refuse
         the rename and others copy file by file, which a crash can cut short.
-        A folder left incomplete under the final name is set aside.
+        A folder that already has the final name is set aside as a whole; its
+        new path is returned.
         """
         parent, _, name = final.rstrip("/").rpartition("/")
         self.files.mkdirs(parent)
+        aside = None
         if self.files.exists(final):
-            self.files.rename(final, f"{parent}/_incomplete-{name}-{uuid.uuid4().hex}")
+            aside = f"{parent}/_replaced-{name}-{uuid.uuid4().hex}"
+            if self.owns(final):
+                self.made(aside)
+            self.files.rename(final, aside)
         self.files.rename(staging, final)
+        return aside
 
     def complete(self, path: str) -> bool:
         """True for a folder whose writer finished, by the marker Spark writes last."""

@@ -44,6 +44,28 @@ def test_apply_batches_resumes_to_the_same_rows(spark):
     assert rows(again) == expected
 
 
+def test_named_jobs_resume_in_a_given_folder(spark, scratch):
+    folder = data_dir("sf0.001")
+    output = f"{scratch}/lake/products"
+    stored.apply_batches(spark, table_path(folder, "products"), table_path(folder, "product_updates"),
+                         Workspace(spark, "test", output), stop_after=1)
+    first = Workspace(spark, "test", output).recorded()
+    resumed = stored.scd2_apply_batches(spark, folder, output)
+    steps = Workspace(spark, "test", output).recorded()
+    assert len(first) == 1 and len(steps) == 4
+    assert first.items() <= steps.items()
+    assert rows(resumed) == rows(sequential(spark, folder))
+
+
+def test_step_stored_but_not_recorded_keeps_its_counts(spark):
+    folder = data_dir("sf0.001")
+    updates = read_updates(spark, folder)
+    ws = Workspace(spark, "test-counts")
+    dimension = stored.LiveDimension(spark, table_path(folder, "products"), ws)
+    live, known = dimension.live([]), dimension.known([])
+    assert stored.live_step(ws, live, known, updates, 1) == stored.live_step(ws, live, known, updates, 1)
+
+
 def test_stored_merge_rerun_is_idempotent(spark):
     folder = data_dir("sf0.001")
     ws = Workspace(spark, "test-merge")

@@ -32,11 +32,13 @@ def test_optimize_layout_laws(spark):
     products = read_products(spark, data_dir("sf0.01")).drop("data_file")
     products.write.parquet(table)
     before = sorted(spark_rows(products), key=repr)
+    replaced = set(ws.files.data_files(table))
     stored.optimize_in_place(spark, table, ws, max_rows_per_file=3000)
     after = spark.read.parquet(table)
     assert sorted(spark_rows(after), key=repr) == before
     files = ws.files.data_files(table)
-    assert all("optimized-" in f for f in files)
+    assert files and not replaced & set(files)
+    assert [f.rsplit("/", 1)[-1] for f in ws.files.children(ws.root)] == ["t"]
     stats = (after.select("id", F.col("_metadata.file_path").alias("f")).groupBy("f")
              .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"))
              .collect())

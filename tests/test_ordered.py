@@ -1,6 +1,8 @@
 """Distributed ordered helpers against plain Python computations."""
 
 import random
+import re
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -63,6 +65,33 @@ def test_chunked_next_start_matches_plain_window(spark):
     assert got == want
 
 
+def test_chunks_stay_even_when_one_start_is_far_back(spark):
+    rows = [("hot", datetime(1970, 1, 2, tzinfo=timezone.utc))]
+    rows += [("hot", datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=i)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id string, effStartDate timestamp")
+    chunked, split = ordered.with_chunks(df, "id", "effStartDate", target_rows=200)
+    sizes = [r["count"] for r in chunked.groupBy("id", "_chunk").count().collect()]
+    assert split and sum(sizes) == 2001
+    assert max(sizes) <= 600
+
+
+def test_hot_product_is_shuffled_by_chunk_before_its_windows(spark):
+    rows = [("hot", datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id string, effStartDate timestamp")
+    chunked, _ = ordered.with_chunks(df, "id", "effStartDate", target_rows=50)
+    plan = ordered.next_greater(chunked, "id")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(id#\d+, _chunk#\d+L", plan), plan
+
+
+def test_hot_asof_join_in_several_blocks_matches_plain_join(spark):
+    products = read_products(spark, data_dir("sf0.001")).dropDuplicates()
+    asked = (products.where("id is not null and effStartDate is not null").select("id", F.col("effStartDate").alias("at"))
+             .distinct())
+    plain = history.asof_versions(asked, products, "at")
+    blocks = history.asof_versions(asked, products, "at", target_rows=3, block_bytes=20_000)
+    assert Counter(spark_rows(plain)) == Counter(spark_rows(blocks))
+
+
 def test_history_jobs_with_tiny_chunks_match_sql(spark):
     folder = data_dir("odd")
     products = read_products(spark, folder)

@@ -2,7 +2,11 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from chronodim.operators.keys import fits_broadcast, table_size
 from chronodim.plans import history, merge
+from chronodim.sources.tables import read_updates
 from tests.support import data_dir
 
 SHUFFLES = ("Exchange hashpartitioning", "Exchange rangepartitioning", "ShuffleQueryStage",
@@ -41,6 +45,14 @@ def test_broadcast_merge_never_shuffles_dimension_rows(spark):
             assert "FileScan parquet [id,name" not in sub, sub
 
 
+def test_few_rows_with_long_texts_are_not_broadcast(spark):
+    batch = read_updates(spark, data_dir("sf0.001"))
+    rows, size = table_size(batch)
+    long_rows, long_size = table_size(batch.withColumn("description", F.repeat(F.lit("x"), 1_000_000)))
+    assert rows == long_rows == batch.count()
+    assert fits_broadcast(size) and not fits_broadcast(long_size) and not fits_broadcast(None)
+
+
 def test_key_lookup_reads_only_the_key_column(spark):
     text = "\n".join(plan_lines(merge.scd2_new_keys(spark, data_dir("sf0.001"))))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "products.parquet" in line]
