@@ -181,3 +181,26 @@ def schema_conformance(batch_schema: T.StructType, table_schema: T.StructType,
         rows.append((name, b[1] if b else None, t[1] if t else None, status))
     schema = "column_name string, batch_type string, table_type string, status string"
     return spark.createDataFrame(rows, schema)
+
+
+def apply_lag(updates: DataFrame, allowance_us: int, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
+    """When a stream that waits ``allowance_us`` microseconds for late rows applies each batch.
+
+    A batch opens with its first row and is applied by the first row of any
+    batch that arrives more than the allowance later; NULL if there is none.
+    Arrivals are counted between the batches' deadlines, so rows never meet
+    batches one by one.
+    """
+    loaded, deadline = F.unix_micros(F.col(spec.loaded)), F.col("_opened") + F.lit(allowance_us)
+    opened = updates.groupBy(spec.batch).agg(F.min(loaded).alias("_opened")).withColumn("_deadline", deadline)
+    deadlines = opened.agg(F.array_sort(F.collect_set("_deadline")).alias("_deadlines"))
+    passed = F.size(F.filter("_deadlines", lambda d: d < F.col("_loaded")))
+    arrivals = (updates.select(loaded.alias("_loaded")).distinct().join(F.broadcast(deadlines))
+                .groupBy(passed.alias("_passed")).agg(F.min("_loaded").alias("_first")))
+    # As many rows as there are batches, and one more.
+    after = opened.join(F.broadcast(deadlines)).withColumn("_place", F.array_position("_deadlines", F.col("_deadline")))
+    applied = (after.join(F.broadcast(arrivals), F.col("_passed") >= F.col("_place"), "left")
+               .groupBy(spec.batch, "_opened").agg(F.min("_first").alias("_applied")))
+    return applied.select(spec.batch, F.timestamp_micros("_opened").alias("opened_at"),
+                          F.timestamp_micros("_applied").alias("applied_at"),
+                          F.floor((F.col("_applied") - F.col("_opened")) / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))

@@ -97,6 +97,22 @@ def closed_only_keys(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataF
         .where(F.col("_current") == 0).drop("_current"))
 
 
+def placed_versions(history: DataFrame, until: Column, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
+    """Version rows with ``place``: ``archive`` for those that ended by ``until``, else ``table``.
+
+    A key whose rows all ended by then keeps them in the table: without any, a
+    merge would take its next update for a new key.
+    """
+    old = ~F.coalesce(F.col(spec.current), F.lit(False)) & F.coalesce(F.col(spec.end) <= until, F.lit(False))
+    rows = history.select(*spec.row_columns, old.alias("_old"))
+    ended = (rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.bool_and("_old").alias("_ended"))
+             .where("_ended"))
+    # Only old rows can be affected; the others are not shuffled.
+    archived = rows.where("_old").join(ended, spec.key, "left")
+    return (rows.where("NOT _old").select(*spec.row_columns, F.lit("table").alias("place"))
+            .unionByName(archived.select(*spec.row_columns, F.when(F.col("_ended"), "table").otherwise("archive").alias("place"))))
+
+
 # Interval problems reported by the audit, in report order.
 INTERVAL_PROBLEMS = ["null_start", "inverted", "empty", "open_not_current", "closed_but_current",
                      "gap", "overlap"]
@@ -131,6 +147,18 @@ def interval_audit(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
                         F.explode(flagged).alias("problem")))
 
 
+def revalidated(rows: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
+                target_rows: int = ordered.TARGET_CHUNK_ROWS) -> DataFrame:
+    """``rows`` (key and start not NULL), each ending where its key's next start lies and current if there is none."""
+    chunked, split = ordered.with_chunks(rows, spec.key, spec.start, target_rows)
+    rebuilt = ordered.next_greater(chunked, spec.key, split=split)
+    new_end = F.timestamp_micros(F.col("_next_us"))
+    return rebuilt.select(*[
+        new_end.alias(c) if c == spec.end else
+        F.col("_next_us").isNull().alias(c) if c == spec.current else F.col(c)
+        for c in spec.row_columns])
+
+
 def rebuild_validity(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
                      target_rows: int = ordered.TARGET_CHUNK_ROWS) -> DataFrame:
     """Recompute every end time and current flag from the order of start times."""
@@ -140,14 +168,7 @@ def rebuild_validity(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
     keyed = (history.where(F.col(spec.key).isNotNull() & start.isNotNull())
              .groupBy(spec.key, spec.start, *spec.tracked)
              .agg(F.lit(0).alias("_one")).drop("_one"))
-    chunked, split = ordered.with_chunks(keyed, spec.key, spec.start, target_rows)
-    rebuilt = ordered.next_greater(chunked, spec.key, split=split)
-    new_end = F.timestamp_micros(F.col("_next_us"))
-    fixed = rebuilt.select(*[
-        new_end.alias(c) if c == spec.end else
-        F.col("_next_us").isNull().alias(c) if c == spec.current else F.col(c)
-        for c in cols])
-    return fixed.unionByName(passthrough)
+    return revalidated(keyed, spec, target_rows).unionByName(passthrough)
 
 
 def _distinct_keyed(history: DataFrame, spec: Scd2Spec) -> DataFrame:

@@ -69,6 +69,16 @@ def with_chunks(df: DataFrame, key: str, order: str,
     return whole.join(hot, key, "left_anti").unionByName(cut), True
 
 
+def in_turn(rows: DataFrame, group: list[str], order: list[str | F.Column], turn: str = "_turn") -> DataFrame:
+    """``rows`` laid out for one ordered pass: each group together, in ``order``, numbered from 1 in ``turn``.
+
+    Functions for ``mapInArrow`` may rely on it as long as they read ``turn``.  They
+    demand no layout themselves, so Spark may drop a ``repartition`` in front of
+    them and later re-read the input in another layout; a window it must honour.
+    """
+    return rows.withColumn(turn, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+
+
 def next_greater(chunked: DataFrame, key: str, name: str = "_next_us", split: bool = True) -> DataFrame:
     """Add ``name``: the smallest ``_us`` of the same key strictly greater than the row's."""
     # A growing frame over descending order: Spark updates it incrementally,

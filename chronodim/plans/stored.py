@@ -13,16 +13,16 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chronodim.functions.time import ts_lit
-from chronodim.operators import history, layout, scd2
+from chronodim.functions.time import sql_ts, to_micros, ts_lit
+from chronodim.operators import backdated, history, layout, scd2
 from chronodim.operators.batches import ACCEPTED, quarantine_updates
 from chronodim.operators.keys import table_size
 from chronodim.plans.common import (PRODUCT_COLS_SQL, SQL_B, SQL_QUARANTINE, batch_rows,
                                     broadcast_size, smallest_batch)
 from chronodim.plans.history import ROLLBACK_TO
 from chronodim.sources.files import Workspace
-from chronodim.sources.tables import (read_products, read_updates, require_schema,
-                                      schema_mismatches)
+from chronodim.sources.tables import (UPDATES, read_products, read_updates, require_schema,
+                                      schema_mismatches, table_path)
 from chronodim.spec import PRODUCT_COLUMNS, PRODUCT_SCHEMA, PRODUCT_SPEC, UPDATE_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -296,6 +296,23 @@ def scd2_apply_batches(spark: SparkSession, data_dir: str, output: str | None =
                          f"{data_dir.rstrip('/')}/product_updates.parquet", ws)
 
 
+def scd2_apply_backdated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The dimension after applying all waiting updates at their true start times.
+
+    Late rows land inside a product's history instead of leaving inverted or
+    overlapping intervals.  Quarantined rows (``quarantine``), inserted rows and the
+    new dimension are stored under ``output``; a rerun completes what is missing.
+    """
+    ws = Workspace(spark, "backdated", output)
+    products, updates = read_products(spark, data_dir).select(*PRODUCT_COLUMNS), read_updates(spark, data_dir)
+    status = spark.read.parquet(write_table(
+        ws, quarantine_updates(updates, products, PRODUCT_SPEC, broadcast_size(updates)), ws.path("status")))
+    write_table(ws, status.where(F.col("status") != ACCEPTED), ws.path("quarantine"))
+    inserts = backdated.backdated_inserts(products, status.where(F.col("status") == ACCEPTED))
+    inserted = spark.read.parquet(write_table(ws, inserts, ws.path("inserted")))
+    return spark.read.parquet(write_table(ws, backdated.with_inserts(products, inserted), ws.path("products")))
+
+
 # Partitions of the key-partitioned layout used by partition-scoped merges,
 # and the tasks that write each of them, so that a hot key is written by several.
 KEY_PARTITIONS = 16
@@ -360,10 +377,11 @@ def scd2_merge_partition_scoped(spark: SparkSession, data_dir: str,
 # Optimize, rollback, upsert, vacuum
 # ---------------------------------------------------------------------------
 
-def clustered(rows: DataFrame, max_rows_per_file: int, key: str = "id", order: str = "effStartDate") -> DataFrame:
+def clustered(rows: DataFrame, max_rows_per_file: int, key: str = "id",
+              order: str | F.Column = "effStartDate") -> DataFrame:
     """``rows`` laid out by key for files of about ``max_rows_per_file`` rows.
 
-    Range partitioning on (key, start) keeps file key ranges disjoint except
+    Range partitioning on (key, order) keeps file key ranges disjoint except
     at a shared boundary key, and lets a hot key spread over several files
     instead of one task.
     """
@@ -397,6 +415,56 @@ def optimize_table(spark: SparkSession, data_dir: str, max_rows_per_file: int =
     return spark.read.parquet(write_table(ws, rows, ws.path("products"), max_rows_per_file=max_rows_per_file))
 
 
+def optimize_to(spark: SparkSession, source: str, output: str | None = None, key: str = "id",
+                max_rows_per_file: int = 2_000_000) -> DataFrame:
+    """Rewrite the table at ``source``, of any schema, clustered by ``key`` into capped files under ``output``.
+
+    The source is only read.  The target appears once it is complete; a rerun
+    with the same ``output`` finds it or writes it anew.
+    """
+    ws = Workspace(spark, "optimize", output)
+    rows = spark.read.parquet(source)
+    spread = F.xxhash64(*[c for c in rows.columns if c != key])
+    laid_out = clustered(rows, max_rows_per_file, key, spread)
+    return spark.read.parquet(write_table(ws, laid_out, ws.path("table"), max_rows_per_file=max_rows_per_file))
+
+
+OPTIMIZE_TO_NEW_LOCATION_SQL = "SELECT * FROM product_updates"
+
+
+def optimize_to_new_location(spark: SparkSession, data_dir: str, output: str | None = None,
+                             max_rows_per_file: int = 20_000) -> DataFrame:
+    """The raw update batches clustered by id and compacted at a new location."""
+    return optimize_to(spark, table_path(data_dir, UPDATES), output, max_rows_per_file=max_rows_per_file)
+
+
+# Versions that ended by this time are archived (UTC).
+ARCHIVE_UNTIL = "2025-07-01T00:00:00+00:00"
+
+ARCHIVE_CLOSED_VERSIONS_SQL = f"""
+WITH marked AS (
+  SELECT *, NOT coalesce(isCurrent, false) AND coalesce(effEndDate <= {sql_ts(ARCHIVE_UNTIL)}, false) AS old
+  FROM products)
+SELECT {PRODUCT_COLS_SQL},
+  CASE WHEN NOT old OR (id IS NOT NULL AND bool_and(old) OVER (PARTITION BY id)) THEN 'table' ELSE 'archive' END AS place
+FROM marked"""
+
+
+def archive_closed_versions(spark: SparkSession, data_dir: str, until: str = ARCHIVE_UNTIL,
+                            output: str | None = None) -> DataFrame:
+    """Split the dimension into the table that merges read and an archive of long-ended versions.
+
+    Both parts are folders of one stored result (``place=table`` and
+    ``place=archive``), published together, so a job that stops midway neither
+    loses nor repeats a row.  Each ``until`` adds a result of its own under
+    ``output``, and their archive folders together are the archive.
+    """
+    ws = Workspace(spark, "archive", output)
+    placed = history.placed_versions(read_products(spark, data_dir), ts_lit(until))
+    folder = ws.path(f"until={to_micros(until)}")
+    return (spark.read.schema(placed.schema).parquet(write_table(ws, placed, folder, partition_by=["place"])))
+
+
 def rollback_to_time(spark: SparkSession, data_dir: str, at: str = ROLLBACK_TO) -> DataFrame:
     """Store the dimension as it stood right after ``at`` in a new location; read it back."""
     ws = Workspace(spark, "rollback")

@@ -15,6 +15,7 @@ PRODUCTS = "products"
 UPDATES = "product_updates"
 STORAGE = "storage_files"
 PART = "part"
+SALES = "product_sales"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["products", "product_updates", "storage_files", "part"]
+TABLES = ["products", "product_updates", "storage_files", "part", "product_sales"]
 
 
 def data_dir(scale: str) -> str:
