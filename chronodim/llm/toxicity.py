@@ -291,12 +291,14 @@ def gradients(weights: dict, spelling: Spelling, tokens: np.ndarray, valid: np.n
 
 
 def fit(texts: list, labels: np.ndarray, base_rate: float, steps: int = 300, batch: int = 64,
-        rate: float = 0.01, seed: int = 7) -> ToxicityModel:
+        rate: float = 0.01, seed: int = 7, left_out: float = 0.5,
+        decay: float = 0.5) -> ToxicityModel:
     """Train on whole documents: each step follows the gradient of every document's worst window.
 
     A fifth of the documents is set aside for the calibration, whose intercept
     also corrects for the sample's share of toxic documents (``base_rate`` is
-    the share among all labelled documents).
+    the share among all labelled documents).  Against learning documents by heart,
+    each step leaves out the share ``left_out`` of their words, and weights decay.
     """
     draw = np.random.default_rng(seed)
     labels = np.asarray(labels, np.float32)
@@ -317,14 +319,17 @@ def fit(texts: list, labels: np.ndarray, base_rate: float, steps: int = 300, bat
     first, second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         picked = np.concatenate([draw.choice(rows, batch // 2) for rows in by_label])
-        distinct, tokens = np.unique(np.concatenate([documents[i] for i in picked]), return_inverse=True)
+        # Words left out at random keep the network from learning documents by heart.
+        parts = [documents[i][np.append(True, draw.random(len(documents[i]) - 1) >= left_out)] for i in picked]
+        distinct, tokens = np.unique(np.concatenate(parts), return_inverse=True)
         own = spelling.take(distinct)
-        starts, sizes, firsts = _layout([len(documents[i]) for i in picked])
+        starts, sizes, firsts = _layout(list(map(len, parts)))
         found = window_logits(weights, gate_inputs(weights, own.embed(weights)), tokens, starts, sizes)
         worst = [a + int(np.argmax(found[a:b])) for a, b in zip(firsts, np.append(firsts[1:], len(found)))]
         _, grad = gradients(weights, own, *_windows(tokens, starts[worst], sizes[worst]), labels[picked])
         speed = rate * min(1.0, 2 * (1 - (step - 1) / steps))
         for k, g in grad.items():
+            weights[k] *= 1 - speed * decay
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])
             weights[k] -= speed * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
@@ -338,13 +343,21 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, base_rate: float) -> tuple
     share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     importance = np.where(labels == 1, base_rate / share, (1 - base_rate) / (1 - share))
     x = np.stack([logits, np.ones_like(logits)], axis=1)
+
+    def loss(coef: np.ndarray) -> float:
+        z = x @ coef
+        return importance @ (np.logaddexp(0, z) - labels * z) + 0.025 * ((coef - [1.0, 0.0]) ** 2).sum()
+
     coef = np.array([0.5, 0.0])
     for _ in range(50):
         chance = _sigmoid(x @ coef)
         slope = (importance * (chance - labels)) @ x + 0.05 * (coef - [1.0, 0.0])
         curve = (x * (importance * chance * (1 - chance))[:, None]).T @ x + 0.05 * np.eye(2)
         change = np.linalg.solve(curve, slope)
-        coef -= np.clip(change, -1, 1)
+        # Where the curve is flat a full step overshoots.
+        while np.abs(change).max() > 1e-6 and loss(coef - change) > loss(coef):
+            change /= 2
+        coef -= change
         if np.abs(change).max() < 1e-6:
             break
     return float(max(coef[0], 1e-3)), float(coef[1])
