@@ -63,6 +63,15 @@ def test_rules_and_hosts(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()} == cases
 
 
+def test_signs_in_the_path_alone(spark):
+    # Addresses made up for the test.
+    cases = {"https://river.example.org/casino/free-slots": "block", "https://museum.example.net/en/viagra-pills.html": "block",
+             "https://river.example.org/history/paper-boats": "allow", "https://casino.example.net/science/physics.html": "block"}
+    judged = url_filter.judge(spark.createDataFrame([(u,) for u in cases], "url string"),
+                              url_filter.train(url_filter.starter_urls(spark)))
+    assert {r.url: r.verdict for r in judged.collect()} == cases
+
+
 def test_articles_without_their_surroundings():
     model = html_text.train(page_layouts.labelled_pages())
     held = [html_text.blocks_of(p) for p in page_layouts.labelled_pages(80, seed=77)]
