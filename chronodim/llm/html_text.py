@@ -13,7 +13,7 @@ sense; unclosed elements end with their parent.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -49,10 +49,15 @@ class _Element:
 
 
 class _Blocks(HTMLParser):
-    """Collects the leaf blocks of a page."""
+    """Collects the leaf blocks of a page.
 
-    def __init__(self):
+    With ``known``, only names that are among these features are kept, so that
+    long attributes cost nothing in the blocks below them.
+    """
+
+    def __init__(self, known: Container[str] | None = None):
         super().__init__(convert_charrefs=True)
+        self.known = known
         self.open: list[_Element] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -84,7 +89,9 @@ class _Blocks(HTMLParser):
         if tag in _REPEATING:
             self._close(tag)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "aria-label"))
-        words = frozenset(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named[:500]).lower()))
+        words = frozenset(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+        if self.known is not None:
+            words = frozenset(w for w in words if f"named {w}" in self.known)
         self.open.append(_Element(tag, words, any(k == LABEL for k, _ in attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -111,8 +118,8 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def blocks_of(html: str | None) -> list[Block]:
-    parser = _Blocks()
+def blocks_of(html: str | None, known: Container[str] | None = None) -> list[Block]:
+    parser = _Blocks(known)
     parser.feed(html or "")
     parser.close()
     parser.flush()
@@ -147,7 +154,7 @@ class ArticleModel:
         return path[::-1]
 
     def text(self, html: str | None) -> str:
-        blocks = blocks_of(html)
+        blocks = blocks_of(html, self.weights)
         return " ".join(b.text for b, state in zip(blocks, self.states(blocks)) if state)
 
 

@@ -82,3 +82,11 @@ def test_articles_without_their_surroundings():
     assert model.text(page) == "A & B One two three Four é."
     assert model.text(None) == model.text("") == model.text("<!-- only a note -->") == ""
     assert len(model.text(f"<article><h1>x</h1><p>{'word ' * 300_000}</p></article>")) == 1_500_001
+
+
+def test_names_after_long_class_lists_count():
+    model = html_text.train(page_layouts.labelled_pages())
+    story = "<p>The river rose in the night and the town was cut off until noon.</p>" * 3
+    page = "<div><h1>Flood</h1>{}</div><div {}id='comments'><p>I saw it too, and it was a long night.</p></div>"
+    short, long = (model.text(page.format(story, names)) for names in ("", f"class='{'qx-zv ' * 200}' "))
+    assert "river" in short and "I saw it" not in short and long == short
