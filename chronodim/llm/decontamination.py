@@ -10,7 +10,8 @@ are kept and verified by aligning the whole passage inside the band.
 Documents are read once, whole, and never shuffled.  The benchmark travels to
 the tasks in blocks of bounded size.  A null or empty document holds no
 passage.  Benchmark items with a null text or fewer than ``MIN_SIZE`` letters and
-digits are too short to prove a leak and are not searched.
+digits are too short to prove a leak and are not searched.  Items without an id
+are searched like all others and reported with a null id.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def align(passage: np.ndarray, region: np.ndarray, width: int, slack: int | None
 class Passages:
     """Benchmark passages with an index of their q-grams."""
 
-    ids: list[int]
+    ids: list[int | None]
     data: list[np.ndarray]
 
     def __post_init__(self):
@@ -105,7 +106,7 @@ class Passages:
 
     @classmethod
     def of(cls, ids: list, texts: list) -> Passages:
-        kept = [(int(i), np.frombuffer(d, np.uint8)) for i, t in zip(ids, texts) if len(d := lettered(t)) >= MIN_SIZE]
+        kept = [(None if i is None else int(i), np.frombuffer(d, np.uint8)) for i, t in zip(ids, texts) if len(d := lettered(t)) >= MIN_SIZE]
         return cls([i for i, _ in kept], [d for _, d in kept])
 
     def bands(self, data: bytes) -> np.ndarray:
@@ -131,10 +132,10 @@ class Passages:
         enough = both >= self.needed[owner]
         return np.stack([owner[enough], (half[enough] % (2 * span) - span) * (self.budget[owner[enough]] + 1)], axis=1)
 
-    def find(self, text: str | None) -> list[list[int]]:
+    def find(self, text: str | None) -> list[list[int | None]]:
         """[item id, first character, end, edits] of each passage found in ``text``."""
         data = lettered(text)
-        found: dict[tuple[int, int], list[int]] = {}
+        found: dict[tuple[int, int], list[int | None]] = {}
         letters = np.frombuffer(data, np.uint8)
         for item, diagonal in self.bands(data).tolist():
             passage, budget = self.data[item], int(self.budget[item])
@@ -154,13 +155,14 @@ class Passages:
         return _in_characters(text, list(found.values())) if found else []
 
 
-def _in_characters(text: str, found: list[list[int]]) -> list[list[int]]:
+def _in_characters(text: str, found: list[list[int | None]]) -> list[list[int | None]]:
     """Positions among letters and digits turned into positions in ``text``."""
     raw = np.frombuffer(_lower(text).encode("utf-8", "replace"), np.uint8)
     dropped = np.isin(raw, np.frombuffer(_DROPPED, np.uint8))
     kept = np.flatnonzero(~dropped)
     character = np.cumsum((raw & 0xC0) != 0x80) - 1
-    return sorted([item, int(character[kept[a]]), int(character[kept[b - 1]]) + 1, edits] for item, a, b, edits in found)
+    placed = [[item, int(character[kept[a]]), int(character[kept[b - 1]]) + 1, edits] for item, a, b, edits in found]
+    return sorted(placed, key=lambda f: (f[0] is not None, f[0] or 0, *f[1:]))
 
 
 def benchmark_blocks(benchmark: DataFrame, characters: int = BLOCK_CHARACTERS):
@@ -169,7 +171,7 @@ def benchmark_blocks(benchmark: DataFrame, characters: int = BLOCK_CHARACTERS):
     parts = -(-total // characters)
     for part in range(parts):
         block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = block.select(F.col("item_id").cast("long"), "text").where("item_id is not null").collect()
+        rows = block.select(F.col("item_id").cast("long"), "text").collect()
         yield Passages.of([r[0] for r in rows], [r[1] for r in rows])
 
 

@@ -62,3 +62,12 @@ def test_blocks_and_odd_rows(spark):
         assert got == [(0, 3, 0), (1, 2, 0), (1, 2, 0)]
     assert sorted(r.doc_id for r in dec.without_passages(docs, benchmark).collect()) == [3, 4]
     assert dec.contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_without_an_id_are_found(spark):
+    items = [passage(20) for _ in range(3)]
+    benchmark = spark.createDataFrame([(None, items[0]), (5, items[1]), (None, items[2])], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(items)), (2, items[0]), (3, passage(40))], "doc_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in dec.contaminated(docs, benchmark).collect()]
+    assert sorted(found, key=str) == [(1, 5), (1, None), (1, None), (2, None)]
+    assert [r.doc_id for r in dec.without_passages(docs, benchmark).collect()] == [3]
