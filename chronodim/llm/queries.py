@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronodim.llm import (decontamination, exact_dedup, html_text, language, lm_scoring, mixing, page_layouts, simhash,
-                           toxicity, url_filter, warc)
+from chronodim.llm import (centroids, decontamination, exact_dedup, fill_in_middle, html_text, language, lm_scoring,
+                           mixing, page_layouts, sharding, simhash, toxicity, url_filter, warc)
 from chronodim.llm.labels import held_out
 from chronodim.llm.staging import new_folder
 from chronodim.sources.tables import read_table
@@ -16,6 +16,9 @@ FINGERPRINT_BITS = 4
 SOURCE_SHARES = (1, 2, 3)
 # How strongly documents rated good (1) or poor (0) are preferred over the unrated.
 QUALITY_WEIGHTS = {1: 2.0, 0: 0.5}
+SHARDS = 8
+# Embeddings have so many components; they are clustered around so many centroids, moved so many times.
+COMPONENTS, CENTROIDS, ROUNDS = 64, 16, 3
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 # Reference statement of ``exact_duplicates``.
@@ -119,3 +122,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return (mixing.mix(docs, SOURCE_SHARES, quality_weights(spark, data_dir))
             .select("doc_id", "size", "source_size", "target", "taken", "source"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut between lines into a fill-in-the-middle example, with proof that the text can be restored."""
+    made = (read_table(spark, data_dir, "documents")
+            .select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")))
+    output, form = F.col("made.output"), F.col("made.form")
+    return made.select("doc_id", F.col("made.units").alias("n"), form.alias("form"), "made.prefix_chars", "made.middle_chars",
+                       F.sha2(output, 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(output, form), 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in equal shards that readers can skip by source, language and size."""
+    text = F.coalesce("text", F.lit(""))
+    docs = (read_table(spark, data_dir, "documents")
+            .select("doc_id", "source", "lang", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
+                    F.crc32(text.cast("binary")).alias("text_crc32")))
+    return (sharding.curve_shards(docs, ["source", "lang", "size"], SHARDS)
+            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard"), "curve"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centroid nearest to each embedding, after moving the centroids a few times."""
+    return centroids.cluster(read_table(spark, data_dir, "embeddings"), COMPONENTS, CENTROIDS, ROUNDS)
