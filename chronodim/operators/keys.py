@@ -22,12 +22,16 @@ BROADCAST_BYTES = 256 * 1024 * 1024
 ROW_BYTES, COLUMN_BYTES = 64, 16
 
 
-def table_size(df: DataFrame) -> tuple[int, int]:
-    """Rows of ``df``, and the bytes they take at most when broadcast; one pass."""
+def row_size(df: DataFrame) -> F.Column:
+    """Bytes that a row of ``df`` takes at most when broadcast."""
     texts = [F.coalesce(F.octet_length(f.name), F.lit(0)).cast("bigint") for f in df.schema.fields
              if isinstance(f.dataType, (T.StringType, T.BinaryType))]
-    each = reduce(add, texts, F.lit(ROW_BYTES + COLUMN_BYTES * len(df.columns)).cast("bigint"))
-    rows, size = df.agg(F.count(F.lit(1)), F.sum(each)).first()
+    return reduce(add, texts, F.lit(ROW_BYTES + COLUMN_BYTES * len(df.columns)).cast("bigint"))
+
+
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df``, and the bytes they take at most when broadcast; one pass."""
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(row_size(df))).first()
     return rows, size or 0
 
 

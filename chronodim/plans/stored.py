@@ -20,7 +20,7 @@ from chronodim.operators.keys import table_size
 from chronodim.plans.common import (PRODUCT_COLS_SQL, SQL_B, SQL_QUARANTINE, batch_rows,
                                     broadcast_size, smallest_batch)
 from chronodim.plans.history import ROLLBACK_TO
-from chronodim.sources.files import Workspace
+from chronodim.sources.files import Workspace, table_stamp
 from chronodim.sources.tables import (UPDATES, read_products, read_updates, require_schema,
                                       schema_mismatches, table_path)
 from chronodim.spec import PRODUCT_COLUMNS, PRODUCT_SCHEMA, PRODUCT_SPEC, UPDATE_SCHEMA
@@ -108,7 +108,8 @@ def merge_step(ws: Workspace, dimension: DataFrame, updates: DataFrame, batch_id
     write_table(ws, status.where(F.col("status") != ACCEPTED),
                 ws.path("quarantine", f"batch={batch_id}"))
     accepted = status.where(F.col("status") == ACCEPTED).select(*PRODUCT_COLUMNS)
-    merged = scd2.scd2_merge(dimension, accepted, PRODUCT_SPEC, bound, action_column="_action")
+    # The quarantine has just removed repeated keys known to the dimension.
+    merged = scd2.scd2_merge(dimension, accepted, PRODUCT_SPEC, bound, validate=False, action_column="_action")
     if ws.complete(final):
         # Published by an earlier attempt that stopped before recording it.
         changes = scd2.scd2_changes(dimension, accepted, PRODUCT_SPEC, bound)
@@ -145,6 +146,7 @@ def merge_job(spark: SparkSession, dimension_path: str, updates_path: str, batch
         raise ValueError("update batch does not match the dimension: " + "; ".join(problems))
     if batch_id is None:
         batch_id = smallest_batch(updates)
+    ws.made_from(f"batch-{batch_id}", dimension=table_stamp(spark, dimension_path), updates=table_stamp(spark, updates_path))
     done = ws.recorded().get(f"batch-{batch_id}")
     if done is None:
         final = ws.path("dimension", f"after-batch={batch_id}")
@@ -166,136 +168,6 @@ def scd2_merge_stored(spark: SparkSession, data_dir: str, batch_id: int | None =
     return result
 
 
-class LiveDimension:
-    """A dimension kept as an append-only part plus a live slice of current rows.
-
-    A merge changes only current keyed versions, so the starting table's
-    closed and keyless rows, and every row a batch closes, never change
-    again.  Each batch rewrites only the live slice.  Applied batches are
-    recorded in the workspace log with their position, so a new instance on
-    the same workspace resumes where the last run stopped.
-    """
-
-    def __init__(self, spark: SparkSession, dimension_path: str, ws: Workspace):
-        self.spark, self.ws = spark, ws
-        self.base = spark.read.parquet(dimension_path).select(*PRODUCT_COLUMNS)
-        self.base_keys = write_table(ws, self.base.select("id").where(F.col("id").isNotNull()).distinct(),
-                                     ws.path("base_keys"))
-
-    def entries(self) -> list[dict]:
-        """Recorded batches in the order they were applied."""
-        done = [v for k, v in self.ws.recorded().items() if k.startswith("batch-")]
-        return sorted(done, key=lambda v: v["position"])
-
-    def applied(self) -> set[int]:
-        return {e["batch_id"] for e in self.entries()}
-
-    def live(self, entries: list[dict] | None = None) -> DataFrame:
-        entries = self.entries() if entries is None else entries
-        if not entries:
-            return scd2.live_versions(self.base, PRODUCT_SPEC)
-        return self.spark.read.parquet(entries[-1]["live"]).select(*PRODUCT_COLUMNS)
-
-    def known(self, entries: list[dict] | None = None) -> DataFrame:
-        """Every key of the dimension as it stands."""
-        entries = self.entries() if entries is None else entries
-        keys = self.spark.read.parquet(self.base_keys)
-        return keys.unionByName(self.closed(entries).select("id")).unionByName(self.live(entries).select("id"))
-
-    def closed(self, entries: list[dict]) -> DataFrame:
-        """Rows closed by the applied batches: one scan, however many there are."""
-        if not entries:
-            return self.spark.createDataFrame([], PRODUCT_SCHEMA)
-        return self.spark.read.schema(PRODUCT_SCHEMA).parquet(*[e["closed"] for e in entries])
-
-    def apply(self, rows: DataFrame, batch_id: int) -> dict:
-        """Merge batch ``batch_id`` of ``rows`` and record it."""
-        entries = self.entries()
-        position = len(entries) + 1
-        entry = live_step(self.ws, self.live(entries), self.known(entries), rows, batch_id)
-        entry["position"] = position
-        self.ws.record(f"batch-{batch_id}", entry)
-        return entry
-
-    def table(self) -> DataFrame:
-        """The whole dimension: append-only rows plus the live slice."""
-        entries = self.entries()
-        return (scd2.frozen_versions(self.base, PRODUCT_SPEC)
-                .unionByName(self.closed(entries)).unionByName(self.live(entries)))
-
-
-def apply_batches(spark: SparkSession, dimension_path: str, updates_path: str, ws: Workspace,
-                  stop_after: int | None = None) -> DataFrame:
-    """Apply every waiting batch in ``batch_id`` order, each exactly once.
-
-    Each batch rewrites only the live slice of current rows (``LiveDimension``);
-    the history is never rewritten.  After each batch its outputs are stored
-    and the batch recorded; a run that stopped resumes with the next
-    unrecorded batch.  ``stop_after`` ends the run after that many newly
-    applied batches.
-    """
-    dimension = LiveDimension(spark, dimension_path, ws)
-    updates = spark.read.parquet(updates_path)
-    batch_ids = [r[0] for r in updates.select("batch_id").distinct().orderBy("batch_id").collect()]
-    done = dimension.applied()
-    applied = 0
-    for b in batch_ids:
-        if b in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        dimension.apply(updates, b)
-        applied += 1
-    return dimension.table()
-
-
-def live_step(ws: Workspace, live: DataFrame, known: DataFrame, updates: DataFrame, batch_id: int) -> dict:
-    """Merge one batch into the live slice; store the new live slice and the rows it closes."""
-    spark = live.sparkSession
-    raw = batch_rows(updates, batch_id)
-    batch_count, bound = table_size(raw)
-    status_path = write_table(ws, quarantine_updates(raw, known, PRODUCT_SPEC, bound),
-                              ws.path("status", f"batch={batch_id}"))
-    status = spark.read.parquet(status_path)
-    write_table(ws, status.where(F.col("status") != ACCEPTED), ws.path("quarantine", f"batch={batch_id}"))
-    accepted = status.where(F.col("status") == ACCEPTED).select(*PRODUCT_COLUMNS)
-    # The quarantine has just removed repeated keys known to the dimension,
-    # so the merge's own check for them would only scan the keys again.
-    merged = scd2.scd2_merge(live, accepted, PRODUCT_SPEC, bound, validate=False,
-                             action_column="_action", known=known)
-    is_live = F.coalesce(F.col("isCurrent"), F.lit(False)) & F.col("id").isNotNull()
-    step = ws.path("step", f"batch={batch_id}")
-    if ws.complete(step):
-        # Published by an earlier attempt that stopped before recording it.
-        counts = {r["_action"]: r["count"] for r in merged.groupBy("_action").count().collect()}
-    else:
-        # One pass writes both slices and counts the merge's actions.
-        seen = Observation(f"live-{batch_id}")
-        observed = merged.observe(seen, *[F.count_if(F.col("_action") == a).alias(a)
-                                          for a in ("close", "insert_version", "insert_new")])
-        write_table(ws, observed.withColumn("slice", F.when(is_live, "live").otherwise("closed"))
-                    .drop("_action"), step, partition_by=["slice"])
-        counts = seen.get
-    for part in ("live", "closed"):
-        if not ws.files.exists(f"{step}/slice={part}"):
-            write_table(ws, spark.createDataFrame([], PRODUCT_SCHEMA), f"{step}/slice={part}")
-    entry = {"batch_id": batch_id, "batch_rows": batch_count, "changed": counts.get("insert_version", 0),
-             "new": counts.get("insert_new", 0), "closed_count": counts.get("close", 0),
-             "live": f"{step}/slice=live", "closed": f"{step}/slice=closed"}
-    log.info("applied batch %s: %s", batch_id, entry)
-    return entry
-
-
-def scd2_apply_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The dimension after applying every waiting batch in batch_id order.
-
-    A rerun with the same ``output`` folder resumes with the next unapplied batch.
-    """
-    ws = Workspace(spark, "apply", output)
-    return apply_batches(spark, f"{data_dir.rstrip('/')}/products.parquet",
-                         f"{data_dir.rstrip('/')}/product_updates.parquet", ws)
-
-
 def scd2_apply_backdated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dimension after applying all waiting updates at their true start times.
 
@@ -304,6 +176,8 @@ def scd2_apply_backdated(spark: SparkSession, data_dir: str, output: str | None
     new dimension are stored under ``output``; a rerun completes what is missing.
     """
     ws = Workspace(spark, "backdated", output)
+    ws.made_from("products", products=table_stamp(spark, table_path(data_dir, "products")),
+                 updates=table_stamp(spark, table_path(data_dir, UPDATES)))
     products, updates = read_products(spark, data_dir).select(*PRODUCT_COLUMNS), read_updates(spark, data_dir)
     status = spark.read.parquet(write_table(
         ws, quarantine_updates(updates, products, PRODUCT_SPEC, broadcast_size(updates)), ws.path("status")))
@@ -411,6 +285,7 @@ def optimize_table(spark: SparkSession, data_dir: str, max_rows_per_file: int =
                    output: str | None = None) -> DataFrame:
     """Write the dimension clustered by id into capped files under ``output``; the source stays as it is."""
     ws = Workspace(spark, "optimize", output)
+    ws.made_from("products", source=table_stamp(spark, table_path(data_dir, "products")), max_rows_per_file=max_rows_per_file)
     rows = clustered(read_products(spark, data_dir).select(*PRODUCT_COLUMNS), max_rows_per_file)
     return spark.read.parquet(write_table(ws, rows, ws.path("products"), max_rows_per_file=max_rows_per_file))
 
@@ -423,6 +298,7 @@ def optimize_to(spark: SparkSession, source: str, output: str | None = None, key
     with the same ``output`` finds it or writes it anew.
     """
     ws = Workspace(spark, "optimize", output)
+    ws.made_from("table", source=table_stamp(spark, source), key=key, max_rows_per_file=max_rows_per_file)
     rows = spark.read.parquet(source)
     spread = F.xxhash64(*[c for c in rows.columns if c != key])
     laid_out = clustered(rows, max_rows_per_file, key, spread)
@@ -462,6 +338,7 @@ def archive_closed_versions(spark: SparkSession, data_dir: str, until: str = ARC
     ws = Workspace(spark, "archive", output)
     placed = history.placed_versions(read_products(spark, data_dir), ts_lit(until))
     folder = ws.path(f"until={to_micros(until)}")
+    ws.made_from(f"until={to_micros(until)}", products=table_stamp(spark, table_path(data_dir, "products")))
     return (spark.read.schema(placed.schema).parquet(write_table(ws, placed, folder, partition_by=["place"])))
 
 

@@ -11,6 +11,7 @@ import json
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from chronodim.config import checkpoint_root
 
@@ -88,6 +89,20 @@ def _plain(path: str) -> str:
     return path
 
 
+def table_stamp(spark: SparkSession, path: str) -> str:
+    """A mark of the files of the table at ``path``: another one once a file is added, removed or rewritten.
+
+    Spark lists the files and reads none of them.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files, mark = listing.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{files} files, {mark}"
+
+
+class InputChanged(ValueError):
+    """Results in a folder were made from other inputs than the ones given now."""
+
+
 class Workspace:
     """A folder this run creates for a stored job, and the only place it may delete.
 
@@ -152,17 +167,29 @@ class Workspace:
         """True for a folder whose writer finished, by the marker Spark writes last."""
         return self.files.exists(f"{path.rstrip('/')}/_SUCCESS")
 
-    def record(self, name: str, payload: dict) -> None:
+    def made_from(self, name: str, **inputs) -> None:
+        """Remember what the results ``name`` are made from; refuse to go on with them from other inputs.
+
+        Finished steps are kept when a job runs again, which is right only for the same inputs.
+        """
+        known = self.recorded("_inputs").get(name)
+        if known is None:
+            self.record(name, inputs, "_inputs")
+        elif known != inputs:
+            changed = sorted(k for k in {*known, *inputs} if known.get(k) != inputs.get(k))
+            raise InputChanged(f"{self.root} holds {name} made from other inputs ({', '.join(changed)}); use a new folder")
+
+    def record(self, name: str, payload: dict, log: str = "_log") -> None:
         """Durably record a finished step as a small JSON marker (written last)."""
-        marker = self.path("_log", f"{name}.json")
-        tmp = self.path("_log", f".{name}-{uuid.uuid4().hex}.tmp")
-        self.files.mkdirs(self.path("_log"))
+        marker = self.path(log, f"{name}.json")
+        tmp = self.path(log, f".{name}-{uuid.uuid4().hex}.tmp")
+        self.files.mkdirs(self.path(log))
         self.files.write_text(tmp, json.dumps(payload, sort_keys=True, default=str))
         self.files.rename(tmp, marker)
 
-    def recorded(self) -> dict[str, dict]:
+    def recorded(self, log: str = "_log") -> dict[str, dict]:
         out = {}
-        for path in self.files.children(self.path("_log")):
+        for path in self.files.children(self.path(log)):
             name = path.rsplit("/", 1)[-1]
             if name.endswith(".json") and not name.startswith("."):
                 out[name[:-5]] = json.loads(self.files.read_text(path))

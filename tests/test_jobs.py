@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from chronodim.operators import scd2
 from chronodim.operators.batches import accepted_updates
-from chronodim.plans import stored
-from chronodim.sources.files import Workspace
+from chronodim.plans import live, stored
+from chronodim.sources.files import InputChanged, Workspace
 from chronodim.sources.tables import read_products, read_updates, table_path
 from chronodim.spec import PRODUCT_COLUMNS, PRODUCT_SPEC
 from tests.support import data_dir, spark_rows
@@ -32,38 +32,75 @@ def test_apply_batches_resumes_to_the_same_rows(spark):
     folder = data_dir("sf0.001")
     products, updates = table_path(folder, "products"), table_path(folder, "product_updates")
     ws = Workspace(spark, "test-apply")
-    partial = stored.apply_batches(spark, products, updates, ws, stop_after=2)
+    partial = live.apply_batches(spark, products, updates, ws, stop_after=2)
     assert len(ws.recorded()) == 2
     resumed = Workspace(spark, "test-apply", root=ws.root)
-    final = stored.apply_batches(spark, products, updates, resumed)
+    final = live.apply_batches(spark, products, updates, resumed)
     assert len(resumed.recorded()) == 4
     expected = rows(sequential(spark, folder))
     assert rows(final) == expected
     assert rows(partial) != expected
-    again = stored.apply_batches(spark, products, updates, resumed)
+    again = live.apply_batches(spark, products, updates, resumed)
     assert rows(again) == expected
 
 
 def test_named_jobs_resume_in_a_given_folder(spark, scratch):
     folder = data_dir("sf0.001")
     output = f"{scratch}/lake/products"
-    stored.apply_batches(spark, table_path(folder, "products"), table_path(folder, "product_updates"),
+    live.apply_batches(spark, table_path(folder, "products"), table_path(folder, "product_updates"),
                          Workspace(spark, "test", output), stop_after=1)
     first = Workspace(spark, "test", output).recorded()
-    resumed = stored.scd2_apply_batches(spark, folder, output)
+    resumed = live.scd2_apply_batches(spark, folder, output)
     steps = Workspace(spark, "test", output).recorded()
     assert len(first) == 1 and len(steps) == 4
     assert first.items() <= steps.items()
     assert rows(resumed) == rows(sequential(spark, folder))
 
 
-def test_step_stored_but_not_recorded_keeps_its_counts(spark):
+def test_step_stored_but_not_recorded_keeps_its_counts(spark, monkeypatch):
     folder = data_dir("sf0.001")
-    updates = read_updates(spark, folder)
     ws = Workspace(spark, "test-counts")
-    dimension = stored.LiveDimension(spark, table_path(folder, "products"), ws)
-    live, known = dimension.live([]), dimension.known([])
-    assert stored.live_step(ws, live, known, updates, 1) == stored.live_step(ws, live, known, updates, 1)
+    dimension = live.LiveDimension(spark, table_path(folder, "products"), ws)
+    monkeypatch.setattr(ws, "record", lambda name, payload: None)
+    first = dimension.apply(read_updates(spark, folder), 1)
+    assert first["new"] and dimension.apply(read_updates(spark, folder), 1) == first
+
+
+@pytest.mark.parametrize("most_runs", [1, 2, 3])
+def test_merged_runs_keep_the_rows(spark, most_runs):
+    folder = data_dir("odd")
+    ws = Workspace(spark, "test-runs")
+    dimension, updates = live.LiveDimension(spark, table_path(folder, "products"), ws, most_runs), read_updates(spark, folder)
+    for b in sorted(r[0] for r in updates.select("batch_id").distinct().collect()):
+        entry = dimension.apply(updates, b)
+        assert len(entry["runs"]) <= most_runs
+    assert rows(dimension.table()) == rows(sequential(spark, folder))
+
+
+def test_a_batch_writes_its_own_keys_only(spark):
+    folder = data_dir("sf0.001")
+    ws = Workspace(spark, "test-written")
+    dimension, updates = live.LiveDimension(spark, table_path(folder, "products"), ws), read_updates(spark, folder)
+    entry = dimension.apply(updates, 1)
+    written = spark.read.parquet(ws.path("runs", f"run={entry['run']}"))
+    keys = {r[0] for r in updates.where("batch_id = 1").select("id").collect()}
+    assert {r[0] for r in written.select("id").collect()} <= keys
+
+
+def test_results_of_an_older_source_are_refused(spark, scratch):
+    folder, changed = data_dir("sf0.001"), f"{scratch}/tables"
+    for name in ("products", "product_updates"):
+        spark.read.parquet(table_path(folder, name)).write.parquet(table_path(changed, name))
+    jobs = {"optimize": lambda out: stored.optimize_to(spark, table_path(changed, "products"), out),
+            "merge": lambda out: stored.scd2_merge_stored(spark, changed, output=out),
+            "apply": lambda out: live.scd2_apply_batches(spark, changed, out)}
+    first = {name: job(f"{scratch}/{name}").count() for name, job in jobs.items()}
+    assert {name: job(f"{scratch}/{name}").count() for name, job in jobs.items()} == first
+    read_products(spark, folder).limit(3).write.mode("append").parquet(table_path(changed, "products"))
+    for name, job in jobs.items():
+        with pytest.raises(InputChanged, match="other inputs"):
+            job(f"{scratch}/{name}")
+        assert job(f"{scratch}/{name}-new").count() >= first[name] + 3 - (name == "optimize")
 
 
 def test_stored_merge_rerun_is_idempotent(spark):
