@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from chronodim.functions.time import MICROS_PER_HOUR
 from chronodim.operators.keys import fits_broadcast, keys_in_table
+from chronodim.operators.ordered import first_after, next_greater, with_chunks
 from chronodim.spec import PRODUCT_SPEC, Scd2Spec
 
 ACCEPTED = "accepted"
@@ -59,7 +60,7 @@ def known_updates(updates: DataFrame, target: DataFrame, spec: Scd2Spec = PRODUC
     One pass over the target's keys answers both questions, so a merge need not read them again.
     """
     rows = collapse_repeats(updates, spec)
-    known = keys_in_table(target, rows, spec.key, bound).withColumn("known", F.lit(True))
+    known = keys_in_table(target, updates, spec.key, bound).withColumn("known", F.lit(True))
     per_key = versions_per_key(rows.where(F.col(spec.key).isNotNull()), spec).join(known, spec.key)
     joined = rows.join(F.broadcast(per_key) if fits_broadcast(bound) else per_key, [spec.batch, spec.key], "left")
     return joined.select(*spec.update_columns, _status(spec, F.col("versions") >= 2).alias("status"),
@@ -204,19 +205,32 @@ def apply_lag(updates: DataFrame, allowance_us: int, spec: Scd2Spec = PRODUCT_SP
 
     A batch opens with its first row and is applied by the first row of any
     batch that arrives more than the allowance later; NULL if there is none.
-    Arrivals are counted between the batches' deadlines, so rows never meet
-    batches one by one.
     """
-    loaded, deadline = F.unix_micros(F.col(spec.loaded)), F.col("_opened") + F.lit(allowance_us)
-    opened = updates.groupBy(spec.batch).agg(F.min(loaded).alias("_opened")).withColumn("_deadline", deadline)
-    deadlines = opened.agg(F.array_sort(F.collect_set("_deadline")).alias("_deadlines"))
-    passed = F.size(F.filter("_deadlines", lambda d: d < F.col("_loaded")))
-    arrivals = (updates.select(loaded.alias("_loaded")).distinct().join(F.broadcast(deadlines))
-                .groupBy(passed.alias("_passed")).agg(F.min("_loaded").alias("_first")))
-    # As many rows as there are batches, and one more.
-    after = opened.join(F.broadcast(deadlines)).withColumn("_place", F.array_position("_deadlines", F.col("_deadline")))
-    applied = (after.join(F.broadcast(arrivals), F.col("_passed") >= F.col("_place"), "left")
-               .groupBy(spec.batch, "_opened").agg(F.min("_first").alias("_applied")))
+    loaded = F.unix_micros(F.col(spec.loaded))
+    opened = updates.groupBy(spec.batch).agg(F.min(loaded).alias("_opened"))
+    times = updates.select(loaded.alias("_loaded")).distinct()
+    applied = first_after(times, opened.withColumn("_deadline", F.col("_opened") + F.lit(allowance_us)), "_loaded", "_deadline", "_applied")
     return applied.select(spec.batch, F.timestamp_micros("_opened").alias("opened_at"),
                           F.timestamp_micros("_applied").alias("applied_at"),
                           F.floor((F.col("_applied") - F.col("_opened")) / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))
+
+
+def quiet_batches(arrivals: DataFrame, times: DataFrame, silence_us: int, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
+    """Batches that got no row for ``silence_us`` microseconds, and when that was known.
+
+    ``arrivals`` holds the number of ``rows`` of each batch and arrival time, and
+    ``times`` (column ``_loaded``, microseconds) the arrivals that can end the wait.  A batch is
+    quiet from the first row that none follows in time, and is reported by the next
+    arrival of any batch after the silence; without one it has no row here.
+    """
+    chunked, split = with_chunks(arrivals, spec.batch, spec.loaded)
+    following = next_greater(chunked, spec.batch, split=split)
+    silent = F.col("_next_us").isNull() | (F.col("_next_us") - F.col("_us") > silence_us)
+    last = following.where(silent).groupBy(spec.batch).agg(F.min("_us").alias("_last"))
+    reported = first_after(times, last.withColumn("_end", F.col("_last") + F.lit(silence_us)), "_loaded", "_end", "_reported")
+    known = reported.where(F.col("_reported").isNotNull())
+    # One row for each batch.
+    return (arrivals.join(F.broadcast(known), spec.batch).where(F.unix_micros(spec.loaded) <= F.col("_last"))
+            .groupBy(spec.batch, "_last", "_reported").agg(F.sum("rows").alias("rows"))
+            .select(spec.batch, F.timestamp_micros("_last").alias("last_row_at"),
+                    F.timestamp_micros("_reported").alias("reported_at"), "rows"))

@@ -209,3 +209,16 @@ def combine_columns(combine, a: F.Column, b: F.Column) -> F.Column:
     if combine is F.min:
         return F.least(a, b)
     raise ValueError("only sum, max and min prefixes are supported")
+
+
+def first_after(times: DataFrame, moments: DataFrame, time: str, moment: str, name: str = "_next") -> DataFrame:
+    """Add to ``moments`` the earliest of ``times`` that is later than ``moment``; NULL if there is none.
+
+    Both columns are numbers.  Times and moments are ordered together in one pass
+    over ranges, latest first, so no moment is compared with all times.
+    """
+    marks = moments.select("*", (-F.col(moment)).alias("_back"), F.lit(0).alias("_kind"))
+    points = times.select((-F.col(time)).alias("_back"), F.lit(1).alias("_kind"), F.col(time).cast("bigint").alias("_time"))
+    both = marks.unionByName(points, allowMissingColumns=True)
+    return (prefix_sums(both, ["_back", "_kind"], ["_time"], combine=F.min).where(F.col("_kind") == 0)
+            .select(*moments.columns, F.col("_before__time").alias(name)))

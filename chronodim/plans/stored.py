@@ -20,6 +20,7 @@ from chronodim.operators.keys import table_size
 from chronodim.plans.common import (PRODUCT_COLS_SQL, SQL_B, SQL_QUARANTINE, batch_rows,
                                     broadcast_size, smallest_batch)
 from chronodim.plans.history import ROLLBACK_TO
+from chronodim.sources.bucketed import store_bucketed
 from chronodim.sources.files import Workspace, table_stamp
 from chronodim.sources.tables import (UPDATES, read_products, read_updates, require_schema,
                                       schema_mismatches, table_path)
@@ -187,6 +188,37 @@ def scd2_apply_backdated(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(write_table(ws, backdated.with_inserts(products, inserted), ws.path("products")))
 
 
+def bucketed_merge(dimension: DataFrame, ws: Workspace, buckets: int = 64):
+    """Store ``dimension`` for merges with large batches; returns a function that merges an accepted batch.
+
+    Current rows, and the list of all keys, are bucketed and sorted by key.  A
+    batch is shuffled into the same buckets and meets both in merge joins, so no
+    row of the dimension is shuffled, in this merge or a later one.  Closed versions
+    aren't bucketed: no merge looks at them, and a hot key has most of its rows there.
+    """
+    cols = PRODUCT_SPEC.row_columns
+    live = store_bucketed(scd2.live_versions(dimension.select(*cols)), ws.path("live"), "id", buckets)
+    keys = dimension.select("id").where(F.col("id").isNotNull()).distinct()
+    known = store_bucketed(keys, ws.path("keys"), "id", buckets)
+    frozen = scd2.frozen_versions(dimension.select(*cols))
+
+    def merge(batch: DataFrame) -> DataFrame:
+        return frozen.unionByName(scd2.scd2_merge(live, batch, PRODUCT_SPEC, validate=False, known=known))
+
+    return merge
+
+
+def scd2_merge_bucketed(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Merge batch B into a dimension whose current rows are bucketed by id, without shuffling these."""
+    products, updates = read_products(spark, data_dir), read_updates(spark, data_dir)
+    raw = batch_rows(updates, smallest_batch(updates) if batch_id is None else batch_id)
+    ws = Workspace(spark, "bucketed-merge")
+    merge = bucketed_merge(products, ws)
+    status = quarantine_updates(raw, products, PRODUCT_SPEC, broadcast_size(raw))
+    accepted = spark.read.parquet(write_table(ws, status.where(F.col("status") == ACCEPTED), ws.path("accepted")))
+    return merge(accepted)
+
+
 # Partitions of the key-partitioned layout used by partition-scoped merges,
 # and the tasks that write each of them, so that a hot key is written by several.
 KEY_PARTITIONS = 16

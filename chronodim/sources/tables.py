@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from chronodim.spec import PRODUCT_SCHEMA
 
 PRODUCTS = "products"
 UPDATES = "product_updates"
@@ -87,3 +88,16 @@ def register_views(spark: SparkSession, data_dir: str,
     """Expose the tables of ``data_dir`` to SQL callers as temporary views."""
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def register_functions(spark: SparkSession, data_dir: str) -> None:
+    """Let SQL callers ask for the dimension as of a time: ``SELECT * FROM products_as_of(TIMESTAMP '2025-01-01')``.
+
+    Gives the versions valid at that time.  The function is expanded into the
+    caller's query, so its filters and the columns it needs reach the Parquet scan.
+    """
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PRODUCT_SCHEMA.fields)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION products_as_of(at TIMESTAMP) RETURNS TABLE ({columns}) RETURN
+        SELECT {", ".join(f.name for f in PRODUCT_SCHEMA.fields)} FROM parquet.`{table_path(data_dir, PRODUCTS)}`
+        WHERE effStartDate <= products_as_of.at AND (effEndDate IS NULL OR effEndDate > products_as_of.at)""")

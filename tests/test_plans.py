@@ -97,3 +97,30 @@ def test_shuffle_merge_shuffles_only_current_rows(spark):
                     full_scans_shuffled += 1
                     assert "EqualTo(isCurrent,true)" in inner, inner
     assert full_scans_shuffled >= 1
+
+
+def test_bucketed_merge_shuffles_only_the_batch(spark):
+    from chronodim.operators.batches import accepted_updates
+    from chronodim.plans import stored
+    from chronodim.sources.files import Workspace
+    from chronodim.sources.tables import read_products
+    from chronodim.spec import PRODUCT_SPEC
+
+    folder = data_dir("sf0.001")
+    products = read_products(spark, folder)
+    batch = accepted_updates(read_updates(spark, folder).where("batch_id = 1"), products, PRODUCT_SPEC)
+    merge_into = stored.bucketed_merge(products, Workspace(spark, "test-bucketed"), buckets=16)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        lines = plan_lines(merge_into(spark.createDataFrame(batch.collect(), batch.schema)))
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    text = "\n".join(lines)
+    assert text.count("Bucketed: true") >= 2 and "SortMergeJoin" in text
+    for i, line in enumerate(lines):
+        if any(s in line for s in SHUFFLES):
+            assert "bucketed_" not in "\n".join(below(lines, i)), line

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chronodim.plans import history
+from chronodim.sources import tables
 from chronodim.sources.files import Workspace
 from chronodim.sources.tables import (read_products, register_views, require_schema, schema_mismatches,
                                       with_data_file)
@@ -46,3 +48,14 @@ def test_incomplete_folder_is_written_anew(spark):
     assert spark.read.parquet(final).count() == 10
     write_table(ws, spark.range(99), final)
     assert spark.read.parquet(final).count() == 10
+
+
+def test_dimension_as_of_a_time_from_sql(spark):
+    folder = data_dir("sf0.001")
+    tables.register_functions(spark, folder)
+    found = spark.sql("SELECT id, price FROM products_as_of(TIMESTAMP '2025-01-01 00:00:00') WHERE color = 'red'")
+    expected = history.snapshot_as_of(spark, folder, "2025-01-01T00:00:00Z").where("color = 'red'").select("id", "price")
+    assert found.count() and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "IsNotNull(color)" in pushed and "LessThanOrEqual(effStartDate" in pushed and "description" not in plan
