@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronodim.functions.draws import BRANDS, CATEGORIES
-from chronodim.operators import clustering, propensity, scd2, stats
+from chronodim.operators import clustering, overlap, propensity, scd2, stats
 from chronodim.plans.common import SQL_QUARANTINE, broadcast_size, sql_changed
 from chronodim.plans.merge import load_batch
 from chronodim.sources.files import Workspace
@@ -140,3 +140,22 @@ def multi_column_clustering(spark: SparkSession, data_dir: str, max_rows_per_fil
      .repartitionByRange(parts, "_z", "id", "effStartDate").sortWithinPartitions("_z", "id")
      .drop("_z").write.option("maxRecordsPerFile", max_rows_per_file).parquet(table))
     return clustering.file_column_ranges(spark.read.parquet(table), ["id", "category"])
+
+
+def file_summaries(history: DataFrame, ws: Workspace) -> DataFrame:
+    """One summary of the keys of each data file, kept in ``ws``; only files that have none yet are read."""
+    folder = ws.path("file_summaries")
+    if ws.files.exists(folder):
+        known = history.sparkSession.read.parquet(folder).select("data_file")
+        history = history.join(F.broadcast(known), "data_file", "left_anti")
+    overlap.key_summaries(history, "data_file").write.mode("append").parquet(folder)
+    return overlap.combined_summaries(history.sparkSession.read.parquet(folder), "data_file")
+
+
+def approx_batch_file_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How many products of each batch every data file holds, estimated from summaries.
+
+    The files' summaries stay in ``output``, so a later batch is planned without reading the dimension.
+    """
+    files = file_summaries(read_products(spark, data_dir), Workspace(spark, "file-summaries", output))
+    return overlap.shared_keys(overlap.key_summaries(read_updates(spark, data_dir), "batch_id"), files)

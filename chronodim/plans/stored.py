@@ -9,12 +9,15 @@ workspace's log, which is what makes reruns skip work already done.
 from __future__ import annotations
 
 import logging
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chronodim.functions.time import sql_ts, to_micros, ts_lit
-from chronodim.operators import backdated, history, layout, scd2
+from chronodim.operators import backdated, compare_tables, history, layout, scd2
+from chronodim.operators import recluster as recluster_files
 from chronodim.operators.batches import ACCEPTED, quarantine_updates
 from chronodim.operators.keys import table_size
 from chronodim.plans.common import (PRODUCT_COLS_SQL, SQL_B, SQL_QUARANTINE, batch_rows,
@@ -346,6 +349,55 @@ def optimize_to_new_location(spark: SparkSession, data_dir: str, output: str | N
     return optimize_to(spark, table_path(data_dir, UPDATES), output, max_rows_per_file=max_rows_per_file)
 
 
+def recluster(spark: SparkSession, table: str, ws: Workspace, most_overlaps: int = 4,
+              max_rows_per_file: int = 2_000_000) -> str | None:
+    """Rewrite the files of ``table`` whose key ranges overlap too deeply; returns the new ``data_file``, if any.
+
+    ``table`` is partitioned by ``data_file``.  Their rows are written to new files,
+    clustered by key, which readers see once they are complete.  Only then are the
+    old files taken out of the table: deleted if this job made them, otherwise set aside next to it.
+    """
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(table).drop("data_file").schema.fields]
+    stored = spark.read.schema(", ".join([*columns, "data_file string"])).parquet(table)
+    replaced = [r[0] for r in recluster_files.files_to_rewrite(stored, most_overlaps).collect()]
+    if not replaced:
+        return None
+    names = spark.createDataFrame([(name,) for name in replaced], "data_file string")
+    rows = stored.join(F.broadcast(names), "data_file", "left_semi").drop("data_file")
+    fresh = f"clustered-{uuid.uuid4().hex}"
+    staging = ws.new_staging("recluster")
+    clustered(rows, max_rows_per_file).write.option("maxRecordsPerFile", max_rows_per_file).parquet(staging)
+    folders = {unquote(f.rstrip("/").rsplit("data_file=", 1)[-1]): f for f in ws.files.children(table) if "data_file=" in f}
+    aside = f"{table.rstrip('/')}_replaced-{uuid.uuid4().hex}"
+    ws.files.mkdirs(aside)
+    if ws.owns(table):
+        ws.made(aside)
+    ws.commit(staging, f"{table.rstrip('/')}/data_file={fresh}")
+    for name in replaced:
+        ws.files.rename(folders[name], f"{aside}/{folders[name].rstrip('/').rsplit('/', 1)[-1]}")
+    if ws.owns(aside):
+        ws.remove(aside)
+    spark.catalog.refreshByPath(table)
+    return fresh
+
+
+def recluster_overlaps(spark: SparkSession, data_dir: str, most_overlaps: int = 4) -> DataFrame:
+    """The dimension after rewriting only files that overlap too deeply, and the file of each row that stayed."""
+    ws = Workspace(spark, "recluster")
+    table = ws.path("products")
+    products = read_products(spark, data_dir).select(*PRODUCT_COLUMNS, "data_file")
+    products.write.partitionBy("data_file").parquet(table)
+    fresh = recluster(spark, table, ws, most_overlaps)
+    kept = F.nullif("data_file", F.lit(fresh))
+    rows = spark.read.schema(products.schema).parquet(table)
+    return rows.select(*PRODUCT_COLUMNS, kept.alias("kept_file"))
+
+
+def compare_stored(spark: SparkSession, source: str, target: str, key: str = "id") -> DataFrame:
+    """Rows that the tables at two locations hold a different number of times; none if ``target`` is a complete copy."""
+    return compare_tables.differences(spark.read.parquet(source), spark.read.parquet(target), key)
+
+
 # Versions that ended by this time are archived (UTC).
 ARCHIVE_UNTIL = "2025-07-01T00:00:00+00:00"
 
