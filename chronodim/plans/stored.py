@@ -77,9 +77,9 @@ def copy_table_to(spark: SparkSession, source: str, target: str, ws: Workspace)
     return spark.read.parquet(target)
 
 
-def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the whole dimension, closed versions included, into a new table location."""
-    ws = Workspace(spark, "copy")
+def copy_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append the whole dimension, closed versions included, to the table ``products`` in ``output``."""
+    ws = Workspace(spark, "copy", output)
     return copy_table_to(spark, f"{data_dir.rstrip('/')}/products.parquet", ws.path("products"), ws)
 
 
@@ -298,24 +298,38 @@ def clustered(rows: DataFrame, max_rows_per_file: int, key: str = "id",
     return rows.repartitionByRange(parts, key, order).sortWithinPartitions(key, order)
 
 
-def optimize_in_place(spark: SparkSession, table: str, ws: Workspace, max_rows_per_file: int = 2_000_000) -> None:
-    """Cluster ``table`` by key into files of at most ``max_rows_per_file`` rows.
+def put_in_place(spark: SparkSession, rows: DataFrame, table: str, ws: Workspace, max_rows_per_file: int = 0) -> None:
+    """Give ``table`` the contents ``rows``, which may be read from it.
 
-    The new files are written to a folder of their own, which then takes the
-    table's place as a whole, so no reader or rerun ever sees a row twice.  The
-    superseded files are removed afterwards (retention zero); ``table`` must
-    belong to ``ws``.
+    They are written to a folder of their own, which then takes the table's place
+    as a whole, so no reader or rerun ever sees a row twice.  The earlier contents are
+    deleted if this job made the table, and otherwise stay next to it under another name.
     """
-    if not ws.owns(table):
-        raise PermissionError(f"{table} was not created by this job")
-    staging = ws.new_staging("optimize")
-    (clustered(spark.read.parquet(table), max_rows_per_file)
-     .write.option("maxRecordsPerFile", max_rows_per_file).parquet(staging))
-    ws.remove(ws.commit(staging, table))
+    staging = ws.new_staging("contents")
+    rows.write.option("maxRecordsPerFile", max_rows_per_file).parquet(staging)
+    aside = ws.commit(staging, table)
+    if aside and ws.owns(aside):
+        ws.remove(aside)
+    elif aside:
+        log.info("the earlier contents of %s are in %s", table, aside)
     # Other readers of this session may still remember the old files.
     spark.catalog.refreshByPath(table)
 
 
+def optimize_in_place(spark: SparkSession, table: str, ws: Workspace, max_rows_per_file: int = 2_000_000) -> None:
+    """Cluster ``table`` by key into files of at most ``max_rows_per_file`` rows."""
+    ws.restore(table)
+    put_in_place(spark, clustered(spark.read.parquet(table), max_rows_per_file), table, ws, max_rows_per_file)
+
+
+def merge_in_place(spark: SparkSession, table: str, batch: DataFrame, ws: Workspace) -> None:
+    """Merge ``batch`` into the dimension ``table``; nothing changes if it is rejected."""
+    ws.restore(table)
+    dimension = spark.read.parquet(table)
+    require_schema(batch, dimension.select(*PRODUCT_COLUMNS).schema, "update batch")
+    put_in_place(spark, scd2.scd2_merge(dimension, batch, PRODUCT_SPEC, table_size(batch)[1]), table, ws)
+
+
 def optimize_table(spark: SparkSession, data_dir: str, max_rows_per_file: int = 20_000,
                    output: str | None = None) -> DataFrame:
     """Write the dimension clustered by id into capped files under ``output``; the source stays as it is."""
@@ -426,9 +440,10 @@ def archive_closed_versions(spark: SparkSession, data_dir: str, until: str = ARC
     return (spark.read.schema(placed.schema).parquet(write_table(ws, placed, folder, partition_by=["place"])))
 
 
-def rollback_to_time(spark: SparkSession, data_dir: str, at: str = ROLLBACK_TO) -> DataFrame:
-    """Store the dimension as it stood right after ``at`` in a new location; read it back."""
-    ws = Workspace(spark, "rollback")
+def rollback_to_time(spark: SparkSession, data_dir: str, at: str = ROLLBACK_TO, output: str | None = None) -> DataFrame:
+    """Store the dimension as it stood right after ``at`` under ``output``; read it back."""
+    ws = Workspace(spark, "rollback", output)
+    ws.made_from("products", products=table_stamp(spark, table_path(data_dir, "products")), at=at)
     restored = history.rollback(read_products(spark, data_dir), ts_lit(at))
     return spark.read.parquet(write_table(ws, restored, ws.path("products")))
 

@@ -8,6 +8,7 @@ during the same run, never a path handed in by a caller or found in data.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -156,13 +157,21 @@ class Workspace:
         self.files.mkdirs(parent)
         aside = None
         if self.files.exists(final):
-            aside = f"{parent}/_replaced-{name}-{uuid.uuid4().hex}"
+            aside = f"{parent}/_replaced-{name}-{time.time_ns()}"
             if self.owns(final):
                 self.made(aside)
             self.files.rename(final, aside)
         self.files.rename(staging, final)
         return aside
 
+    def restore(self, final: str) -> None:
+        """Bring back the contents that ``commit`` set aside last, if it stopped before the new ones were in place."""
+        parent, _, name = final.rstrip("/").rpartition("/")
+        if not self.files.exists(final):
+            aside = [f for f in self.files.children(parent) if f.rstrip("/").rsplit("/", 1)[-1].startswith(f"_replaced-{name}-")]
+            if aside:
+                self.files.rename(max(aside, key=lambda f: int(f.rstrip("/").rsplit("-", 1)[-1])), final)
+
     def complete(self, path: str) -> bool:
         """True for a folder whose writer finished, by the marker Spark writes last."""
         return self.files.exists(f"{path.rstrip('/')}/_SUCCESS")
