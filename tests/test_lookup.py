@@ -5,8 +5,11 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from chronodim.operators import prices
 from chronodim.operators.lookup import version_at
-from tests.support import spark_rows
+from chronodim.plans import sales, stored
+from chronodim.sources.tables import read_products, read_table
+from tests.support import assert_same_rows, data_dir, spark_rows
 
 DAY = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -52,3 +55,21 @@ def test_empty_tables(spark):
     asked = spark.createDataFrame([(1, "a", DAY)], "number long, product string, at timestamp")
     assert version_at(asked, history, "product", "at", ["color"]).select("number", "color").collect() == [(1, None)]
     assert version_at(asked.limit(0), history, "product", "at", ["color"]).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_corrections_match_two_lookups(spark, scale, scratch):
+    """The restated dimension is taken from its own job, and both lookups are done in SQL."""
+    folder = data_dir(scale)
+    stored.scd2_apply_backdated(spark, folder).coalesce(1).write.parquet(f"{scratch}/restated")
+    sql = sales.SALES_CORRECTIONS_SQL.strip().removeprefix("WITH")
+    out = sales.sales_corrections(spark, folder)
+    assert_same_rows(out, f"WITH restated AS (FROM '{scratch}/restated/*.parquet'), {sql}", folder)
+    assert not out.isEmpty()
+
+
+def test_responses_of_a_hot_product_do_not_depend_on_chunks(spark):
+    folder = data_dir("sf0.001")
+    products, facts = read_products(spark, folder), read_table(spark, folder, "product_sales").distinct()
+    whole, cut = [prices.change_response(products, facts, target_rows=n).collect() for n in (10**6, 50)]
+    assert sorted(map(str, whole)) == sorted(map(str, cut))
