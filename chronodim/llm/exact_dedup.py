@@ -90,7 +90,7 @@ def keep_first(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``deduplicate`` kept, with their own columns.
 
     Ids normally tell rows apart.  Where an id is null or repeated, the text's
-    digest is compared as well, and rows with the same id and text become one.
+    digest is compared as well, and of rows with the same id and text the longest stays.
     """
     decisions = stored(decisions.select("doc_id", "digest", "kept"), "kept-documents")
     unclear = decisions.groupBy("doc_id").count().where("count > 1 or doc_id is null")
@@ -99,6 +99,7 @@ def keep_first(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     if unclear.isEmpty():
         # The same plan at every size: how many ids stay has no bound that would allow a broadcast.
         return docs.join(kept.hint("merge"), same_id, "left_semi")
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), F.xxhash64("text"))).alias("row")
     return (docs.withColumn("_digest", digest(F.col("text")))
             .join(kept, same_id & (F.col("_digest") == F.col("_kept_digest")), "left_semi")
-            .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+            .groupBy("doc_id", "_digest").agg(longest).select("row.*"))

@@ -95,7 +95,10 @@ class _Blocks(HTMLParser):
         self.open.append(_Element(tag, words, any(k == LABEL for k, _ in attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
+        """``<div/>`` opens a division like ``<div>``, but drawings and formulas can end at once."""
         self.handle_starttag(tag, attrs)
+        if tag not in _VOID and any(e.tag in ("svg", "math") for e in self.open):
+            self._close(tag)
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, unless a list or table lies in between."""

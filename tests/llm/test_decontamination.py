@@ -71,3 +71,43 @@ def test_items_without_an_id_are_found(spark):
     found = [(r.doc_id, r.item_id) for r in dec.contaminated(docs, benchmark).collect()]
     assert sorted(found, key=str) == [(1, 5), (1, None), (1, None), (2, None)]
     assert [r.doc_id for r in dec.without_passages(docs, benchmark).collect()] == [3]
+
+
+def test_repetitive_texts_need_little_time_and_memory():
+    import time
+    import tracemalloc
+
+    passages = dec.Passages.of([1, 2], ["0 " * 500, passage(30)])
+    began = time.monotonic()
+    tracemalloc.start()
+    found = passages.find("0 " * 200_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 400 and all(f[0] == 1 and f[3] == 0 for f in found)
+    assert peak < 500_000_000 and time.monotonic() - began < 60
+
+
+def test_findings_equal_a_plain_search():
+    """Copies side by side, repeated inside one item, cut off and edited, against a search of every place."""
+    words = [passage(1) for _ in range(6)]
+    items = [" ".join(DRAW.choices(words, k=12)) for _ in range(6)] + ["ab " * 20]
+    data = [dec.lettered(t) for t in items]
+    passages = dec.Passages.of(list(range(len(items))), items)
+    for _ in range(25):
+        parts = [DRAW.choice([*items, passage(5), items[0][:20]]) for _ in range(8)]
+        text = " ".join(parts)
+        found = passages.find(text)
+        letters = dec.lettered(text)
+        for item, passed in enumerate(data):
+            here = [letters.find(passed, at) for at in range(len(letters)) if letters.startswith(passed, at)]
+            spans = [(len(dec.lettered(text[:a])), len(dec.lettered(text[:b]))) for i, a, b, _ in found if i == item]
+            # Every exact copy overlaps a finding of its item, and findings lie apart.
+            assert all(any(a < at + len(passed) and at < b for a, b in spans) for at in here)
+            assert all(b <= c for (_, b), (c, _) in zip(sorted(spans), sorted(spans)[1:]))
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "The quick fox"), (2, "short")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "see: the quick fox!"), (2, "bathe quick foxes"), (3, "short")], "doc_id long, text string")
+    assert [tuple(r) for r in dec.contaminated(docs, benchmark).collect()] == [(1, 1, 5, 18, 0)]
+    assert dec.without_passages(docs, benchmark).count() == 3

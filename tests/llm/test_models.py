@@ -90,3 +90,10 @@ def test_names_after_long_class_lists_count():
     page = "<div><h1>Flood</h1>{}</div><div {}id='comments'><p>I saw it too, and it was a long night.</p></div>"
     short, long = (model.text(page.format(story, names)) for names in ("", f"class='{'qx-zv ' * 200}' "))
     assert "river" in short and "I saw it" not in short and long == short
+
+
+def test_drawings_that_end_at_once_hide_nothing():
+    story = "The river rose again last night, and the old bridge was closed to all traffic until morning."
+    for drawing in ("<svg class='icon'/>", "<svg><path d='M0'/><title>icon</title></svg>", "<math/>", "<svg><g/><circle r='1'/></svg>"):
+        blocks = html_text.blocks_of(f"<article>{drawing}<p>{story}</p><div/><p>{story}</p></article>")
+        assert [b.text for b in blocks] == [story, story], drawing
