@@ -6,7 +6,7 @@ of ``documents``; the last stage says how many words of each document enter the
 Stages are written as Parquet and read again, so a lost executor costs at most
 the work of one stage.
 
-Documents are named by ``doc_id``.  A null text is an empty document.
+A null text is an empty document.  Ids may be null or repeated: documents are then told apart by their text.
 """
 
 from __future__ import annotations
@@ -33,10 +33,15 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group, and documents without an id."""
-    groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.FINGERPRINT_BITS)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti")
+    """Keep the first document of each near-duplicate group.
+
+    Documents are told apart by id and text, so one that shares its id with a near copy stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = simhash.near_duplicates(docs.select(row.alias("row"), "text"), queries.SHINGLE_WORDS, queries.FINGERPRINT_BITS, "row")
+    dropped = groups.where("doc_id <> component_id").select("doc_id.doc_id", "doc_id.text")
+    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text"])
+    return docs.join(dropped.hint("merge"), same, "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
