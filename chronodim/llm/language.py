@@ -175,10 +175,13 @@ def fit(texts: list[str], labels: list[str], frequencies: np.ndarray, documents:
 
 
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from ``labelled`` (``text``, ``label``); rows missing either are ignored."""
+    """Learn from ``labelled`` (``doc_id``, ``text``, ``label``); rows without a text or label are ignored.
+
+    About ``documents`` rows are drawn by their id, so copies of one text are not drawn all together.
+    """
     rated = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull())
     frequencies, rows = document_frequencies(rated)
-    sample = collected(even_sample(rated, documents, "text")[0])
+    sample = collected(even_sample(rated, documents, "doc_id")[0])
     return fit(sample["text"].tolist(), sample["label"].tolist(), frequencies, rows)
 
 

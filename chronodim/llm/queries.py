@@ -47,7 +47,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled documents outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents")
-    model = language.train(docs.where(~held_out(F.col("doc_id"))).select("text", F.col("lang").alias("label")))
+    model = language.train(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", F.col("lang").alias("label")))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         language.language(model, F.col("text")).alias("found"))
             .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score")))

@@ -1,6 +1,6 @@
 """Web archives: writing pages as WARC records and reading archives back, damaged ones too.
 
-Archives are ordinary ``.warc.gz`` files, one gzip member for each record.  Of
+Archives hold one gzip member for each record.  Of
 records with the same payload one is stored in full and the others refer to it
 as revisits.
 
@@ -85,7 +85,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     header = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", address(F.col("page_id"))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", "")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), payload_digest(payload))),
         line("WARC-Refers-To", address(F.col("refers_to"))),
