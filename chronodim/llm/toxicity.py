@@ -3,8 +3,8 @@
 Each word enters the network twice: as a whole (a hashed word embedding) and
 as the sum of the embeddings of its character trigrams, so spellings never seen
 in training still carry a signal.  The network reads windows of ``WINDOW``
-words that overlap by an eighth, pools each window's states by attention and
-gives one logit per window.  A document is as toxic as its worst window: the
+words that overlap by half, so that a short passage lies whole in some window
+wherever it stands, pools each window's states by attention and gives one logit per window.  A document is as toxic as its worst window: the
 largest logit, turned into a probability by a calibration learnt on labelled
 documents that took no part in the fit.
 
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from chronodim.llm.labels import collected, even_sample
 
-WINDOW = 64
-STRIDE = 56
+WINDOW = 48
+STRIDE = 24
 STATE = 8
 EMBEDDING = 8
 TABLE_BITS = 14
@@ -295,9 +295,10 @@ def fit(texts: list, labels: np.ndarray, base_rate: float, steps: int = 300, bat
         decay: float = 0.5) -> ToxicityModel:
     """Train on whole documents: each step follows the gradient of every document's worst window.
 
-    A fifth of the documents is set aside for the calibration, whose intercept
+    A fifth of the documents of each label is set aside for the calibration, whose intercept
     also corrects for the sample's share of toxic documents (``base_rate`` is
-    the share among all labelled documents).  Against learning documents by heart,
+    the share among all labelled documents).  With fewer than five documents of a label
+    none can be spared, and only the share is corrected.  Against learning documents by heart,
     each step leaves out the share ``left_out`` of their words, and weights decay.
     """
     draw = np.random.default_rng(seed)
@@ -306,16 +307,14 @@ def fit(texts: list, labels: np.ndarray, base_rate: float, steps: int = 300, bat
     documents = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(t)], np.int64) for t in texts]
     usable = np.array([i for i, words in enumerate(documents) if len(words)], np.int64)
     weights = initial_weights(seed)
+    chance = min(max(base_rate, 1e-4), 1 - 1e-4)
+    usual = float(np.log(chance / (1 - chance)))
     if len(set(labels[usable].tolist())) < 2:
-        chance = min(max(base_rate, 1e-4), 1 - 1e-4)
-        return ToxicityModel(weights, 0.0, float(np.log(chance / (1 - chance))))
+        return ToxicityModel(weights, 0.0, usual)
     spelling = Spelling.of(list(vocabulary))
-    aside = np.arange(len(usable)) % 5 == 4
-    fitted, held = usable[~aside], usable[aside]
-    by_label = [fitted[labels[fitted] == y] for y in (0, 1)]
-    if not all(map(len, by_label)) or len(held) < 50:
-        fitted = held = usable
-        by_label = [fitted[labels[fitted] == y] for y in (0, 1)]
+    rated = [usable[labels[usable] == y] for y in (0, 1)]
+    aside = [rows[4::5] for rows in rated]
+    by_label = [np.setdiff1d(rows, own) for rows, own in zip(rated, aside)]
     first, second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         picked = np.concatenate([draw.choice(rows, batch // 2) for rows in by_label])
@@ -333,9 +332,12 @@ def fit(texts: list, labels: np.ndarray, base_rate: float, steps: int = 300, bat
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])
             weights[k] -= speed * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
-    model = ToxicityModel(weights, 1.0, 0.0)
-    slope, offset = calibrate(model.logits([texts[i] for i in held]), labels[held], base_rate)
-    return ToxicityModel(weights, slope, offset)
+    # Steps see as many toxic documents as others, so the usual share is all that is missing here.
+    model = ToxicityModel(weights, 1.0, usual)
+    if all(map(len, aside)):
+        held = np.concatenate(aside)
+        model.slope, model.offset = calibrate(model.logits([texts[i] for i in held]), labels[held], base_rate)
+    return model
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray, base_rate: float) -> tuple[float, float]:

@@ -26,9 +26,49 @@ def test_network_gradient_is_the_slope_of_its_loss():
 
 
 def test_windows_cover_every_word():
-    for n in (0, 1, 63, 64, 65, 120, 1000):
+    for n in (0, 1, 47, 48, 49, 63, 64, 65, 120, 1000):
         starts = toxicity.window_starts(n)
         assert set(range(n)) <= {i for s in starts for i in range(s, s + toxicity.WINDOW)}
+        # Passages of up to half a window lie whole in one of them.
+        half = min(n, toxicity.WINDOW // 2)
+        assert all(any(s <= i and i + half <= s + toxicity.WINDOW for s in starts) for i in range(n - half + 1))
+
+
+@pytest.fixture(scope="module")
+def insult_model():
+    # Sentences made up for the test: plain words, among which some hold a made-up insult.
+    draw = np.random.default_rng(5)
+    plain = "river town bridge water night morning people walk long road green house small light paper winter".split()
+    texts = [" ".join(draw.choice(plain, draw.integers(5, 150))) for _ in range(400)]
+    labels = np.arange(400) % 4 == 0
+    return toxicity.fit([f"{t} you grubnak zortling {t}" if y else t for t, y in zip(texts, labels)], labels, 0.25), plain
+
+
+def test_moving_a_toxic_passage_never_changes_the_decision(insult_model):
+    model, plain = insult_model
+    words = list(np.random.default_rng(6).choice(plain, 400))
+    moved = [" ".join(words[:at] + ["you", "grubnak", "zortling"] + words[at:]) for at in range(0, 401, 5)]
+    assert (model.scores(moved) >= toxicity.TOXIC_FROM).all()
+    assert model.scores([" ".join(words)])[0] < toxicity.TOXIC_FROM
+
+
+def test_toxicity_of_odd_texts(spark, insult_model):
+    model, plain = insult_model
+    rows = [(1, None), (2, ""), (3, "12 % !"), (4, "river " * 300_000), (5, "river " * 300_000 + "you grubnak zortling"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("x"))
+    found = [r[0] for r in docs.select(toxicity.toxicity(model, F.col("text"))).collect()]
+    assert [s >= toxicity.TOXIC_FROM for s in found] == [False, False, False, False, True, False]
+    assert found[0] == found[1] == found[2] == found[5] and all(0 <= s <= 1 for s in found)
+    assert docs.limit(0).select(toxicity.toxicity(model, F.col("text"))).count() == 0
+
+
+def test_calibration_uses_only_documents_set_aside():
+    # With fewer than five toxic texts none can be set aside: only their usual share is corrected.
+    few = toxicity.fit(["river town"] * 30 + ["grubnak"] * 4, np.arange(34) >= 30, 0.1, steps=5)
+    assert (few.slope, few.offset) == (1.0, pytest.approx(np.log(1 / 9)))
+    none = toxicity.fit(["river town"] * 30, np.zeros(30), 0.0)
+    assert none.scores(["grubnak", None]).max() < 0.001
+    assert toxicity.fit([], np.zeros(0), 0.0).scores([None]).shape == (1,)
 
 
 def test_toxic_documents_are_told_apart_on_held_out_rows(spark):
