@@ -21,46 +21,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronodim.llm.labelled_urls import ORDINARY, UNWANTED
+
 # Wide enough that n-grams of the two labels rarely share a slot.
 FEATURES = 1 << 18
 
-# Words that unwanted sites put into their host names; words of ordinary sites, which may be any words.
-UNWANTED_WORDS = ("ads adserver adult banner bets betting bonus cams cash casino cheap clicks crack dating escort "
-                  "free gamble hack jackpot keygen loans lottery malware payday pharma phish pills poker popup porn "
-                  "prize replica roulette sex slots spam track tracker viagra warez win xxx").split()
-ORDINARY_WORDS = ("art bakery blog books city code cooking data docs farmers forum garden health history home journal "
-                  "lab learn library local maps market music museum nature news notes paper photo physics press "
-                  "river school science shop sport story street studio theatre town travel university water weather "
-                  "west wiki winter world about after again and another back because before between could day even every "
-                  "first from good great hand have here house into just know large last little long make many more most "
-                  "mother never next night only other over people place right same some still take than that their them "
-                  "there these thing think this those three through time under very want well what when where which "
-                  "while with without word work would year your").split()
-_PATHS = ("/en/120", "/de/a.html", "/", "/fr/77?page=2")
-
 
 def starter_urls(spark: SparkSession) -> DataFrame:
-    """A small labelled table (``url``, ``unwanted`` 0 or 1), made by combining words into host names and paths.
+    """The small table of ``labelled_urls`` (``url``, ``unwanted`` 0 or 1).
 
-    Every word is paired with its neighbours in its own list.  Words of both
-    lists also stand in paths under ordinary hosts, so that a path alone can tell,
-    and unwanted hosts also have ordinary paths, which do not excuse them.  Pass
-    a table of your own labels to ``train`` where you have one.
+    Pass a table of your own labels to ``train`` where you have one.
     """
-    rows = []
-    for words, label in ((UNWANTED_WORDS, 1.0), (ORDINARY_WORDS, 0.0)):
-        for i, word in enumerate(words):
-            other, third = words[(i + 7) % len(words)], words[(i + 16) % len(words)]
-            hosts = (f"{word}.example.com", f"{word}-{other}.example.org", f"www.{third}{word}.example.net",
-                     f"m.{other}-{word}.example.com")
-            rows += [(f"https://{host}{path}", label) for host, path in zip(hosts, _PATHS)]
-            a, b, c, d, e, f = (ORDINARY_WORDS[(i + 31 * k) % len(ORDINARY_WORDS)] for k in range(6))
-            rows += [(f"https://{url}", label) for url in (
-                f"www.example.com/{word}", f"{a}.example.org/{word}/{other}-{third}",
-                f"{b}.example.net/en/{third}-{word}.html", f"{c}-{d}.example.com/{other}/{word}/12",
-                f"www.{e}.example.org/en/{word}/7", f"{f}{a}.example.net/page/{word}-{other}")]
-            if label:
-                rows += [(f"https://{host}/{x}/{y}.html", label) for host, x, y in zip(hosts, (a, b, c, d), (b, c, d, e))]
+    rows = [(url, label) for table, label in ((UNWANTED, 1.0), (ORDINARY, 0.0)) for url in table.split()]
     return spark.createDataFrame(rows, "url string, unwanted double")
 
 

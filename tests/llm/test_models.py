@@ -112,6 +112,36 @@ def test_signs_in_the_path_alone(spark):
     assert {r.url: r.verdict for r in judged.collect()} == cases
 
 
+def test_unseen_addresses_are_judged_with_known_precision_and_recall(spark):
+    # Addresses on hosts that the starter table does not hold; most are made up for the test.
+    unwanted = """https://www.partypoker.com/en/promotions https://casino-royal-online.net/slots
+        https://bet-on-football24.com/odds https://www.unibet.com/betting/odds https://free-porn-clips.com/videos
+        https://sexy-webcams.net/live https://www.xnxx.com/video-12 https://adult-dating-tonight.org/
+        https://ads.trackserver.net/banner/12 https://www.torrentz-movies.to/download/torrent
+        https://office-crack-keygen.com/serial https://online-pharmacy-pills.net/viagra
+        https://payday-cash-loans.org/apply https://replica-rolex-shop.biz/watches https://claim-free-prize.xyz/winner
+        https://888.com/blackjack https://slots-jackpot-city.com/free-spins
+        http://village-hall.example.org/uploads/online-casino-slots.html
+        http://poetry.example.net/cheap-viagra-pills.php""".split()
+    ordinary = """https://bankofengland.co.uk/loans-statistics https://www.cam.ac.uk/research/news
+        https://it.wikipedia.org/wiki/Fiume https://www.dw.com/de/themen/ https://www.cornwall-gardens.org/visit/spring
+        https://docs.oracle.com/javase/tutorial/ https://www.irishtimes.com/culture/books/
+        https://baking-with-emma.com/recipes/rye-bread https://www.middlesex.gov/schools/calendar
+        https://www.nhm.ac.uk/discover/dinosaurs.html https://www.cyclinguk.org/routes/wales
+        https://www.bundestag.de/ausschuesse https://photography-notes.com/lenses/macro
+        https://www.cancer.org/treatment/types.html https://history-of-ships.org/steam/engines
+        https://forum.birdwatching.net/threads/robins.20 https://www.fao.org/statistics/wheat
+        https://www.sfmoma.org/artists/klee https://blog.lorvath.example.net/en/625.html""".split()
+    starter = url_filter.starter_urls(spark)
+    host = lambda url: url_filter.host_and_path(F.col(url))[0]
+    urls = spark.createDataFrame([(u, 1) for u in unwanted] + [(u, 0) for u in ordinary], "url string, bad int")
+    assert urls.join(starter.select(host("url").alias("host")), host("url") == F.col("host")).count() == 0
+    judged = url_filter.judge(urls, url_filter.train(starter)).where("verdict = 'block'").collect()
+    right = sum(r.bad for r in judged)
+    assert right / len(judged) >= 0.95 and right / len(unwanted) >= 0.9
+    assert url_filter.judge(urls.limit(0), url_filter.train(starter)).count() == 0
+
+
 def test_articles_without_their_surroundings():
     model = html_text.train(page_layouts.labelled_pages())
     held = [html_text.blocks_of(p) for p in page_layouts.labelled_pages(80, seed=77)]
