@@ -16,7 +16,7 @@ def _stars(links: DataFrame, around: str) -> DataFrame:
     """
     both = links if around == "small" else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    moved = both.join(low, "a")
+    moved = both.join(low.hint("merge"), "a")
     if around == "large":
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:

@@ -127,7 +127,7 @@ def near_links(prints: DataFrame, distance: int, crowded: int = CROWDED, block:
     cut = segments(best_parts(prints.count(), distance), distance)
     value = lambda low, bits: F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << bits) - 1))
     held = stored(prints.select("print", F.posexplode(F.array(*[value(low, bits) for low, bits, _ in cut]))
-                                .alias("segment", "value")), "segments")
+                                .alias("segment", "value")), "segments").hint("merge")
 
     def around(segment: int, bits: int, radius: int) -> Column:
         """Every point of the ball around the fingerprint's own value."""
@@ -145,7 +145,7 @@ def near_links(prints: DataFrame, distance: int, crowded: int = CROWDED, block:
     on = ["segment", "value"]
     if full.isEmpty():
         return asked.join(held, on).where(near).select(F.col("asking").alias("a"), F.col("print").alias("b"))
-    quiet = asked.join(held.join(full, on, "left_anti"), on).where(near)
+    quiet = asked.join(held.join(full, on, "left_anti").hint("merge"), on).where(near)
     groups = stored(asked.join(full.select(*on), on), "crowded-lookups")
     sizes = groups.groupBy(*on).agg(F.ceil(F.count(F.lit(1)) / F.lit(block / 2)).alias("chunks"))
     mine = F.pmod(F.xxhash64("asking"), F.col("chunks"))
@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, width: int, distance: int, id_column: str =
     prints = stored(rows.groupBy("print").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id")),
                     "distinct-fingerprints")
     member = connected_components(near_links(prints.select("print"), distance, crowded, block))
-    placed = prints.join(member.withColumnRenamed("node", "print"), "print", "left")
+    placed = prints.join(member.withColumnRenamed("node", "print").hint("merge"), "print", "left")
     placed = stored(placed.withColumn("component", F.coalesce("component", "print")), "print-components")
     lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("size"))
     named = stored(join_groups(placed.drop("first_id"), stored(lowest, "components"), "component", "size")

@@ -35,9 +35,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     Rows of hot groups meet a broadcast table of at most ``1 / HOT_SHARE``
     groups where they are; only the others are shuffled by key.  Both inputs
     are read twice, so pass stored tables.
+
+    The merge hint keeps the other groups out of a broadcast: Spark would judge them by
+    the size of their files, and in the driver's memory they take many times as much.
     """
     total = groups.agg(F.sum(size)).first()[0] or 0
     hot = groups.where(F.col(size) > F.lit(total * HOT_SHARE) + 1)
     apart = rows.join(F.broadcast(hot), key)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return apart.unionByName(others.join(groups, key))
+    return apart.unionByName(others.join(groups.hint("merge"), key))

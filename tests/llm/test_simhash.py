@@ -4,6 +4,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from chronodim.llm import simhash
 from chronodim.llm.components import connected_components
@@ -68,3 +69,14 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.component_id) for r in simhash.near_duplicates(docs, 4, 4).collect())
     assert got == [(0, 9), (4, 4), (5, 4), (7, 7), (9, 9), (9, 9)]
     assert simhash.near_duplicates(docs.limit(0), 4, 4).count() == 0
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    from chronodim.llm.staging import join_groups, stored
+
+    prints = spark.range(1000).select((F.xxhash64("id")).alias("print"))
+    plan = simhash.near_links(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    groups = stored(prints.withColumn("size", F.lit(1)), "test-groups")
+    plan = join_groups(groups.select("print"), groups, "print", "size")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1
