@@ -101,5 +101,5 @@ def keep_first(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         return docs.join(kept.hint("merge"), same_id, "left_semi")
     longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), F.xxhash64("text"))).alias("row")
     return (docs.withColumn("_digest", digest(F.col("text")))
-            .join(kept, same_id & (F.col("_digest") == F.col("_kept_digest")), "left_semi")
+            .join(kept.hint("merge"), same_id & (F.col("_digest") == F.col("_kept_digest")), "left_semi")
             .groupBy("doc_id", "_digest").agg(longest).select("row.*"))

@@ -72,7 +72,7 @@ def mix(docs: DataFrame, shares: Sequence[float], quality: DataFrame | None = No
         rows = rows.withColumn("weight", F.lit(1.0))
     else:
         known = quality.groupBy("doc_id").agg(F.max("weight").alias("weight"))
-        rows = stored(rows, "sizes").join(known, "doc_id", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+        rows = stored(rows, "sizes").join(known.hint("merge"), "doc_id", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
     uniform = (F.shiftrightunsigned("draw", 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     rows = stored(rows.withColumn("key", -F.log(uniform) / F.col("weight")), "keys")
 

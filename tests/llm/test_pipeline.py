@@ -37,3 +37,11 @@ def test_exact_copies_with_repeated_ids_keep_the_longest(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.without_copies(spark, docs, "").collect()
     assert sorted((r.text or "") for r in kept) == ["", "a  b", "c", "d", "e"]
+
+
+def test_documents_that_stay_are_not_broadcast(spark):
+    """Made-up texts, with an id that comes twice."""
+    docs = spark.createDataFrame([(7, "a b"), (7, "c"), (8, "d"), (9, "d")], "doc_id long, text string")
+    kept = corpus_pipeline.without_copies(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
