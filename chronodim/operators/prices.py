@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronodim.config import checkpoint_root
@@ -59,6 +59,25 @@ def change_response(products: DataFrame, sales: DataFrame, days: int = 30,
         F.coalesce("_after", F.lit(0)).cast("bigint").alias("units_after"))
 
 
+def monthly_offers(products: DataFrame, in_range: Column) -> DataFrame:
+    """Each product's version (``best``) in each ``month`` of the array ``in_range``, and its price a month ``before``."""
+    start, end = F.unix_micros("effStartDate"), F.unix_micros("effEndDate")
+    # The days' microseconds are counted from their number since 1970, whatever the session's time zone.
+    instant = lambda day: F.unix_date(day).cast("bigint") * F.lit(MICROS_PER_DAY)
+    valid = F.filter(in_range, lambda day: (instant(day) >= start) & (end.isNull() | (instant(day) < end)))
+    best = F.max(F.struct("effStartDate", "price", "brand", "category")).alias("best")
+    # Of versions valid in the same months one counts, so a product has few spans however many versions it has.
+    spans = (products.where("id IS NOT NULL AND effStartDate IS NOT NULL")
+             .select("id", "effStartDate", "price", "brand", "category", valid.alias("months")).where("size(months) > 0")
+             .groupBy("id", F.get("months", F.lit(0)).alias("since"), F.element_at("months", -1).alias("until")).agg(best)
+             .groupBy("id").agg(F.collect_list(F.struct("since", "until", "best")).alias("spans")))
+    # Months are told apart only here, where each product is one row: its rows by month are never exchanged or sorted.
+    held = lambda day: F.filter("spans", lambda s: day.between(s["since"], s["until"]))
+    offer = F.transform(in_range, lambda day: F.array_max(F.transform(held(day), lambda s: s["best"])))
+    pair = lambda best, i: F.struct(F.get(in_range, i).alias("month"), best.alias("best"), F.get("offers", i - 1)["price"].alias("before"))
+    return spans.select(offer.alias("offers")).select(F.inline(F.transform("offers", pair)))
+
+
 def price_index(products: DataFrame, first: str, last: str) -> DataFrame:
     """Monthly price index of each category, from the first of month ``first`` (100) to ``last``.
 
@@ -67,22 +86,14 @@ def price_index(products: DataFrame, first: str, last: str) -> DataFrame:
     Spelling variants of a category count as one.
     """
     in_range = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
-    start, end = F.unix_micros("effStartDate"), F.unix_micros("effEndDate")
-    # The days' microseconds are counted from their number since 1970, whatever the session's time zone.
-    instant = lambda day: F.unix_date(day).cast("bigint") * F.lit(MICROS_PER_DAY)
-    valid = F.filter(in_range, lambda day: (instant(day) >= start) & (end.isNull() | (instant(day) < end)))
-    best = F.max(F.struct("effStartDate", "price", "brand", "category")).alias("best")
-    offers = (products.where("id IS NOT NULL AND effStartDate IS NOT NULL")
-              .select("id", "effStartDate", "price", "brand", "category", F.explode(valid).alias("month"))
-              .groupBy("id", "month").agg(best))
-    # A product has one row for each month at most.
-    one = Window.partitionBy("id").orderBy("month")
-    before = F.when(F.lag("month").over(one) == F.add_months("month", -1), F.lag("best.price").over(one))
+    offers = monthly_offers(products, in_range)
     ratio = F.log(F.col("best.price").cast("double") / F.col("before").cast("double"))
     category = F.lower(F.regexp_replace("best.category", WHITE_SPACE, ""))
-    matched = (offers.withColumn("before", before).where("best.price > 0 AND before > 0 AND best.category IS NOT NULL")
+    matched = (offers.where("best.price > 0 AND before > 0 AND best.category IS NOT NULL")
                .groupBy("month", category.alias("category")).agg(F.count(F.lit(1)).alias("matched"), F.avg(ratio).alias("change")))
-    # From here on there is one row for each month and category.
+    # From here on there is one row for each month and category.  They are read twice.
+    checkpoint_root(products.sparkSession)
+    matched = matched.checkpoint()
     grid = matched.select("category").distinct().select("category", F.explode(in_range).alias("month"))
     chain = Window.partitionBy("category").orderBy("month")
     return (grid.join(matched, ["month", "category"], "left")
