@@ -90,6 +90,38 @@ def test_a_batch_writes_its_own_keys_only(spark):
     assert {r[0] for r in written.select("id").collect()} <= keys
 
 
+def test_waiting_batches_are_merged_in_one_pass_and_each_state_is_stored(spark):
+    folder = data_dir("sf0.001")
+    products, updates = table_path(folder, "products"), table_path(folder, "product_updates")
+    ws = Workspace(spark, "test-pass")
+    live.apply_batches(spark, products, updates, ws)
+    dimension = live.LiveDimension(spark, products, ws)
+    assert len({e["run"] for e in dimension.entries()}) == 1
+    for stop in (1, 3):
+        part = live.apply_batches(spark, products, updates, Workspace(spark, "test-part"), stop_after=stop)
+        assert rows(dimension.table(after=stop)) == rows(part)
+
+
+def test_a_pass_that_stopped_between_its_records_is_not_applied_again(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    products, updates = table_path(folder, "products"), table_path(folder, "product_updates")
+    ws = Workspace(spark, "test-records")
+    record = ws.record
+
+    def stop_after_first(name, payload, *log):
+        if name.startswith("batch-") and not log and ws.recorded():
+            raise OSError("stopped for the test")
+        record(name, payload, *log)
+
+    monkeypatch.setattr(ws, "record", stop_after_first)
+    with pytest.raises(OSError, match="stopped"):
+        live.apply_batches(spark, products, updates, ws)
+    resumed = Workspace(spark, "test-records", root=ws.root)
+    assert len(resumed.recorded()) == 1
+    assert rows(live.apply_batches(spark, products, updates, resumed)) == rows(sequential(spark, folder))
+    assert len({e["run"] for e in resumed.recorded().values()}) == 1
+
+
 def test_results_of_an_older_source_are_refused(spark, scratch):
     folder, changed = data_dir("sf0.001"), f"{scratch}/tables"
     for name in ("products", "product_updates"):
