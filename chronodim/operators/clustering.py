@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronodim.operators.compare_tables import range_number
 from chronodim.operators.ordered import prefix_sums
 
 BUCKET_BITS = 8
@@ -41,14 +42,26 @@ def interleave(a: Column, b: Column, bits: int = BUCKET_BITS) -> Column:
     return reduce(lambda x, y: x.bitwiseOR(y), parts)
 
 
+def bucket_number(df: DataFrame, column: str, bits: int = BUCKET_BITS) -> Column:
+    """The bucket of ``column`` in ``quantile_buckets``, found by comparing with the first value of each bucket.
+
+    There are at most ``2 ** bits`` buckets, so their first values are part of the
+    plan and no row is moved to learn its bucket, however many share its value.
+    """
+    number = F.col(f"_b_{column}")
+    starts = (quantile_buckets(df, column, bits).where(F.col(column).isNotNull())
+              .groupBy(number.alias("number")).agg(F.min(column).alias("first")).orderBy("number").collect())
+    if not starts:
+        return F.lit(0)
+    place = range_number(F.col(column), [r["first"] for r in starts[1:]])
+    return F.when(F.col(column).isNull(), 0).otherwise(F.get(F.array(*[F.lit(r["number"]) for r in starts]), place))
+
+
 def with_zorder(df: DataFrame, first: str, second: str, bits: int = BUCKET_BITS) -> DataFrame:
     """Add ``_z``: the Z value of (``first``, ``second``) quantile buckets."""
-    fb = quantile_buckets(df, first, bits)
-    sb = quantile_buckets(df, second, bits)
-    joined = (df.join(fb, df[first].eqNullSafe(fb[first]), "left").drop(fb[first])
-              .join(sb, df[second].eqNullSafe(sb[second]), "left").drop(sb[second]))
-    return joined.withColumn("_z", interleave(F.col(f"_b_{first}"), F.col(f"_b_{second}"), bits)) \
-        .drop(f"_b_{first}", f"_b_{second}")
+    numbered = df.withColumns({"_b_first": bucket_number(df, first, bits), "_b_second": bucket_number(df, second, bits)})
+    return (numbered.withColumn("_z", interleave(F.col("_b_first"), F.col("_b_second"), bits))
+            .drop("_b_first", "_b_second"))
 
 
 def file_column_ranges(table: DataFrame, columns: list[str]) -> DataFrame:

@@ -111,3 +111,12 @@ def test_zorder_interleave():
     row = spark.range(1).select(clustering.interleave(F.lit(3), F.lit(0), 2).alias("z"),
                                 clustering.interleave(F.lit(0), F.lit(3), 2).alias("w")).first()
     assert (row["z"], row["w"]) == (0b1010, 0b0101)
+
+
+def test_buckets_are_found_without_moving_rows(spark):
+    rows = spark.createDataFrame([(f"k{i:03d}" if i % 9 else None, "ab"[i % 2] if i % 5 else None) for i in range(200)], "k string, c string")
+    for column in ("k", "c"):
+        number = clustering.bucket_number(rows, column, 4)
+        told = {r[column]: r[f"_b_{column}"] for r in clustering.quantile_buckets(rows, column, 4).collect()}
+        assert {r[0]: r[1] for r in rows.select(column, number).collect()} == told
+    assert "Join" not in clustering.with_zorder(rows, "k", "c")._jdf.queryExecution().optimizedPlan().toString()
