@@ -171,27 +171,26 @@ def rebuild_validity(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
     return revalidated(keyed, spec, target_rows).unionByName(passthrough)
 
 
-def _distinct_keyed(history: DataFrame, spec: Scd2Spec) -> DataFrame:
-    cols = spec.row_columns
-    return (history.where(F.col(spec.key).isNotNull() & F.col(spec.start).isNotNull())
-            .select(*cols).dropDuplicates())
-
-
 def version_pairs(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
                   target_rows: int = ordered.TARGET_CHUNK_ROWS) -> DataFrame:
     """Pairs of a version and a previous version (same key, greatest earlier start).
 
     Columns: the version's columns, and the previous version's prefixed ``_p_``.
-    Rows equal in all version columns count once.
+    Rows equal in all version columns count once.  Versions that share a start are
+    gathered into one row, which takes those of the start before along, so no version
+    is exchanged again to meet its predecessor.
     """
-    rows = _distinct_keyed(history, spec)
-    chunked, split = ordered.with_chunks(rows, spec.key, spec.start, target_rows)
-    with_prev = ordered.previous_smaller(chunked, spec.key, split=split).where(
-        F.col("_prev_us").isNotNull())
-    prev = rows.select(*[F.col(c).alias("_p_" + c) for c in spec.row_columns]).withColumn(
-        "_p_us", F.unix_micros(F.col("_p_" + spec.start)))
-    return with_prev.join(prev, (F.col(spec.key) == F.col("_p_" + spec.key))
-                          & (F.col("_prev_us") == F.col("_p_us")))
+    others = [c for c in spec.row_columns if c not in (spec.key, spec.start)]
+    same_start = (history.where(F.col(spec.key).isNotNull() & F.col(spec.start).isNotNull()).groupBy(spec.key, spec.start)
+                  .agg(F.array_distinct(F.collect_set(F.struct(*others))).alias("_versions")))
+    chunked, split = ordered.with_chunks(same_start, spec.key, spec.start, target_rows)
+    told = ordered.previous_row(chunked, spec.key, [spec.start, "_versions"], split).where("_has_prev")
+    start = F.col(f"_prev_{spec.start}").alias("_p_" + spec.start)
+    pairs = (told.select(spec.key, spec.start, start, F.explode("_versions").alias("_version"), "_prev__versions")
+             .select("*", F.explode("_prev__versions").alias("_p_version")))
+    both = {spec.key: (F.col(spec.key),) * 2, spec.start: (F.col(spec.start), F.col("_p_" + spec.start))}
+    return pairs.select(*[both[c][0] if c in both else F.col(f"_version.{c}") for c in spec.row_columns],
+                        *[(both[c][1] if c in both else F.col(f"_p_version.{c}")).alias("_p_" + c) for c in spec.row_columns])
 
 
 def attribute_change_log(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,

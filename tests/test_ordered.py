@@ -129,3 +129,13 @@ def test_prefix_sums_with_further_columns(spark):
     out = ordered.prefix_sums(df, ["k"], ["v"], partitions=13)
     assert out.agg(F.sum("_before_v"), F.max("_before_v"), F.count_distinct("_before_v")).first()[:] == (
         2_000_000 * 1_999_999 // 2, 1_999_999, 2_000_000)
+
+
+def plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_versions_are_exchanged_twice_to_meet_the_ones_before(spark):
+    """Once to find equal ones, once in order of start; never again for a join."""
+    pairs = history.version_pairs(read_products(spark, data_dir("sf0.001")))
+    assert "Join" not in plan(pairs)
