@@ -91,17 +91,14 @@ def _still_valid(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield left()
 
 
-def _carried(chunked: DataFrame) -> DataFrame:
+def _carried(cut: DataFrame) -> DataFrame:
     """Versions of keys cut into chunks, repeated in each later chunk that they reach into."""
     columns = [*_GROUP, ordered.ORDER, "_end", "_version"]
-    chunks = chunked.groupBy(*_GROUP).agg(F.min(ordered.ORDER).alias("_first"))
-    # Only hot keys have several chunks, and their number is bounded.
-    cut = chunks.groupBy("_key").count().where("count > 1").select("_key")
-    versions = chunked.where(F.col("_version").isNotNull()).join(F.broadcast(cut), "_key", "left_semi").select(*columns)
-    versions = _in_order(versions)
+    versions = _in_order(cut.where(F.col("_version").isNotNull()).select(*columns))
     left = versions.mapInArrow(_still_valid, versions.schema)
-    later = chunks.join(F.broadcast(cut), "_key", "left_semi").withColumnRenamed(ordered.CHUNK, "_later")
-    return (left.join(later, "_key").where((F.col("_later") > F.col(ordered.CHUNK)) & (F.col("_end") > F.col("_first")))
+    # Only hot keys are cut, and the number of their chunks is bounded.
+    later = cut.groupBy("_key", F.col(ordered.CHUNK).alias("_later")).agg(F.min(ordered.ORDER).alias("_first"))
+    return (left.join(F.broadcast(later), "_key").where((F.col("_later") > F.col(ordered.CHUNK)) & (F.col("_end") > F.col("_first")))
             .withColumn(ordered.CHUNK, F.col("_later")).select(*columns))
 
 
@@ -122,7 +119,7 @@ def version_at(rows: DataFrame, history: DataFrame, key: str, at: str, wanted: l
     asking = rows.where(placed).withColumns({"_key": F.col(key), "_at": F.col(at)})
     events, split = ordered.with_chunks(asking.unionByName(versions, allowMissingColumns=True), "_key", "_at", target_rows)
     if split:
-        events = events.unionByName(_carried(events), allowMissingColumns=True)
+        events = events.unionByName(_carried(ordered.cut_rows(events)), allowMissingColumns=True)
     columns = [*rows.columns, *_GROUP, ordered.ORDER, "_end", "_version"]
     events = _in_order(events.select(*columns))
     answered = events.mapInArrow(_answers, events.schema)

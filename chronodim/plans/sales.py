@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronodim.config import checkpoint_root
 from chronodim.functions.time import utc_month
 from chronodim.operators import lookup, prices
 from chronodim.operators.batches import WHITE_SPACE
@@ -91,15 +92,19 @@ WHERE new.category IS DISTINCT FROM old.category OR new.price IS DISTINCT FROM o
 def sales_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sales whose category or price changes when all waiting updates, late ones included, are applied.
 
-    Only sales of products that got a new version are looked up.  The new dimension is stored under ``output``.
+    Only sales and versions of products that got a new version are looked at.  A lookup reads its
+    rows several times, so what the second one reads of the first is stored.  The new dimension is stored under ``output``.
     """
     ws = Workspace(spark, "corrections", output)
     restated = scd2_apply_backdated(spark, data_dir, ws.root)
-    touched = spark.read.parquet(ws.path("inserted")).select(F.col("id").alias("product_id")).distinct()
-    sales = read_table(spark, data_dir, SALES).select(*SALE_COLUMNS).join(touched, "product_id", "left_semi").distinct()
-    products = read_products(spark, data_dir).join(touched.withColumnRenamed("product_id", "id"), "id", "left_semi")
-    old = _with_versions(sales, products).select(*SALE_COLUMNS, F.col("category").alias("old_category"), F.col("price").alias("old_price"))
-    both = lookup.version_at(old, restated, "product_id", "sold_at", RANKED)
+    checkpoint_root(spark)
+    touched = spark.read.parquet(ws.path("inserted")).select("id").distinct()
+    of_touched = lambda versions: versions.join(touched, "id", "left_semi")
+    sales = (read_table(spark, data_dir, SALES).select(*SALE_COLUMNS)
+             .join(touched.withColumnRenamed("id", "product_id"), "product_id", "left_semi").distinct().checkpoint())
+    old = (_with_versions(sales, of_touched(read_products(spark, data_dir)))
+           .select(*SALE_COLUMNS, F.col("category").alias("old_category"), F.col("price").alias("old_price")).checkpoint())
+    both = lookup.version_at(old, of_touched(restated), "product_id", "sold_at", RANKED)
     worth = lambda price: F.coalesce(price, F.lit(0).cast("decimal(10,2)"))
     correction = F.col("quantity") * (worth(F.col("price")) - worth(F.col("old_price")))
     return (both.where(~(F.col("category").eqNullSafe(F.col("old_category")) & F.col("price").eqNullSafe(F.col("old_price"))))

@@ -66,6 +66,8 @@ def test_corrections_match_two_lookups(spark, scale, scratch):
     out = sales.sales_corrections(spark, folder)
     assert_same_rows(out, f"WITH restated AS (FROM '{scratch}/restated/*.parquet'), {sql}", folder)
     assert not out.isEmpty()
+    # The first lookup is stored, not repeated each time that the second reads its rows.
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
 
 
 def test_responses_of_a_hot_product_do_not_depend_on_chunks(spark):

@@ -83,6 +83,16 @@ def test_hot_product_is_shuffled_by_chunk_before_its_windows(spark):
     assert re.search(r"hashpartitioning\(id#\d+, _chunk#\d+L", plan), plan
 
 
+def test_other_keys_are_not_exchanged_to_carry_values_of_a_hot_one(spark):
+    rows = [("hot", datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=i)) for i in range(500)]
+    df = spark.createDataFrame([*rows, ("other", rows[0][1])], "id string, effStartDate timestamp")
+    chunked, _ = ordered.with_chunks(df, "id", "effStartDate", target_rows=50)
+    for told in (ordered.next_greater(chunked, "id"), ordered.previous_smaller(chunked, "id"),
+                 ordered.previous_row(chunked, "id", ["effStartDate"]), ordered.running_max(chunked, "id", ordered.ORDER, "last")):
+        assert "SortMergeJoin" not in told._jdf.queryExecution().executedPlan().toString()
+    assert {r["id"] for r in ordered.cut_rows(chunked).collect()} == {"hot"}
+
+
 def test_hot_asof_join_in_several_blocks_matches_plain_join(spark):
     products = read_products(spark, data_dir("sf0.001")).dropDuplicates()
     asked = (products.where("id is not null and effStartDate is not null").select("id", F.col("effStartDate").alias("at"))
