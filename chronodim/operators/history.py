@@ -97,18 +97,25 @@ def closed_only_keys(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC) -> DataF
         .where(F.col("_current") == 0).drop("_current"))
 
 
-def placed_versions(history: DataFrame, until: Column, spec: Scd2Spec = PRODUCT_SPEC) -> DataFrame:
+def placed_versions(history: DataFrame, until: Column, spec: Scd2Spec = PRODUCT_SPEC,
+                    target_rows: int = ordered.TARGET_CHUNK_ROWS) -> DataFrame:
     """Version rows with ``place``: ``archive`` for those that ended by ``until``, else ``table``.
 
     A key whose rows all ended by then keeps them in the table: without any, a
-    merge would take its next update for a new key.
+    merge would take its next update for a new key.  Rows of a hot key are dealt over
+    several parts to meet that fact, which is repeated for each part.
     """
     old = ~F.coalesce(F.col(spec.current), F.lit(False)) & F.coalesce(F.col(spec.end) <= until, F.lit(False))
     rows = history.select(*spec.row_columns, old.alias("_old"))
     ended = (rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.bool_and("_old").alias("_ended"))
              .where("_ended"))
+    hot = F.broadcast(ordered.hot_keys(history.select(spec.key), spec.key, target_rows)
+                      .select(spec.key, F.ceil(F.col("_n") / F.lit(target_rows)).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    ended = ended.join(hot, spec.key, "left").select(spec.key, "_ended", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
     # Only old rows can be affected; the others are not shuffled.
-    archived = rows.where("_old").join(ended, spec.key, "left")
+    old_rows = rows.where("_old").join(hot, spec.key, "left").withColumn("_part", F.pmod(F.xxhash64(*spec.row_columns), parts).cast("int"))
+    archived = old_rows.join(ended, [spec.key, "_part"], "left")
     return (rows.where("NOT _old").select(*spec.row_columns, F.lit("table").alias("place"))
             .unionByName(archived.select(*spec.row_columns, F.when(F.col("_ended"), "table").otherwise("archive").alias("place"))))
 

@@ -7,10 +7,13 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from chronodim.functions.time import ts_lit
 from chronodim.operators import history, ordered
 from chronodim.sources.tables import read_products
 from tests.support import assert_same_rows, data_dir, spark_rows
 from chronodim.plans import history as history_jobs
+from chronodim.plans import stored
+from chronodim.spec import PRODUCT_SCHEMA
 
 
 def test_prefix_sums_match_python(spark):
@@ -112,6 +115,17 @@ def test_history_jobs_with_tiny_chunks_match_sql(spark):
         assert_same_rows(job(products, target_rows=5), sql, folder)
 
 
+def test_old_versions_of_a_hot_product_are_placed_in_parts(spark):
+    folder = data_dir("odd")
+    placed = history.placed_versions(read_products(spark, folder), ts_lit(stored.ARCHIVE_UNTIL), target_rows=2)
+    assert_same_rows(placed, stored.ARCHIVE_CLOSED_VERSIONS_SQL, folder)
+    assert "_part" in plan(placed)
+    rows = spark.range(400).select(F.lit("hot").alias("id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in PRODUCT_SCHEMA.fields[1:-2]],
+                                   F.timestamp_seconds("id").alias("effStartDate"), F.timestamp_seconds(F.col("id") + 1).alias("effEndDate"))
+    placed = history.placed_versions(rows, ts_lit(stored.ARCHIVE_UNTIL), target_rows=50)
+    assert [r[:] for r in placed.groupBy("place").count().collect()] == [("table", 400)]
+
+
 def test_rebuilt_intervals_abut(spark):
     products = read_products(spark, data_dir("sf0.001"))
     rebuilt = history.rebuild_validity(products, target_rows=20).where(
