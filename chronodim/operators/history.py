@@ -184,14 +184,15 @@ def version_pairs(history: DataFrame, spec: Scd2Spec = PRODUCT_SPEC,
 
     Columns: the version's columns, and the previous version's prefixed ``_p_``.
     Rows equal in all version columns count once.  Versions that share a start are
-    gathered into one row, which takes those of the start before along, so no version
-    is exchanged again to meet its predecessor.
+    gathered into one row, which takes those of the start before along.  All versions of a
+    key are exchanged once, before that, and none again to meet its predecessor.
     """
     others = [c for c in spec.row_columns if c not in (spec.key, spec.start)]
-    same_start = (history.where(F.col(spec.key).isNotNull() & F.col(spec.start).isNotNull()).groupBy(spec.key, spec.start)
+    dated = history.where(F.col(spec.key).isNotNull() & F.col(spec.start).isNotNull()).select(*spec.row_columns)
+    chunked, split = ordered.with_chunks(dated, spec.key, spec.start, target_rows)
+    same_start = (chunked.groupBy(spec.key, ordered.CHUNK, ordered.ORDER, spec.start)
                   .agg(F.array_distinct(F.collect_set(F.struct(*others))).alias("_versions")))
-    chunked, split = ordered.with_chunks(same_start, spec.key, spec.start, target_rows)
-    told = ordered.previous_row(chunked, spec.key, [spec.start, "_versions"], split).where("_has_prev")
+    told = ordered.previous_row(same_start, spec.key, [spec.start, "_versions"], split).where("_has_prev")
     start = F.col(f"_prev_{spec.start}").alias("_p_" + spec.start)
     pairs = (told.select(spec.key, spec.start, start, F.explode("_versions").alias("_version"), "_prev__versions")
              .select("*", F.explode("_prev__versions").alias("_p_version")))

@@ -163,3 +163,12 @@ def test_versions_are_exchanged_twice_to_meet_the_ones_before(spark):
     """Once to find equal ones, once in order of start; never again for a join."""
     pairs = history.version_pairs(read_products(spark, data_dir("sf0.001")))
     assert "Join" not in plan(pairs)
+
+
+def executed(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_versions_are_exchanged_once_to_count_changes(spark):
+    pairs = history.version_pairs(read_products(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"\bExchange ", executed(pairs))) == 1
