@@ -32,12 +32,12 @@ class ValidVersions:
     def __init__(self):
         self.left: list[tuple] = []
 
-    def add(self, end: int, start: int, version: dict) -> None:
+    def add(self, end: int, start: int, version: int | pa.Scalar) -> None:
         while self.left and self.left[-1][0] <= end:
             self.left.pop()
         self.left.append((end, start, version))
 
-    def at(self, time: int) -> dict | None:
+    def at(self, time: int) -> int | None:
         """The version valid at ``time``; times must not go back."""
         while self.left and self.left[-1][0] <= time:
             self.left.pop()
@@ -54,21 +54,30 @@ def _columns(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of the input, with the version valid at their time."""
-    valid = ValidVersions()
+    """The rows of the input, with the version valid at their time.
+
+    Versions are told apart by their place and stay in Arrow; those that earlier batches leave come first.
+    """
+    valid, earlier = ValidVersions(), None
     for batch in batches:
+        at = batch.schema.get_field_index("_version")
+        versions = batch.column(at)
+        known = versions if earlier is None else pa.concat_arrays([earlier, versions])
+        first = len(known) - len(versions)
         places, found = [], []
-        for place, (turn, time, end, version) in enumerate(_columns(batch, "_turn", ordered.ORDER, "_end", "_version")):
+        asks = versions.is_null().to_pylist()
+        for place, (turn, time, end) in enumerate(_columns(batch, "_turn", ordered.ORDER, "_end")):
             if turn == 1:
                 valid = ValidVersions()
-            if version is None:
+            if asks[place]:
                 places.append(place)
                 found.append(valid.at(time))
             else:
-                valid.add(end, time, version)
+                valid.add(end, time, first + place)
         rows = batch.take(pa.array(places, pa.int64()))
-        at = batch.schema.get_field_index("_version")
-        yield rows.set_column(at, batch.schema.field(at), pa.array(found, batch.schema.field(at).type))
+        yield rows.set_column(at, batch.schema.field(at), known.take(pa.array(found, pa.int64())))
+        earlier = known.take(pa.array([place for _, _, place in valid.left], pa.int64()))
+        valid.left = [(end, start, place) for place, (end, start, _) in enumerate(valid.left)]
 
 
 def _still_valid(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,12 +85,13 @@ def _still_valid(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     group, valid, schema = None, ValidVersions(), None
 
     def left() -> pa.RecordBatch:
-        rows = [(*group, start, end, version, turn) for turn, (end, start, version) in enumerate(valid.left)]
+        rows = [(*group, start, end, version.as_py(), turn) for turn, (end, start, version) in enumerate(valid.left)]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     for batch in batches:
         schema = batch.schema
-        for turn, key, chunk, time, end, version in _columns(batch, "_turn", *_GROUP, ordered.ORDER, "_end", "_version"):
+        columns = _columns(batch, "_turn", *_GROUP, ordered.ORDER, "_end")
+        for (turn, key, chunk, time, end), version in zip(columns, batch.column("_version")):
             if turn == 1:
                 if group:
                     yield left()
@@ -117,11 +127,11 @@ def version_at(rows: DataFrame, history: DataFrame, key: str, at: str, wanted: l
                         F.coalesce(F.unix_micros(end), F.lit(_OPEN)).alias("_end"), version.alias("_version")))
     placed = F.col(key).isNotNull() & F.col(at).isNotNull()
     asking = rows.where(placed).withColumns({"_key": F.col(key), "_at": F.col(at)})
-    events, split = ordered.with_chunks(asking.unionByName(versions, allowMissingColumns=True), "_key", "_at", target_rows)
+    events, split, tasks = ordered.cut_keys(asking.unionByName(versions, allowMissingColumns=True), "_key", "_at", target_rows)
     if split:
         events = events.unionByName(_carried(ordered.cut_rows(events)), allowMissingColumns=True)
     columns = [*rows.columns, *_GROUP, ordered.ORDER, "_end", "_version"]
-    events = _in_order(events.select(*columns))
+    events = _in_order(ordered.laid_out(events.select(*columns), "_key", split, tasks))
     answered = events.mapInArrow(_answers, events.schema)
     others = rows.where(~placed).withColumn("_version", F.lit(None).cast(events.schema["_version"].dataType))
     return (answered.select(*rows.columns, "_version").unionByName(others)

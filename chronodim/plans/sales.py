@@ -59,13 +59,14 @@ FROM sides GROUP BY month, category"""
 def category_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by the category that products had when sold, and by the one they have today.
 
-    Amounts are summed by product before they meet the current categories, so a
-    product with very many sales joins as a few rows.
+    Repeated sales get the same version, so they are dropped after the lookup, which reads its
+    rows more than once.  Amounts are summed by product before they meet the current
+    categories, so a product with very many sales joins as a few rows.
     """
     products = read_products(spark, data_dir)
-    sales = read_table(spark, data_dir, SALES).select(*SALE_COLUMNS).distinct()
-    sold = (_with_versions(sales, products)
+    sold = (_with_versions(read_table(spark, data_dir, SALES), products)
             .where("version_start IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL")
+            .select(*SALE_COLUMNS, "price", "category").distinct()
             .groupBy(utc_month(F.col("sold_at")).alias("month"), "product_id", F.col("category").alias("then"))
             .agg(F.sum(F.col("quantity") * F.col("price")).alias("amount")))
     today = lookup.latest_current(products, RANKED).select(F.col("id").alias("product_id"), F.col("category").alias("now"))

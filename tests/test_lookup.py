@@ -3,9 +3,10 @@
 import random
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
 
-from chronodim.operators import prices
+from chronodim.operators import lookup, ordered, prices
 from chronodim.operators.lookup import version_at
 from chronodim.plans import sales, stored
 from chronodim.sources.tables import read_products, read_table
@@ -75,3 +76,12 @@ def test_responses_of_a_hot_product_do_not_depend_on_chunks(spark):
     products, facts = read_products(spark, folder), read_table(spark, folder, "product_sales").distinct()
     whole, cut = [prices.change_response(products, facts, target_rows=n).collect() for n in (10**6, 50)]
     assert sorted(map(str, whole)) == sorted(map(str, cut))
+
+
+def test_versions_are_not_turned_into_python_values():
+    """Python has no time as late as this start, and the sale comes a batch after its version."""
+    late = pa.array([{"color": "red", "version_start": 1 << 60}, None], pa.struct([("color", pa.string()), ("version_start", pa.int64())]))
+    late = late.cast(pa.struct([("color", pa.string()), ("version_start", pa.timestamp("us", "UTC"))]))
+    rows = pa.record_batch({"_turn": [1, 2], ordered.ORDER: [5, 6], "_end": [9, None], "_version": late})
+    first, second = lookup._answers(iter([rows.slice(0, 1), rows.slice(1)]))
+    assert len(first) == 0 and second.column("_version").equals(late.slice(0, 1))
