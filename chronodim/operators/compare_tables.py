@@ -2,8 +2,8 @@
 
 Both tables are cut into the same ranges of a key, and each range is summed up in a
 digest that doesn't depend on the order of rows or files.  Where the digests
-agree, the rows do.  The other ranges are cut again, and so on, until few rows are
-left; only these are compared with each other.
+agree, the rows do.  The other ranges are cut again, and so on, until so few rows are
+left that comparing them costs less than reading both tables again; only these are compared with each other.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ranges of each level, and the number of rows that are compared without narrowing further.
+# Ranges of each level.
 RANGES = 64
+# So many rows, or this share of the table if it is more, are compared without narrowing further.
 FEW_ROWS = 1_000_000
+FEW_SHARE = 1 / 8
 MOST_LEVELS = 8
 # Each level draws so many keys to find ranges of about equal size.
 DRAWN_KEYS = 4096
@@ -44,18 +46,23 @@ def range_number(key: Column, bounds: list, first: int = 0) -> Column:
 
 
 def _digests(rows: DataFrame, number: Column) -> DataFrame:
-    """Rows and the sum of their hashes in each range; a row that is there twice counts twice."""
-    value = F.xxhash64(*[F.struct(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in rows.columns])
-    return rows.groupBy(number.alias("range")).agg(F.count(F.lit(1)).alias("rows"),
-                                                   F.sum(value.cast("decimal(20,0)")).alias("digest"))
+    """Rows and the sum of their hashes in each range; a row that is there twice counts twice.
+
+    Both halves of the hashes are summed for themselves, which whole numbers can hold.
+    """
+    value = F.xxhash64(*[part for c in rows.columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))])
+    halves = F.struct(F.sum(F.shiftright("_hash", 32)), F.sum(F.col("_hash").bitwiseAND(F.lit(0xFFFFFFFF))))
+    return (rows.select(number.alias("range"), value.alias("_hash")).groupBy("range")
+            .agg(F.count(F.lit(1)).alias("rows"), halves.alias("digest")))
 
 
-def differing_ranges(source: DataFrame, target: DataFrame, key: str, few_rows: int = FEW_ROWS,
+def differing_ranges(source: DataFrame, target: DataFrame, key: str, few_rows: int | None = None,
                      ranges: int = RANGES) -> Column | None:
     """A condition on ``key`` that holds for all rows in which the tables differ, and for few others.
 
     None if the tables hold the same rows.  Conditions are ranges, so a table
-    clustered by the key reads only the files they touch.
+    clustered by the key reads only the files they touch.  Ranges are narrowed until at most
+    ``few_rows`` rows are left, by default ``FEW_ROWS`` or ``FEW_SHARE`` of the table.
     """
     scope = None
     for _ in range(MOST_LEVELS):
@@ -65,6 +72,8 @@ def differing_ranges(source: DataFrame, target: DataFrame, key: str, few_rows: i
         pairs = (_digests(a, number).alias("a").join(_digests(b, number).alias("b"), "range", "full")
                  .select("range", F.struct("a.rows", "a.digest").eqNullSafe(F.struct("b.rows", "b.digest")).alias("same"),
                          F.greatest("a.rows", "b.rows").alias("rows")).collect())
+        if few_rows is None:
+            few_rows = max(FEW_ROWS, int(FEW_SHARE * sum(r["rows"] for r in pairs)))
         found = [r for r in pairs if not r["same"]]
         if not found:
             return None
@@ -84,7 +93,7 @@ def _within(key: str, bounds: list, number: int) -> Column:
     return inside & (F.col(key) < F.lit(bounds[number])) if number < len(bounds) else inside
 
 
-def differences(source: DataFrame, target: DataFrame, key: str, few_rows: int = FEW_ROWS) -> DataFrame:
+def differences(source: DataFrame, target: DataFrame, key: str, few_rows: int | None = None) -> DataFrame:
     """Each distinct row that the tables hold a different number of times, with ``source_copies`` and ``target_copies``.
 
     NULL equals NULL, and text is compared exactly.  Both tables need the same columns.

@@ -138,3 +138,13 @@ def test_only_ranges_that_differ_are_compared(spark):
     empty = a.limit(0)
     assert compare_tables.differences(empty, empty, "id").isEmpty()
     assert compare_tables.differences(a, empty, "id").count() == 100_000
+
+
+def test_ranges_are_not_narrowed_when_reading_again_costs_more(spark, monkeypatch):
+    a = spark.range(20_000).select(F.lpad("id", 6, "0").alias("id"), F.lit(1).alias("a"))
+    b = a.withColumn("a", F.when(F.col("id").between("005000", "005900"), 2).otherwise(1))
+    levels, bounds = [], compare_tables.range_bounds
+    monkeypatch.setattr(compare_tables, "FEW_ROWS", 10)
+    monkeypatch.setattr(compare_tables, "range_bounds", lambda *given: levels.append(1) or bounds(*given))
+    assert compare_tables.differences(a, b, "id").count() == 2 * 901
+    assert len(levels) == 1
