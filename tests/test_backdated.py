@@ -68,3 +68,14 @@ def test_stored_job_keeps_every_product_row(spark):
     folder = data_dir("odd")
     result = scd2_apply_backdated(spark, folder)
     assert result.count() >= spark.read.parquet(f"{folder}/products.parquet").count()
+
+
+def test_versions_are_joined_once_to_get_their_ends(spark):
+    """Only keys and starts are put in order; whole versions meet the next start in one join."""
+    stored = spark.createDataFrame([("a", "red", 1, True, _day(1), None), ("b", "red", 1, True, _day(1), None)], COLUMNS)
+    inserted = spark.createDataFrame([("a", "blue", 1, None, _day(3), None)], COLUMNS)
+    found = with_inserts(stored, inserted, SPEC)
+    assert {(r[0], r[1], r[3], r[5]) for r in spark_rows(found)} == {
+        ("a", "red", False, spark_rows(inserted)[0][4]), ("a", "blue", True, None), ("b", "red", True, None)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2
