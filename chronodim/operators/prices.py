@@ -18,13 +18,12 @@ def price_periods(products: DataFrame, target_rows: int = ordered.TARGET_CHUNK_R
     (start of the next period), ``_prev_us`` and ``_prev_price`` (of the one before; NULL
     for the first).  Of rows that share a start, the highest price counts.
     """
-    dated = products.where("id IS NOT NULL AND effStartDate IS NOT NULL AND price IS NOT NULL")
-    chunked, split = ordered.with_chunks(dated.groupBy("id", "effStartDate").agg(F.max("price").alias("price")),
-                                         "id", "effStartDate", target_rows)
-    told = ordered.previous_row(chunked, "id", ["price"], split)
+    dated = products.where("id IS NOT NULL AND effStartDate IS NOT NULL AND price IS NOT NULL").select("id", "effStartDate", "price")
+    chunked, split = ordered.with_chunks(dated, "id", "effStartDate", target_rows)
+    once = chunked.groupBy("id", ordered.CHUNK, ordered.ORDER).agg(F.max("price").alias("price"))
+    told = ordered.previous_row(once, "id", ["price"], split)
     opens = told.where(~F.col("_has_prev") | (F.col("price") != F.col("_prev_price")))
-    both = ordered.previous_smaller(ordered.next_greater(opens, "id", split=split), "id", split=split)
-    return both.select("id", "price", "_us", "_next_us", "_prev_us", "_prev_price")
+    return ordered.neighbours(opens, "id", split).select("id", "price", "_us", "_next_us", "_prev_us", "_prev_price")
 
 
 def change_response(products: DataFrame, sales: DataFrame, days: int = 30,

@@ -15,3 +15,12 @@ def test_monthly_offers_are_not_exchanged(spark):
     assert found == {1: (None, None), 2: (1.0, None), 3: (2.0, 1.0), 4: (2.0, 2.0)}
     plan = offers._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "Exchange" not in plan[:plan.index("Generate")] and "Window" not in plan
+
+
+def test_price_periods_are_sorted_once_in_a_fixed_number_of_tasks(spark):
+    rows = spark.range(40).selectExpr("'a' AS id", "timestamp_seconds(id) AS effStartDate", "CAST(id DIV 10 AS DECIMAL(10,2)) AS price")
+    periods = prices.price_periods(rows)
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "REPARTITION_BY_NUM" in plan
+    told = [(r["_us"], r["_prev_us"], r["_next_us"]) for r in periods.orderBy("_us").collect()]
+    assert told == [(0, None, 10**7), (10**7, 0, 2 * 10**7), (2 * 10**7, 10**7, 3 * 10**7), (3 * 10**7, 2 * 10**7, None)]
